@@ -38,3 +38,14 @@ def melt(df: DataFrame, ids: Sequence[str], cells: Sequence[tuple[Column, Column
     label, value = names
     structs = [F.struct(lab.alias(label), val.alias(value)) for lab, val in cells]
     return df.select(*[F.col(c) for c in ids], F.inline(F.array(*structs)))
+
+
+def melt_constant_labels(
+    df: DataFrame, ids: Sequence[str], labels: Sequence[object], values: Sequence[Column], names: tuple[str, str]
+) -> DataFrame:
+    """Like ``melt`` for labels that are constants: one literal array of labels
+    zipped with one array of values, which keeps the plan small when there
+    are hundreds of cells per row."""
+    label, value = names
+    zipped = F.arrays_zip(F.lit(list(labels)).alias(label), F.array(*values).alias(value))
+    return df.select(*[F.col(c) for c in ids], F.inline(zipped))

@@ -32,7 +32,11 @@ def _visible(df: DataFrame) -> DataFrame:
 # --- monthly series -----------------------------------------------------------
 
 def fred_rows(landing: Landing, start: dt.date = dt.date(2015, 1, 1)) -> DataFrame:
-    obs = fred.observations(landing.table("fred_payloads"), start)
+    return fred_rows_from(landing.table("fred_payloads"), start)
+
+
+def fred_rows_from(payloads: DataFrame, start: dt.date = dt.date(2015, 1, 1)) -> DataFrame:
+    obs = fred.observations(payloads, start)
     obs = obs.withColumn(ORDER, F.struct("fetched_at", "payload_id", "position"))
     last = keep_last(
         obs.select("series_id", "observation_date", "value", "fetched_at", ORDER),

@@ -289,7 +289,10 @@ def build_marts(
 def marts_from_landing(
     landing: Landing, start: dt.date = SPINE_START, as_of: dt.datetime = DEFAULT_AS_OF, weights=DEFAULT_WEIGHTS
 ) -> Marts:
-    return build_marts(staging_from_landing(landing, as_of), landing.markets, start, as_of, weights)
+    return landing.memo(
+        ("marts", start, as_of, tuple(weights)),
+        lambda: build_marts(staging_from_landing(landing, as_of), landing.markets, start, as_of, weights),
+    )
 
 
 # --- jobs ------------------------------------------------------------------------

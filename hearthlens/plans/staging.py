@@ -153,6 +153,10 @@ def staging_from_raw(raw: dict[str, DataFrame], markets: DataFrame) -> Staging:
 
 def raw_from_landing(landing: Landing, as_of: dt.datetime = ingest.DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The ingest output of every feed, as the raw tables would hold it on a first load."""
+    return landing.memo(("raw", as_of), lambda: _raw_from_landing(landing, as_of))
+
+
+def _raw_from_landing(landing: Landing, as_of: dt.datetime) -> dict[str, DataFrame]:
     fred_all = ingest.fred_rows(landing)
     raw = {
         "fred_cpi": fred_all.filter(F.col("feed") == "fred_cpi").drop("feed"),
@@ -166,4 +170,6 @@ def raw_from_landing(landing: Landing, as_of: dt.datetime = ingest.DEFAULT_AS_OF
 
 
 def staging_from_landing(landing: Landing, as_of: dt.datetime = ingest.DEFAULT_AS_OF) -> Staging:
-    return staging_from_raw(raw_from_landing(landing, as_of), landing.markets)
+    return landing.memo(
+        ("staging", as_of), lambda: staging_from_raw(raw_from_landing(landing, as_of), landing.markets)
+    )

@@ -32,6 +32,13 @@ class Landing:
     folder: str
     window: tuple[str, dt.datetime] | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _plans: dict[object, object] = field(default_factory=dict, repr=False)
+
+    def memo(self, key: object, build):
+        """Build a derived plan once per landing (plans are lazy, so this only saves analysis)."""
+        if key not in self._plans:
+            self._plans[key] = build()
+        return self._plans[key]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlens.functions.parsing import nan_to_null
-from hearthlens.operators.reshape import melt
+from hearthlens.operators.reshape import melt_constant_labels
 
 MONTH_COLUMN = re.compile(r"^rent_(\d{4})_(\d{2})_(\d{2})$")
 FIRST_MONTH = dt.date(2015, 1, 1)
@@ -37,6 +37,7 @@ def month_columns(columns: Sequence[str], first_month: dt.date | None = FIRST_MO
 def melt_months(lines: DataFrame, ids: Sequence[str], first_month: dt.date | None = FIRST_MONTH) -> DataFrame:
     """One row per line and month column with a value (NULL and NaN cells dropped)."""
     months = month_columns(lines.columns, first_month)
-    cells = [(F.lit(day), nan_to_null(F.col(name))) for name, day in months]
-    long = melt(lines, ids, cells, ("observation_date", "value"))
-    return long.filter(F.col("value").isNotNull())
+    long = melt_constant_labels(
+        lines, ids, [day for _, day in months], [F.col(name) for name, _ in months], ("observation_date", "value")
+    )
+    return long.withColumn("value", nan_to_null(F.col("value"))).filter(F.col("value").isNotNull())
