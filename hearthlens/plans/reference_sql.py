@@ -1,18 +1,402 @@
-"""DuckDB SQL stating what some queries return, for comparison in tests.
+"""DuckDB SQL stating what queries return, written independently of the Spark jobs.
 
 Each statement reads the landed tables registered as views under their own
-names and computes the same rows as the Spark job, written independently.
+names.  Shared steps are common-table-expression fragments; every statement
+below is a complete query.  Tests compare these results with the jobs'.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+FRED_CTE = """
+fred_parsed AS (
+    SELECT payload_id, series_id, fetched_at,
+           from_json(payload, '{"observations":[{"date":"VARCHAR","value":"VARCHAR"}]}') AS j
+    FROM fred_payloads WHERE json_valid(payload)
+),
+fred_obs AS (
+    SELECT payload_id, series_id, fetched_at,
+           unnest(j.observations) AS o, generate_subscripts(j.observations, 1) AS pos
+    FROM fred_parsed
+),
+fred_kept AS (
+    SELECT payload_id, series_id, fetched_at, pos,
+           CAST(o.date AS DATE) AS observation_date, CAST(o.value AS DOUBLE) AS value
+    FROM fred_obs
+    WHERE o.value <> '.' AND CAST(o.date AS DATE) >= DATE '2015-01-01'
+),
+fred_raw AS (
+    SELECT CASE WHEN series_id = 'CPIRNT00SA' THEN 'fred_cpi' ELSE 'fred_permits' END AS feed,
+           series_id, observation_date, value, 'FRED' AS source,
+           CASE WHEN series_id = 'CPIRNT00SA' THEN 'United States' ELSE 'Metro area' END AS geography,
+           'index' AS unit, TRUE AS is_seasonally_adjusted, fetched_at AS loaded_at
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY series_id, observation_date ORDER BY fetched_at DESC, payload_id DESC, pos DESC) AS rn
+        FROM fred_kept
+    ) WHERE rn = 1
+)"""
 
-SQL_DIR = Path(__file__).with_name("sql")
+BLS_CTE = """
+bls_parsed AS (
+    SELECT response_id, fetched_at,
+           from_json(payload, '{"status":"VARCHAR","Results":{"series":[{"seriesID":"VARCHAR","data":[{"year":"VARCHAR","period":"VARCHAR","value":"VARCHAR"}]}]}}') AS j
+    FROM bls_responses WHERE json_valid(payload)
+),
+bls_series AS (
+    SELECT response_id, fetched_at, unnest(j.Results.series) AS s, generate_subscripts(j.Results.series, 1) AS s_pos
+    FROM bls_parsed WHERE j.status = 'REQUEST_SUCCEEDED'
+),
+bls_items AS (
+    SELECT response_id, fetched_at, s_pos, s.seriesID AS series_id,
+           unnest(s.data) AS d, generate_subscripts(s.data, 1) AS d_pos
+    FROM bls_series
+),
+bls_kept AS (
+    SELECT response_id, fetched_at, s_pos, d_pos, series_id,
+           make_date(CAST(d.year AS INTEGER), CAST(substr(d.period, 2, 2) AS INTEGER), 1) AS observation_date,
+           CASE WHEN d.value IN ('-', '') THEN NULL ELSE TRY_CAST(d.value AS DOUBLE) END AS value,
+           CASE right(series_id, 2) WHEN '03' THEN 'unemployment_rate' WHEN '04' THEN 'unemployment_count'
+                WHEN '06' THEN 'labor_force' ELSE 'unknown' END AS unit
+    FROM bls_items
+    WHERE d.period LIKE 'M%' AND d.period <> 'M13' AND CAST(d.year AS INTEGER) >= 2015
+),
+bls_raw AS (
+    SELECT series_id, observation_date, value, 'BLS' AS source, 'County' AS geography, unit,
+           FALSE AS is_seasonally_adjusted, fetched_at AS loaded_at
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY series_id, observation_date
+            ORDER BY fetched_at DESC, response_id DESC, s_pos DESC, d_pos DESC) AS rn
+        FROM bls_kept
+    ) WHERE rn = 1
+)"""
+
+ACS_CTE = """
+acs_parsed AS (
+    SELECT response_id, survey_year, fetched_at, from_json(payload, '[["VARCHAR"]]') AS j
+    FROM acs_responses
+    WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload)
+      AND survey_year BETWEEN 2015 AND 2023
+),
+acs_rows AS (
+    SELECT response_id, survey_year, fetched_at, j[1] AS header,
+           unnest(j[2:]) AS r, generate_subscripts(j[2:], 1) AS row_pos
+    FROM acs_parsed WHERE len(j) >= 2
+),
+acs_cells AS (
+    SELECT a.response_id, a.survey_year, a.fetched_at, a.row_pos, v.code AS variable_code, v.name AS variable_name,
+           r[list_position(header, v.code)] AS value_text,
+           CASE WHEN list_contains(header, 'NAME') THEN r[list_position(header, 'NAME')] END AS geography,
+           CASE WHEN list_contains(header, 'state') THEN r[list_position(header, 'state')] END AS state_fips,
+           CASE WHEN list_contains(header, 'county') THEN r[list_position(header, 'county')] END AS county_fips
+    FROM acs_rows a
+    CROSS JOIN (VALUES ('B19013_001E', 'median_household_income'), ('B25064_001E', 'median_gross_rent'),
+                       ('B25070_001E', 'gross_rent_pct_of_income')) v(code, name)
+    WHERE list_contains(header, v.code)
+),
+acs_raw AS (
+    SELECT survey_year, geography, variable_code, variable_name,
+           CASE WHEN value_text IN ('-1', '-666666666') THEN NULL ELSE TRY_CAST(value_text AS DOUBLE) END AS value,
+           make_date(survey_year, 1, 1) AS observation_date, state_fips, county_fips,
+           'ACS 5-Year' AS source, 'USD' AS unit, FALSE AS is_seasonally_adjusted, fetched_at AS loaded_at
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY survey_year, geography, variable_code
+            ORDER BY fetched_at DESC, response_id DESC, row_pos DESC) AS rn
+        FROM acs_cells
+    ) WHERE rn = 1
+)"""
+
+ZILLOW_CTE = """
+zillow_lines AS (
+    SELECT z.*, t.market_id FROM zori_wide z JOIN tracked_zips t ON z.region_name = t.zip_code
+),
+zillow_long AS (
+    UNPIVOT (SELECT source_file, landed_at, region_id, region_name, market_id,
+                    coalesce(metro, city || ', ' || state) AS geography,
+                    COLUMNS('^rent_20(1[5-9]|[2-9][0-9])_') FROM zillow_lines)
+    ON COLUMNS('^rent_') INTO NAME month_column VALUE value
+),
+zillow_raw AS (
+    SELECT CAST(region_id AS VARCHAR) AS region_id, region_name, market_id, observation_date, value,
+           'Zillow' AS source, geography, 'USD' AS unit, TRUE AS is_seasonally_adjusted, landed_at AS loaded_at
+    FROM (
+        SELECT *, CAST(strptime(substr(month_column, 6), '%Y_%m_%d') AS DATE) AS observation_date,
+               row_number() OVER (
+                   PARTITION BY region_id, CAST(strptime(substr(month_column, 6), '%Y_%m_%d') AS DATE)
+                   ORDER BY landed_at DESC, source_file DESC) AS rn
+        FROM zillow_long WHERE NOT isnan(value)
+    ) WHERE rn = 1
+)"""
+
+REDFIN_CTE = """
+rf_rows AS (
+    SELECT r.*, m.market_id
+    FROM redfin_market_tracker r
+    JOIN markets m ON length(m.redfin_region_filter) > 0 AND contains(r.REGION, m.redfin_region_filter)
+    WHERE r.PROPERTY_TYPE = 'All Residential' AND r.PERIOD_BEGIN >= '2015-01-01'
+),
+rf_last AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY market_id, TABLE_ID, PERIOD_BEGIN ORDER BY landed_at DESC, source_file DESC) AS rn
+        FROM rf_rows
+    ) WHERE rn = 1
+),
+rf_cells AS (
+    SELECT market_id, TABLE_ID, PERIOD_BEGIN, REGION, landed_at,
+           unnest([
+               {'m': 'median_sale_price', 't': MEDIAN_SALE_PRICE, 'u': 'USD'},
+               {'m': 'median_list_price', 't': MEDIAN_LIST_PRICE, 'u': 'USD'},
+               {'m': 'homes_sold', 't': HOMES_SOLD, 'u': 'count'},
+               {'m': 'inventory', 't': INVENTORY, 'u': 'count'},
+               {'m': 'median_dom', 't': MEDIAN_DOM, 'u': 'days'},
+               {'m': 'avg_sale_to_list', 't': AVG_SALE_TO_LIST, 'u': 'ratio'}
+           ]) AS c
+    FROM rf_last
+),
+redfin_raw AS (
+    SELECT market_id, CAST(TABLE_ID AS VARCHAR) AS region_id, CAST(PERIOD_BEGIN AS DATE) AS observation_date,
+           c.m AS metric_name,
+           CASE WHEN c.t IS NULL OR c.t IN ('', 'NA', 'NaN') THEN NULL ELSE TRY_CAST(c.t AS DOUBLE) END AS value,
+           'Redfin' AS source, REGION AS geography, c.u AS unit, FALSE AS is_seasonally_adjusted, landed_at AS loaded_at
+    FROM rf_cells
+)"""
+
+STAGING_CTE = """
+stg_fred_cpi AS (
+    SELECT observation_date, series_id, value AS cpi_index, geography, unit, is_seasonally_adjusted, loaded_at
+    FROM fred_raw WHERE feed = 'fred_cpi'
+),
+stg_fred_permits AS (
+    SELECT f.observation_date, m.market_id, f.series_id, f.value AS permit_count, f.geography, f.unit,
+           f.is_seasonally_adjusted, f.loaded_at
+    FROM fred_raw f LEFT JOIN markets m ON m.permits_series_id = f.series_id
+    WHERE f.feed = 'fred_permits'
+),
+stg_bls_laus AS (
+    SELECT b.observation_date, m.market_id, b.series_id, b.unit AS metric_name, b.value AS metric_value,
+           b.geography, b.is_seasonally_adjusted, b.loaded_at
+    FROM bls_raw b LEFT JOIN markets m ON m.laus_series_prefix = substr(b.series_id, 1, 18)
+),
+stg_zillow_zori AS (
+    SELECT observation_date, market_id, region_id, region_name AS zip_code, value AS asking_rent_usd,
+           geography, unit, is_seasonally_adjusted, loaded_at
+    FROM zillow_raw
+),
+stg_redfin AS (
+    SELECT observation_date, market_id, region_id, metric_name, value AS metric_value, unit, geography,
+           is_seasonally_adjusted, loaded_at
+    FROM redfin_raw
+),
+stg_acs_estimates AS (
+    SELECT CAST(date_trunc('year', a.observation_date) + to_months(k) AS DATE) AS observation_date,
+           m.market_id, a.survey_year, a.geography, a.variable_code, a.variable_name AS metric_name,
+           a.value AS metric_value, a.unit, a.is_seasonally_adjusted, k > 0 AS is_forward_filled, a.loaded_at
+    FROM acs_raw a
+    LEFT JOIN markets m ON m.county_fips = a.state_fips || a.county_fips
+    CROSS JOIN range(12) t(k)
+)"""
+
+PIVOT_CTE = """
+month_spine AS (
+    SELECT m.market_id, CAST(d AS DATE) AS observation_date
+    FROM markets m CROSS JOIN generate_series(DATE '2015-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) t(d)
+),
+zip_median_rent AS (
+    SELECT market_id, CAST(date_trunc('month', observation_date) AS DATE) AS observation_date,
+           median(asking_rent_usd) AS median_asking_rent_usd, count(DISTINCT zip_code) AS zip_count
+    FROM stg_zillow_zori WHERE market_id IS NOT NULL GROUP BY ALL
+),
+bls_metric_pivot AS (
+    SELECT market_id, observation_date,
+           max(CASE WHEN metric_name = 'unemployment_rate' THEN metric_value END) AS unemployment_rate,
+           max(CASE WHEN metric_name = 'unemployment_count' THEN metric_value END) AS unemployment_count,
+           max(CASE WHEN metric_name = 'labor_force' THEN metric_value END) AS labor_force_count
+    FROM stg_bls_laus WHERE market_id IS NOT NULL GROUP BY ALL
+),
+acs_metric_pivot AS (
+    SELECT market_id, observation_date,
+           max(CASE WHEN metric_name = 'median_household_income' THEN metric_value END) AS median_household_income,
+           max(CASE WHEN metric_name = 'median_gross_rent' THEN metric_value END) AS median_gross_rent,
+           max(CASE WHEN metric_name = 'gross_rent_pct_of_income' THEN metric_value END) AS gross_rent_pct_of_income,
+           bool_or(is_forward_filled) AS acs_is_forward_filled
+    FROM stg_acs_estimates WHERE market_id IS NOT NULL GROUP BY ALL
+),
+redfin_metric_pivot AS (
+    SELECT market_id, observation_date,
+           max(CASE WHEN metric_name = 'median_sale_price' THEN metric_value END) AS median_sale_price,
+           max(CASE WHEN metric_name = 'median_list_price' THEN metric_value END) AS median_list_price,
+           max(CASE WHEN metric_name = 'homes_sold' THEN metric_value END) AS homes_sold,
+           max(CASE WHEN metric_name = 'inventory' THEN metric_value END) AS inventory,
+           max(CASE WHEN metric_name = 'median_dom' THEN metric_value END) AS median_days_on_market,
+           max(CASE WHEN metric_name = 'avg_sale_to_list' THEN metric_value END) AS avg_sale_to_list_ratio
+    FROM stg_redfin WHERE market_id IS NOT NULL GROUP BY ALL
+)"""
+
+MARTS_CTE = """
+mart_monthly_housing_metrics AS (
+    SELECT s.market_id, s.observation_date,
+           c.cpi_index AS national_cpi_index, p.permit_count AS metro_permit_count,
+           r.median_sale_price AS metro_median_sale_price, r.median_list_price AS metro_median_list_price,
+           r.homes_sold AS metro_homes_sold, r.inventory AS metro_inventory,
+           r.median_days_on_market AS metro_median_days_on_market,
+           r.avg_sale_to_list_ratio AS metro_avg_sale_to_list_ratio,
+           b.unemployment_rate AS county_unemployment_rate, b.unemployment_count AS county_unemployment_count,
+           b.labor_force_count AS county_labor_force_count,
+           a.median_household_income AS county_median_household_income,
+           a.median_gross_rent AS county_median_gross_rent,
+           a.gross_rent_pct_of_income AS county_gross_rent_pct_of_income,
+           a.acs_is_forward_filled AS county_acs_is_forward_filled,
+           z.median_asking_rent_usd AS zip_median_asking_rent_usd, z.zip_count
+    FROM month_spine s
+    LEFT JOIN stg_fred_cpi c ON c.observation_date = s.observation_date
+    LEFT JOIN (SELECT market_id, observation_date, max(permit_count) AS permit_count
+               FROM stg_fred_permits WHERE market_id IS NOT NULL GROUP BY ALL) p
+           ON p.market_id = s.market_id AND p.observation_date = s.observation_date
+    LEFT JOIN redfin_metric_pivot r ON r.market_id = s.market_id AND r.observation_date = s.observation_date
+    LEFT JOIN bls_metric_pivot b ON b.market_id = s.market_id AND b.observation_date = s.observation_date
+    LEFT JOIN acs_metric_pivot a ON a.market_id = s.market_id AND a.observation_date = s.observation_date
+    LEFT JOIN zip_median_rent z ON z.market_id = s.market_id AND z.observation_date = s.observation_date
+),
+mart_rent_burden AS (
+    SELECT market_id, observation_date, zip_median_asking_rent_usd, county_median_household_income,
+           county_acs_is_forward_filled AS income_is_forward_filled,
+           round(CASE WHEN county_median_household_income <> 0
+                      THEN zip_median_asking_rent_usd * 12.0 / county_median_household_income END
+                 * 100.0 * 100.0) / 100.0 AS rent_burden_pct,
+           CASE WHEN county_median_household_income <> 0
+                THEN zip_median_asking_rent_usd * 12.0 / county_median_household_income END > 0.30
+               AS is_above_30_pct_threshold
+    FROM mart_monthly_housing_metrics
+    WHERE zip_median_asking_rent_usd IS NOT NULL AND county_median_household_income IS NOT NULL
+),
+sd_kept AS (
+    SELECT market_id, observation_date, metro_permit_count, county_unemployment_rate, county_labor_force_count,
+           zip_median_asking_rent_usd
+    FROM mart_monthly_housing_metrics
+    WHERE metro_permit_count IS NOT NULL OR county_labor_force_count IS NOT NULL
+       OR zip_median_asking_rent_usd IS NOT NULL
+),
+sd_growth AS (
+    SELECT *,
+        round(CASE WHEN lag(zip_median_asking_rent_usd, 3) OVER w <> 0 THEN
+              (zip_median_asking_rent_usd - lag(zip_median_asking_rent_usd, 3) OVER w)
+              / lag(zip_median_asking_rent_usd, 3) OVER w * 100.0 END * 100.0) / 100.0 AS rent_growth_3m_pct,
+        round(CASE WHEN lag(county_labor_force_count, 3) OVER w <> 0 THEN
+              (county_labor_force_count - lag(county_labor_force_count, 3) OVER w)
+              / lag(county_labor_force_count, 3) OVER w * 100.0 END * 100.0) / 100.0 AS labor_force_growth_3m_pct,
+        round(CASE WHEN lag(metro_permit_count, 3) OVER w <> 0 THEN
+              (metro_permit_count - lag(metro_permit_count, 3) OVER w)
+              / lag(metro_permit_count, 3) OVER w * 100.0 END * 100.0) / 100.0 AS permit_growth_3m_pct
+    FROM sd_kept WINDOW w AS (PARTITION BY market_id ORDER BY observation_date)
+),
+mart_supply_demand AS (
+    SELECT *,
+        lag(rent_growth_3m_pct, 3) OVER w AS rent_growth_lag_3m,
+        lag(labor_force_growth_3m_pct, 3) OVER w AS employment_growth_lag_3m,
+        lag(permit_growth_3m_pct, 3) OVER w AS permit_growth_lag_3m
+    FROM sd_growth WINDOW w AS (PARTITION BY market_id ORDER BY observation_date)
+),
+ai_kept AS (
+    SELECT m.market_id, m.observation_date, m.national_cpi_index, m.county_median_household_income,
+           m.metro_permit_count, m.county_labor_force_count, b.rent_burden_pct, b.income_is_forward_filled
+    FROM mart_monthly_housing_metrics m
+    JOIN mart_rent_burden b ON b.market_id = m.market_id AND b.observation_date = m.observation_date
+    WHERE b.rent_burden_pct IS NOT NULL
+),
+ai_components AS (
+    SELECT market_id, observation_date, rent_burden_pct,
+        round(CASE WHEN lag(national_cpi_index, 12) OVER w <> 0 THEN
+              (national_cpi_index - lag(national_cpi_index, 12) OVER w)
+              / lag(national_cpi_index, 12) OVER w * 100.0 END * 100.0) / 100.0 AS cpi_yoy_growth_pct,
+        round(CASE WHEN lag(county_median_household_income, 12) OVER w <> 0 THEN
+              (county_median_household_income - lag(county_median_household_income, 12) OVER w)
+              / lag(county_median_household_income, 12) OVER w * 100.0 END * 100.0) / 100.0 AS income_growth_yoy_pct,
+        round(CASE WHEN county_labor_force_count <> 0 THEN metro_permit_count / county_labor_force_count END
+              * 1000.0 * 10000.0) / 10000.0 AS supply_response_rate,
+        income_is_forward_filled
+    FROM ai_kept WINDOW w AS (PARTITION BY market_id ORDER BY observation_date)
+),
+ai_values AS (
+    SELECT *, rent_burden_pct AS v_b, coalesce(cpi_yoy_growth_pct, 0.0) AS v_c,
+           coalesce(income_growth_yoy_pct, 0.0) AS v_i, coalesce(supply_response_rate, 0.0) AS v_s
+    FROM ai_components
+),
+ai_scores AS (
+    SELECT *,
+        CASE WHEN max(v_b) OVER g <> min(v_b) OVER g THEN (v_b - min(v_b) OVER g) / (max(v_b) OVER g - min(v_b) OVER g) * 100.0 END AS s_b,
+        CASE WHEN max(v_c) OVER g <> min(v_c) OVER g THEN (v_c - min(v_c) OVER g) / (max(v_c) OVER g - min(v_c) OVER g) * 100.0 END AS s_c,
+        CASE WHEN max(v_i) OVER g <> min(v_i) OVER g THEN (v_i - min(v_i) OVER g) / (max(v_i) OVER g - min(v_i) OVER g) * 100.0 END AS s_i,
+        CASE WHEN max(v_s) OVER g <> min(v_s) OVER g THEN (v_s - min(v_s) OVER g) / (max(v_s) OVER g - min(v_s) OVER g) * 100.0 END AS s_s
+    FROM ai_values WINDOW g AS (PARTITION BY market_id)
+),
+mart_affordability_index AS (
+    SELECT market_id, observation_date, rent_burden_pct, cpi_yoy_growth_pct, income_growth_yoy_pct,
+           supply_response_rate, income_is_forward_filled,
+           round((0.5 * s_b + 0.25 * s_c + 0.15 * (100.0 - s_i) + 0.1 * (100.0 - s_s)) * 10.0) / 10.0
+               AS affordability_index,
+           round((0.4 * s_b + 0.2 * s_c + 0.2 * (100.0 - s_i) + 0.2 * (100.0 - s_s)) * 10.0) / 10.0
+               AS check_weights_index
+    FROM ai_scores
+)"""
+
+ALL_CTES = ",".join([FRED_CTE, BLS_CTE, ACS_CTE, ZILLOW_CTE, REDFIN_CTE, STAGING_CTE, PIVOT_CTE, MARTS_CTE])
+
+
+def _with(body: str) -> str:
+    return f"WITH {ALL_CTES}\n{body}"
+
+
+INGEST_FRED_OBSERVATIONS = _with("SELECT * FROM fred_raw")
+INGEST_BLS_LAUS = _with("SELECT * FROM bls_raw")
+INGEST_ACS_ESTIMATES = _with("SELECT * FROM acs_raw")
+INGEST_ZILLOW_ZORI = _with("SELECT * FROM zillow_raw")
+INGEST_REDFIN_TRACKER = _with("SELECT * FROM redfin_raw")
+STG_FRED_CPI = _with("SELECT * FROM stg_fred_cpi")
+STG_FRED_PERMITS = _with("SELECT * FROM stg_fred_permits")
+STG_BLS_LAUS = _with("SELECT * FROM stg_bls_laus")
+STG_ZILLOW_ZORI = _with("SELECT * FROM stg_zillow_zori")
+STG_REDFIN = _with("SELECT * FROM stg_redfin")
+STG_ACS_ESTIMATES = _with("SELECT * FROM stg_acs_estimates")
+MONTH_SPINE = _with("SELECT * FROM month_spine")
+ZIP_MEDIAN_RENT = _with("SELECT * FROM zip_median_rent")
+BLS_METRIC_PIVOT = _with("SELECT * FROM bls_metric_pivot")
+ACS_METRIC_PIVOT = _with("SELECT * FROM acs_metric_pivot")
+REDFIN_METRIC_PIVOT = _with("SELECT * FROM redfin_metric_pivot")
+MART_MONTHLY_HOUSING_METRICS = _with("SELECT * FROM mart_monthly_housing_metrics")
+MART_RENT_BURDEN = _with("SELECT * FROM mart_rent_burden")
+MART_SUPPLY_DEMAND = _with("SELECT * FROM mart_supply_demand")
+MART_AFFORDABILITY_INDEX = _with("SELECT * EXCLUDE (check_weights_index) FROM mart_affordability_index")
+AFFORDABILITY_CUSTOM_WEIGHTS = _with(
+    "SELECT market_id, observation_date, check_weights_index AS affordability_index FROM mart_affordability_index"
+)
+
+REFERENCE_SQL = {
+    "ingest_fred_observations": INGEST_FRED_OBSERVATIONS,
+    "ingest_bls_laus": INGEST_BLS_LAUS,
+    "ingest_acs_estimates": INGEST_ACS_ESTIMATES,
+    "ingest_zillow_zori": INGEST_ZILLOW_ZORI,
+    "ingest_redfin_tracker": INGEST_REDFIN_TRACKER,
+    "stg_fred_cpi": STG_FRED_CPI,
+    "stg_fred_permits": STG_FRED_PERMITS,
+    "stg_bls_laus": STG_BLS_LAUS,
+    "stg_zillow_zori": STG_ZILLOW_ZORI,
+    "stg_redfin": STG_REDFIN,
+    "stg_acs_estimates": STG_ACS_ESTIMATES,
+    "month_spine": MONTH_SPINE,
+    "zip_median_rent": ZIP_MEDIAN_RENT,
+    "bls_metric_pivot": BLS_METRIC_PIVOT,
+    "acs_metric_pivot": ACS_METRIC_PIVOT,
+    "redfin_metric_pivot": REDFIN_METRIC_PIVOT,
+    "mart_monthly_housing_metrics": MART_MONTHLY_HOUSING_METRICS,
+    "mart_rent_burden": MART_RENT_BURDEN,
+    "mart_supply_demand": MART_SUPPLY_DEMAND,
+    "mart_affordability_index": MART_AFFORDABILITY_INDEX,
+    "affordability_custom_weights": AFFORDABILITY_CUSTOM_WEIGHTS,
+}
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name to SQL text, for every query that has a ``sql/<name>.sql`` file."""
-    if not SQL_DIR.is_dir():
-        return {}
-    return {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name to DuckDB SQL text."""
+    return dict(REFERENCE_SQL)
