@@ -372,6 +372,342 @@ AFFORDABILITY_CUSTOM_WEIGHTS = _with(
     "SELECT market_id, observation_date, check_weights_index AS affordability_index FROM mart_affordability_index"
 )
 
+BURDENED_MONTHS = _with(
+    "SELECT market_id, observation_date, rent_burden_pct FROM mart_rent_burden WHERE is_above_30_pct_threshold"
+)
+BURDEN_SHARE_BY_MARKET = _with("""
+SELECT market_id, count(*) AS burden_months, count(*) FILTER (WHERE is_above_30_pct_threshold) AS months_above,
+       CAST(count(*) FILTER (WHERE is_above_30_pct_threshold) AS DOUBLE) / count(*) AS share_above,
+       min(observation_date) AS first_month, max(observation_date) AS last_month
+FROM mart_rent_burden GROUP BY market_id""")
+MARKET_COVERAGE_REPORT = _with("""
+SELECT market_id, count(*) AS spine_months, count(zip_median_asking_rent_usd) AS rent_months,
+       count(county_median_household_income) AS income_months, count(metro_permit_count) AS permit_months,
+       count(county_labor_force_count) AS labor_force_months, count(metro_median_sale_price) AS sale_price_months,
+       count(national_cpi_index) AS cpi_months,
+       min(observation_date) FILTER (WHERE zip_median_asking_rent_usd IS NOT NULL) AS first_rent_month,
+       max(observation_date) FILTER (WHERE zip_median_asking_rent_usd IS NOT NULL) AS last_rent_month
+FROM mart_monthly_housing_metrics GROUP BY market_id""")
+FORWARD_FILL_METRICS = _with("""
+SELECT market_id, observation_date,
+       last_value(zip_median_asking_rent_usd IGNORE NULLS) OVER w AS zip_median_asking_rent_usd_filled,
+       last_value(county_median_household_income IGNORE NULLS) OVER w AS county_median_household_income_filled,
+       last_value(metro_permit_count IGNORE NULLS) OVER w AS metro_permit_count_filled,
+       last_value(county_labor_force_count IGNORE NULLS) OVER w AS county_labor_force_count_filled,
+       last_value(national_cpi_index IGNORE NULLS) OVER w AS national_cpi_index_filled,
+       last_value(metro_median_sale_price IGNORE NULLS) OVER w AS metro_median_sale_price_filled
+FROM mart_monthly_housing_metrics
+WINDOW w AS (PARTITION BY market_id ORDER BY observation_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+SAME_MONTH_LAST_YEAR_RENT = _with("""
+SELECT m.market_id, m.observation_date, m.zip_median_asking_rent_usd AS rent,
+       p.zip_median_asking_rent_usd AS prior_year_rent,
+       CASE WHEN p.zip_median_asking_rent_usd <> 0 THEN
+           (m.zip_median_asking_rent_usd - p.zip_median_asking_rent_usd) / p.zip_median_asking_rent_usd * 100.0 END
+           AS yoy_pct
+FROM mart_monthly_housing_metrics m
+LEFT JOIN mart_monthly_housing_metrics p
+       ON p.market_id = m.market_id AND p.observation_date = CAST(m.observation_date - INTERVAL 12 MONTH AS DATE)
+WHERE m.zip_median_asking_rent_usd IS NOT NULL""")
+TRAILING_12M_PERMITS = _with("""
+SELECT market_id, observation_date, sum(metro_permit_count) OVER w AS permits_trailing_12,
+       CAST(count(*) OVER w AS INTEGER) AS values_used
+FROM mart_monthly_housing_metrics WHERE metro_permit_count IS NOT NULL
+WINDOW w AS (PARTITION BY market_id ORDER BY observation_date ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)""")
+LATEST_NONNULL_METRICS = _with("""
+SELECT market_id, metric, max(observation_date) AS observation_date, arg_max(value, observation_date) AS value
+FROM (UNPIVOT (SELECT market_id, observation_date, national_cpi_index, metro_permit_count, metro_median_sale_price,
+                      metro_median_list_price, metro_homes_sold, metro_inventory, metro_median_days_on_market,
+                      metro_avg_sale_to_list_ratio, county_unemployment_rate, county_unemployment_count,
+                      county_labor_force_count, county_median_household_income, county_median_gross_rent,
+                      county_gross_rent_pct_of_income, zip_median_asking_rent_usd
+               FROM mart_monthly_housing_metrics)
+      ON COLUMNS(* EXCLUDE (market_id, observation_date)) INTO NAME metric VALUE value)
+GROUP BY market_id, metric""")
+MARKET_AFFORDABILITY_RANKING = _with("""
+SELECT l.market_id, mk.market_name, l.as_of_month, l.affordability_index, l.rent_burden_pct,
+       CAST(rank() OVER (ORDER BY l.affordability_index DESC) AS INTEGER) AS affordability_rank
+FROM (SELECT market_id, max(observation_date) AS as_of_month,
+             arg_max(affordability_index, observation_date) AS affordability_index,
+             arg_max(rent_burden_pct, observation_date) AS rent_burden_pct
+      FROM mart_affordability_index WHERE affordability_index IS NOT NULL GROUP BY market_id) l
+LEFT JOIN markets mk ON mk.market_id = l.market_id""")
+API_SUMMARY = _with("""
+SELECT mk.market_id,
+       m.observation_date AS metrics_as_of, m.national_cpi_index, m.zip_median_asking_rent_usd,
+       m.county_unemployment_rate, m.county_median_household_income,
+       b.observation_date AS rent_burden_as_of, b.rent_burden_pct, b.is_above_30_pct_threshold,
+       s.observation_date AS supply_demand_as_of, s.rent_growth_3m_pct, s.labor_force_growth_3m_pct,
+       s.permit_growth_3m_pct,
+       a.observation_date AS affordability_as_of, a.affordability_index
+FROM markets mk
+LEFT JOIN (SELECT * FROM mart_monthly_housing_metrics
+           QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY observation_date DESC) = 1) m
+       ON m.market_id = mk.market_id
+LEFT JOIN (SELECT * FROM mart_rent_burden
+           QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY observation_date DESC) = 1) b
+       ON b.market_id = mk.market_id
+LEFT JOIN (SELECT * FROM mart_supply_demand
+           QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY observation_date DESC) = 1) s
+       ON s.market_id = mk.market_id
+LEFT JOIN (SELECT * FROM mart_affordability_index
+           QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY observation_date DESC) = 1) a
+       ON a.market_id = mk.market_id""")
+OVERVIEW_KPIS = _with("""
+SELECT r.market_id, r.rent_month, r.median_asking_rent_usd,
+       CASE WHEN p.zip_median_asking_rent_usd <> 0 THEN
+           (r.median_asking_rent_usd - p.zip_median_asking_rent_usd) / p.zip_median_asking_rent_usd * 100.0 END
+           AS rent_yoy_pct,
+       b.rent_burden_pct, b.is_above_30_pct_threshold, a.affordability_index, t.permits_trailing_12m
+FROM (SELECT market_id, max(observation_date) AS rent_month,
+             arg_max(zip_median_asking_rent_usd, observation_date) AS median_asking_rent_usd
+      FROM mart_monthly_housing_metrics WHERE zip_median_asking_rent_usd IS NOT NULL GROUP BY market_id) r
+LEFT JOIN mart_monthly_housing_metrics p
+       ON p.market_id = r.market_id AND p.observation_date = CAST(r.rent_month - INTERVAL 12 MONTH AS DATE)
+LEFT JOIN (SELECT * FROM mart_rent_burden WHERE rent_burden_pct IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY observation_date DESC) = 1) b
+       ON b.market_id = r.market_id
+LEFT JOIN (SELECT * FROM mart_affordability_index WHERE affordability_index IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY observation_date DESC) = 1) a
+       ON a.market_id = r.market_id
+LEFT JOIN (SELECT market_id, sum(metro_permit_count) AS permits_trailing_12m
+           FROM (SELECT * FROM mart_monthly_housing_metrics WHERE metro_permit_count IS NOT NULL
+                 QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY observation_date DESC) <= 12)
+           GROUP BY market_id) t
+       ON t.market_id = r.market_id""")
+RANGE_CTE = """,
+in_range AS (
+    SELECT * FROM mart_monthly_housing_metrics
+    WHERE observation_date BETWEEN DATE '2015-01-01' AND DATE '2026-12-31'
+),
+series_long AS (
+    SELECT market_id, 'rent' AS series, observation_date, zip_median_asking_rent_usd AS value
+    FROM in_range WHERE zip_median_asking_rent_usd IS NOT NULL
+    UNION ALL
+    SELECT market_id, 'cpi' AS series, observation_date, national_cpi_index AS value
+    FROM in_range WHERE national_cpi_index IS NOT NULL
+)"""
+
+
+def _with_range(body: str) -> str:
+    return f"WITH {ALL_CTES}{RANGE_CTE}\n{body}"
+
+
+RENT_VS_CPI_REBASED = _with_range("""
+SELECT market_id, series, observation_date,
+       round_even(value / base * 100.0 * 10.0, 0) / 10.0 AS indexed_value
+FROM (SELECT *, first_value(value) OVER (PARTITION BY market_id, series ORDER BY observation_date) AS base
+      FROM series_long)
+WHERE base <> 0""")
+RENT_TRENDS_YOY = _with_range("""
+SELECT market_id, series, observation_date, value FROM series_long WHERE series = 'rent'
+UNION ALL
+SELECT market_id, series || '_yoy' AS series, observation_date, yoy AS value
+FROM (SELECT *, round_even(CASE WHEN lag(value, 12) OVER w <> 0 THEN
+                   (value - lag(value, 12) OVER w) / lag(value, 12) OVER w * 100.0 END * 100.0, 0) / 100.0 AS yoy
+      FROM series_long WINDOW w AS (PARTITION BY market_id, series ORDER BY observation_date))
+WHERE yoy IS NOT NULL""")
+LABOR_VS_RENT_YOY = _with_range("""
+, padded AS (
+    SELECT market_id, observation_date, county_unemployment_rate, county_labor_force_count,
+           last_value(county_labor_force_count IGNORE NULLS) OVER f AS lf,
+           last_value(zip_median_asking_rent_usd IGNORE NULLS) OVER f AS rent
+    FROM in_range
+    WINDOW f AS (PARTITION BY market_id ORDER BY observation_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), grown AS (
+    SELECT *,
+        round_even(CASE WHEN lag(lf, 12) OVER w <> 0 THEN (lf - lag(lf, 12) OVER w) / lag(lf, 12) OVER w * 100.0 END
+                   * 100.0, 0) / 100.0 AS lf_yoy,
+        round_even(CASE WHEN lag(rent, 12) OVER w <> 0 THEN (rent - lag(rent, 12) OVER w) / lag(rent, 12) OVER w * 100.0 END
+                   * 100.0, 0) / 100.0 AS rent_yoy
+    FROM padded WINDOW w AS (PARTITION BY market_id ORDER BY observation_date)
+)
+SELECT market_id, 'unemployment_rate' AS series, observation_date, county_unemployment_rate AS value
+FROM grown WHERE county_unemployment_rate IS NOT NULL
+UNION ALL SELECT market_id, 'labor_force', observation_date, county_labor_force_count FROM grown
+WHERE county_labor_force_count IS NOT NULL
+UNION ALL SELECT market_id, 'labor_force_yoy', observation_date, lf_yoy FROM grown WHERE lf_yoy IS NOT NULL
+UNION ALL SELECT market_id, 'rent_yoy', observation_date, rent_yoy FROM grown WHERE rent_yoy IS NOT NULL""".lstrip("\n"))
+CHART_SERIES = _with("""
+SELECT market_id, series, observation_date, value FROM (
+    UNPIVOT (SELECT market_id, observation_date, metro_permit_count, county_labor_force_count, rent_growth_3m_pct,
+                    labor_force_growth_3m_pct, permit_growth_3m_pct FROM mart_supply_demand
+             WHERE observation_date BETWEEN DATE '2015-01-01' AND DATE '2026-12-31')
+    ON COLUMNS(* EXCLUDE (market_id, observation_date)) INTO NAME series VALUE value)
+UNION ALL
+SELECT market_id, 'rent_burden_pct', observation_date, rent_burden_pct FROM mart_rent_burden
+WHERE rent_burden_pct IS NOT NULL AND observation_date BETWEEN DATE '2015-01-01' AND DATE '2026-12-31'
+UNION ALL
+SELECT market_id, 'affordability_index', observation_date, affordability_index FROM mart_affordability_index
+WHERE affordability_index IS NOT NULL AND observation_date BETWEEN DATE '2015-01-01' AND DATE '2026-12-31'
+UNION ALL
+SELECT market_id, 'income_growth_yoy_pct', observation_date, income_growth_yoy_pct FROM mart_affordability_index
+WHERE income_growth_yoy_pct IS NOT NULL AND cpi_yoy_growth_pct IS NOT NULL
+  AND observation_date BETWEEN DATE '2015-01-01' AND DATE '2026-12-31'
+UNION ALL
+SELECT market_id, 'cpi_yoy_growth_pct', observation_date, cpi_yoy_growth_pct FROM mart_affordability_index
+WHERE income_growth_yoy_pct IS NOT NULL AND cpi_yoy_growth_pct IS NOT NULL
+  AND observation_date BETWEEN DATE '2015-01-01' AND DATE '2026-12-31'""")
+REJECTED_LANDINGS = """
+SELECT 'fred_payloads' AS source_table, payload_id AS landing_id, fetched_at, 'invalid_json' AS reason
+FROM fred_payloads WHERE NOT json_valid(payload)
+UNION ALL
+SELECT 'bls_responses', response_id, fetched_at, 'request_failed'
+FROM bls_responses
+WHERE NOT json_valid(payload) OR coalesce(json_extract_string(payload, '$.status'), '') <> 'REQUEST_SUCCEEDED'
+UNION ALL
+SELECT 'acs_responses', response_id, fetched_at,
+       CASE WHEN http_status <> 200 OR payload IS NULL THEN 'http_error' ELSE 'no_data_rows' END
+FROM acs_responses
+WHERE http_status <> 200 OR payload IS NULL OR NOT json_valid(payload)
+   OR json_array_length(CAST(payload AS JSON)) < 2"""
+ZORI_LONG_ALL_ZIPS = """
+SELECT source_file, region_id, zip_code, metro,
+       CAST(strptime(substr(month_column, 6), '%Y_%m_%d') AS DATE) AS observation_date, value
+FROM (UNPIVOT (SELECT source_file, region_id, region_name AS zip_code, metro, COLUMNS('^rent_')
+               FROM (SELECT DISTINCT ON (source_file, region_id) * FROM zori_wide))
+      ON COLUMNS('^rent_') INTO NAME month_column VALUE value)
+WHERE NOT isnan(value)"""
+REDFIN_LONG_ALL_REGIONS = """
+SELECT source_file, TABLE_ID AS table_id, PROPERTY_TYPE AS property_type, CAST(PERIOD_BEGIN AS DATE) AS observation_date,
+       lower(c.m) AS metric, REGION_TYPE AS region_type, REGION AS region,
+       CASE WHEN c.t IS NULL OR c.t IN ('', 'NA', 'NaN') THEN NULL ELSE TRY_CAST(c.t AS DOUBLE) END AS value
+FROM (SELECT *, unnest([
+        {'m': 'MEDIAN_SALE_PRICE', 't': MEDIAN_SALE_PRICE}, {'m': 'MEDIAN_SALE_PRICE_MOM', 't': MEDIAN_SALE_PRICE_MOM},
+        {'m': 'MEDIAN_SALE_PRICE_YOY', 't': MEDIAN_SALE_PRICE_YOY}, {'m': 'MEDIAN_LIST_PRICE', 't': MEDIAN_LIST_PRICE},
+        {'m': 'MEDIAN_PPSF', 't': MEDIAN_PPSF}, {'m': 'HOMES_SOLD', 't': HOMES_SOLD},
+        {'m': 'PENDING_SALES', 't': PENDING_SALES}, {'m': 'NEW_LISTINGS', 't': NEW_LISTINGS},
+        {'m': 'INVENTORY', 't': INVENTORY}, {'m': 'MONTHS_OF_SUPPLY', 't': MONTHS_OF_SUPPLY},
+        {'m': 'MEDIAN_DOM', 't': MEDIAN_DOM}, {'m': 'AVG_SALE_TO_LIST', 't': AVG_SALE_TO_LIST},
+        {'m': 'SOLD_ABOVE_LIST', 't': SOLD_ABOVE_LIST}, {'m': 'PRICE_DROPS', 't': PRICE_DROPS},
+        {'m': 'OFF_MARKET_IN_TWO_WEEKS', 't': OFF_MARKET_IN_TWO_WEEKS}]) AS c
+      FROM (SELECT DISTINCT ON (source_file, TABLE_ID, PROPERTY_TYPE, PERIOD_BEGIN) * FROM redfin_market_tracker))"""
+ALLOW_LIST_COVERAGE = """
+WITH newest AS (SELECT arg_max(source_file, landed_at) AS source_file FROM zori_wide),
+delivering AS (
+    SELECT DISTINCT region_name AS zip_code
+    FROM (UNPIVOT (SELECT z.region_name, COLUMNS('^rent_20(1[5-9]|[2-9][0-9])_')
+                   FROM zori_wide z JOIN newest n ON z.source_file = n.source_file)
+          ON COLUMNS('^rent_') INTO NAME month_column VALUE value)
+    WHERE NOT isnan(value)
+)
+SELECT t.market_id, count(*) AS tracked, count(d.zip_code) AS delivering, count(*) - count(d.zip_code) AS missing
+FROM tracked_zips t LEFT JOIN delivering d ON d.zip_code = t.zip_code GROUP BY t.market_id"""
+FRED_REVISION_HISTORY = f"WITH {FRED_CTE}" + """
+SELECT series_id, observation_date, CAST(count(*) FILTER (WHERE changed) AS INTEGER) AS revisions,
+       arg_min(value, ord) AS first_value, arg_min(fetched_at, ord) AS first_fetched_at,
+       arg_max(value, ord) AS final_value, arg_max(fetched_at, ord) AS final_fetched_at
+FROM (SELECT *, lag(value) OVER (PARTITION BY series_id, observation_date ORDER BY fetched_at, payload_id, pos) <> value
+                AS changed,
+             row_number() OVER (PARTITION BY series_id, observation_date ORDER BY fetched_at, payload_id, pos) AS ord
+      FROM fred_kept)
+GROUP BY series_id, observation_date HAVING count(*) FILTER (WHERE changed) >= 1"""
+NONEMPTY_FEED_GUARD = """
+SELECT 'zillow_zori' AS feed, count(*) AS rows_after_filter, count(*) > 0 AS passed
+FROM zori_wide z JOIN tracked_zips t ON z.region_name = t.zip_code
+UNION ALL
+SELECT 'redfin', count(*), count(*) > 0
+FROM redfin_market_tracker r
+WHERE r.PROPERTY_TYPE = 'All Residential'
+  AND EXISTS (SELECT 1 FROM markets m WHERE length(m.redfin_region_filter) > 0
+                                         AND contains(r.REGION, m.redfin_region_filter))"""
+
+
+def _check_union(kind: str | None, checks: list[tuple[str, str]]) -> str:
+    parts = []
+    for model, column in checks:
+        label = f", '{kind}' AS kind" if kind else ""
+        parts.append(
+            f"SELECT '{model}' AS model, '{column}' AS column_name{label}, count(*) FILTER (WHERE {column} IS NULL) AS failures "
+            f"FROM {model}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+STAGING_NOT_NULL_LIST = [
+    ("stg_fred_cpi", "observation_date"), ("stg_fred_cpi", "series_id"), ("stg_fred_cpi", "cpi_index"),
+    ("stg_fred_cpi", "geography"),
+    ("stg_fred_permits", "observation_date"), ("stg_fred_permits", "series_id"), ("stg_fred_permits", "permit_count"),
+    ("stg_fred_permits", "geography"),
+    ("stg_zillow_zori", "observation_date"), ("stg_zillow_zori", "region_id"), ("stg_zillow_zori", "zip_code"),
+    ("stg_zillow_zori", "asking_rent_usd"),
+    ("stg_bls_laus", "observation_date"), ("stg_bls_laus", "series_id"), ("stg_bls_laus", "metric_name"),
+    ("stg_acs_estimates", "observation_date"), ("stg_acs_estimates", "survey_year"), ("stg_acs_estimates", "geography"),
+    ("stg_acs_estimates", "variable_code"), ("stg_acs_estimates", "metric_name"), ("stg_acs_estimates", "metric_value"),
+    ("stg_redfin", "observation_date"), ("stg_redfin", "region_id"), ("stg_redfin", "metric_name"),
+    ("stg_redfin", "metric_value"),
+]
+MART_NOT_NULL_LIST = [
+    ("mart_monthly_housing_metrics", "observation_date"),
+    ("mart_rent_burden", "observation_date"), ("mart_rent_burden", "zip_median_asking_rent_usd"),
+    ("mart_rent_burden", "county_median_household_income"), ("mart_rent_burden", "income_is_forward_filled"),
+    ("mart_rent_burden", "rent_burden_pct"), ("mart_rent_burden", "is_above_30_pct_threshold"),
+    ("mart_supply_demand", "observation_date"),
+    ("mart_affordability_index", "observation_date"), ("mart_affordability_index", "rent_burden_pct"),
+    ("mart_affordability_index", "income_is_forward_filled"), ("mart_affordability_index", "affordability_index"),
+]
+ACCEPTED_VALUES_SQL = """
+SELECT 'stg_bls_laus' AS model, 'metric_name' AS column_name, {kind}
+       count(*) FILTER (WHERE metric_name NOT IN ('unemployment_rate', 'unemployment_count', 'labor_force')) AS failures
+FROM stg_bls_laus
+UNION ALL
+SELECT 'stg_acs_estimates', 'variable_code', {kind}
+       count(*) FILTER (WHERE variable_code NOT IN ('B19013_001E', 'B25064_001E', 'B25070_001E')) FROM stg_acs_estimates
+UNION ALL
+SELECT 'stg_acs_estimates', 'metric_name', {kind}
+       count(*) FILTER (WHERE metric_name NOT IN ('median_household_income', 'median_gross_rent',
+                                                   'gross_rent_pct_of_income')) FROM stg_acs_estimates
+UNION ALL
+SELECT 'stg_redfin', 'metric_name', {kind}
+       count(*) FILTER (WHERE metric_name NOT IN ('median_sale_price', 'median_list_price', 'homes_sold', 'inventory',
+                                                   'median_dom', 'avg_sale_to_list')) FROM stg_redfin"""
+UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, {{column}} count(*) FILTER (WHERE n > 1) AS failures FROM "
+    f"(SELECT market_id, observation_date, count(*) AS n FROM {m} GROUP BY ALL)"
+    for m in ("mart_monthly_housing_metrics", "mart_rent_burden", "mart_supply_demand", "mart_affordability_index")
+)
+STATUS = "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status"
+STAGING_NOT_NULL_CHECKS = _with(f"SELECT *, {STATUS} FROM ({_check_union(None, STAGING_NOT_NULL_LIST)})")
+MART_NOT_NULL_CHECKS = _with(f"SELECT *, {STATUS} FROM ({_check_union(None, MART_NOT_NULL_LIST)})")
+ACCEPTED_VALUES_CHECKS = _with(f"SELECT *, {STATUS} FROM ({ACCEPTED_VALUES_SQL.format(kind='')})")
+MART_UNIQUE_DATES = _with(f"SELECT *, {STATUS} FROM ({UNIQUE_SQL.format(column='')})")
+DECLARED_CHECKS_REPORT = _with(
+    f"SELECT *, {STATUS} FROM ({_check_union('not_null', STAGING_NOT_NULL_LIST)}\nUNION ALL\n"
+    f"{ACCEPTED_VALUES_SQL.format(kind=chr(39) + 'accepted_values' + chr(39) + ' AS kind,')}\nUNION ALL\n"
+    f"{_check_union('not_null', MART_NOT_NULL_LIST)}\nUNION ALL\n"
+    f"SELECT model, 'observation_date' AS column_name, 'unique' AS kind, failures FROM ({UNIQUE_SQL.format(column='')}))"
+)
+SOURCE_FRESHNESS = _with("""
+SELECT table_name, max_loaded_at, age_days,
+       CASE WHEN age_days IS NULL THEN 'error' WHEN age_days > error_days THEN 'error'
+            WHEN age_days > warn_days THEN 'warn' ELSE 'pass' END AS status
+FROM (
+    SELECT table_name, max_loaded_at, warn_days, error_days,
+           (epoch_us(TIMESTAMPTZ '2027-01-05 00:00:00+00') - epoch_us(max_loaded_at)) / 86400000000.0 AS age_days
+    FROM (
+        SELECT 'FRED_CPI_RAW' AS table_name, max(loaded_at) AS max_loaded_at, 35.0 AS warn_days, 60.0 AS error_days
+        FROM fred_raw WHERE feed = 'fred_cpi'
+        UNION ALL SELECT 'FRED_PERMITS_RAW', max(loaded_at), 35.0, 60.0 FROM fred_raw WHERE feed = 'fred_permits'
+        UNION ALL SELECT 'ZILLOW_ZORI_RAW', max(loaded_at), 35.0, 60.0 FROM zillow_raw
+        UNION ALL SELECT 'BLS_LAUS_RAW', max(loaded_at), 35.0, 60.0 FROM bls_raw
+        UNION ALL SELECT 'ACS_ESTIMATES_RAW', max(loaded_at), 400.0, 550.0 FROM acs_raw
+        UNION ALL SELECT 'REDFIN_RAW', max(loaded_at), 35.0, 60.0 FROM redfin_raw
+    )
+)""")
+INGEST_STATISTICS = _with("""
+SELECT 'fred_cpi' AS feed, count(*) AS rows, count(DISTINCT series_id) AS distinct_ids, 0 AS markets
+FROM fred_raw WHERE feed = 'fred_cpi'
+UNION ALL SELECT 'fred_permits', (SELECT count(*) FROM fred_raw WHERE feed = 'fred_permits'),
+       (SELECT count(DISTINCT series_id) FROM fred_raw WHERE feed = 'fred_permits'),
+       (SELECT count(DISTINCT market_id) FROM stg_fred_permits)
+UNION ALL SELECT 'zillow_zori', (SELECT count(*) FROM zillow_raw), (SELECT count(DISTINCT region_id) FROM zillow_raw),
+       (SELECT count(DISTINCT market_id) FROM stg_zillow_zori)
+UNION ALL SELECT 'bls_laus', (SELECT count(*) FROM bls_raw), (SELECT count(DISTINCT series_id) FROM bls_raw),
+       (SELECT count(DISTINCT market_id) FROM stg_bls_laus)
+UNION ALL SELECT 'acs_estimates', (SELECT count(*) FROM acs_raw), (SELECT count(DISTINCT geography) FROM acs_raw),
+       (SELECT count(DISTINCT market_id) FROM stg_acs_estimates)
+UNION ALL SELECT 'redfin', (SELECT count(*) FROM redfin_raw), (SELECT count(DISTINCT region_id) FROM redfin_raw),
+       (SELECT count(DISTINCT market_id) FROM stg_redfin)""")
+
 REFERENCE_SQL = {
     "ingest_fred_observations": INGEST_FRED_OBSERVATIONS,
     "ingest_bls_laus": INGEST_BLS_LAUS,
@@ -394,6 +730,40 @@ REFERENCE_SQL = {
     "mart_supply_demand": MART_SUPPLY_DEMAND,
     "mart_affordability_index": MART_AFFORDABILITY_INDEX,
     "affordability_custom_weights": AFFORDABILITY_CUSTOM_WEIGHTS,
+    "monthly_refresh": MART_AFFORDABILITY_INDEX,
+    "stream_fred_upserts": INGEST_FRED_OBSERVATIONS,
+    "stream_tracker_upserts": INGEST_REDFIN_TRACKER,
+    "api_monthly_metrics": MART_MONTHLY_HOUSING_METRICS,
+    "api_rent_burden": MART_RENT_BURDEN,
+    "api_supply_demand": MART_SUPPLY_DEMAND,
+    "api_affordability": MART_AFFORDABILITY_INDEX,
+    "api_summary": API_SUMMARY,
+    "overview_kpis": OVERVIEW_KPIS,
+    "rent_vs_cpi_rebased": RENT_VS_CPI_REBASED,
+    "rent_trends_yoy": RENT_TRENDS_YOY,
+    "labor_vs_rent_yoy": LABOR_VS_RENT_YOY,
+    "chart_series": CHART_SERIES,
+    "burdened_months": BURDENED_MONTHS,
+    "burden_share_by_market": BURDEN_SHARE_BY_MARKET,
+    "market_coverage_report": MARKET_COVERAGE_REPORT,
+    "market_affordability_ranking": MARKET_AFFORDABILITY_RANKING,
+    "forward_fill_metrics": FORWARD_FILL_METRICS,
+    "same_month_last_year_rent": SAME_MONTH_LAST_YEAR_RENT,
+    "trailing_12m_permits": TRAILING_12M_PERMITS,
+    "latest_nonnull_metrics": LATEST_NONNULL_METRICS,
+    "rejected_landings": REJECTED_LANDINGS,
+    "zori_long_all_zips": ZORI_LONG_ALL_ZIPS,
+    "redfin_long_all_regions": REDFIN_LONG_ALL_REGIONS,
+    "allow_list_coverage": ALLOW_LIST_COVERAGE,
+    "fred_revision_history": FRED_REVISION_HISTORY,
+    "nonempty_feed_guard": NONEMPTY_FEED_GUARD,
+    "staging_not_null_checks": STAGING_NOT_NULL_CHECKS,
+    "mart_not_null_checks": MART_NOT_NULL_CHECKS,
+    "accepted_values_checks": ACCEPTED_VALUES_CHECKS,
+    "mart_unique_dates": MART_UNIQUE_DATES,
+    "declared_checks_report": DECLARED_CHECKS_REPORT,
+    "source_freshness": SOURCE_FRESHNESS,
+    "ingest_statistics": INGEST_STATISTICS,
 }
 
 
