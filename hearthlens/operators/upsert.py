@@ -21,7 +21,7 @@ def merge(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> Da
     """
     if target is None:
         return batch
-    kept = target.join(batch.select(*keys), on=list(keys), how="left_anti")
+    kept = target.join(batch.select(*keys), on=list(keys), how="left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 

@@ -332,23 +332,40 @@ def allow_list_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
     return allow_list_delivery(landing.tracked_zips, landing.table("zori_wide"))
 
 
-def rejected(landing: Landing) -> DataFrame:
-    fred_bad = fred.parse_payloads(landing.table("fred_payloads")).filter(~F.col("is_valid")).select(
+def rejected(landing: Landing, tables=("fred_payloads", "bls_responses", "acs_responses")) -> DataFrame:
+    """Landings that yield no rows, from the named landing tables."""
+    parts = [_REJECTIONS[name](landing) for name in tables]
+    out = parts[0]
+    for df in parts[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def _fred_rejected(landing: Landing) -> DataFrame:
+    return fred.parse_payloads(landing.table("fred_payloads")).filter(~F.col("is_valid")).select(
         F.lit("fred_payloads").alias("source_table"), F.col("payload_id").alias("landing_id"), "fetched_at",
         F.lit("invalid_json").alias("reason"),
     )
-    bls_bad = bls.parse_responses(landing.table("bls_responses")).filter(~F.col("succeeded")).select(
+
+
+def _bls_rejected(landing: Landing) -> DataFrame:
+    return bls.parse_responses(landing.table("bls_responses")).filter(~F.col("succeeded")).select(
         F.lit("bls_responses").alias("source_table"), F.col("response_id").alias("landing_id"), "fetched_at",
         F.lit("request_failed").alias("reason"),
     )
+
+
+def _acs_rejected(landing: Landing) -> DataFrame:
     parsed = acs.parse_responses(landing.table("acs_responses"))
     http_error = (F.col("http_status") != 200) | F.col("payload").isNull()
     reason = F.when(http_error, F.lit("http_error")).when(~F.col("has_rows"), F.lit("no_data_rows"))
-    acs_bad = parsed.select(
+    return parsed.select(
         F.lit("acs_responses").alias("source_table"), F.col("response_id").alias("landing_id"), "fetched_at",
         reason.alias("reason"),
     ).filter(F.col("reason").isNotNull())
-    return fred_bad.unionByName(bls_bad).unionByName(acs_bad)
+
+
+_REJECTIONS = {"fred_payloads": _fred_rejected, "bls_responses": _bls_rejected, "acs_responses": _acs_rejected}
 
 
 def rejected_landings(spark: SparkSession, landing_dir: str) -> DataFrame:
