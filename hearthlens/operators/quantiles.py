@@ -1,0 +1,88 @@
+"""Exact per-group median without holding a whole group in one task.
+
+Spark's ``median`` merges every value of a group in a single task, which is
+unbounded when one group (a large market's month) holds a large share of
+all rows.  This operator finds the exact median in three aggregations, all
+reduced map-side before their shuffle:
+
+1. per group: the count ``n`` and a quantile sketch (``percentile_approx``,
+   fixed size) bracketing the middle ranks.  With accuracy ``A`` the sketch
+   misplaces a rank by at most ``n / A``, so the values at ranks
+   ``0.5 - 2/A`` and ``0.5 + 2/A`` enclose both middle ranks;
+2. per group and value: counts of values inside the bracket, plus one count
+   of the values below it (and one above);
+3. per group: the in-bracket (value, count) pairs, at most about ``4n / A``
+   plus the two bracket ends, sorted; a running count from the number below
+   picks the two middle values.
+
+A group whose bracket does not enclose the middle ranks (the sketch bound
+makes this a safeguard only) is recomputed with Spark's exact ``median``.
+The result equals ``median``: the middle value for an odd count, and
+``0.5 * a + 0.5 * b`` of the two middle values for an even count.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_ACCURACY = 10_000
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value_col: str, out_col: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """One row per group with at least one non-NULL value: ``keys`` and the exact median."""
+    keys = list(keys)
+    eps = 2.0 / accuracy
+    rows = df.select(*keys, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    bounds = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_q"),
+    )
+    bounds = bounds.select(
+        *keys,
+        "_n",
+        F.col("_q")[0].alias("_lo"),
+        F.col("_q")[1].alias("_hi"),
+        F.floor((F.col("_n") + 1) / 2).cast("long").alias("_k1"),
+        (F.floor(F.col("_n") / 2) + 1).cast("long").alias("_k2"),
+    )
+    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+    side = F.when(v < lo, F.lit(-1)).when(v > hi, F.lit(1)).otherwise(F.lit(0))
+    cells = (
+        rows.join(bounds, keys)
+        .select(*keys, "_k1", "_k2", side.alias("_side"), F.when(side == 0, v).alias("_cell"))
+        .groupBy(*keys, "_k1", "_k2", "_side", "_cell")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    per_group = cells.groupBy(*keys, "_k1", "_k2").agg(
+        F.coalesce(F.sum(F.when(F.col("_side") == -1, F.col("_c"))), F.lit(0)).alias("_below"),
+        F.coalesce(F.sum(F.when(F.col("_side") == 0, F.col("_c"))), F.lit(0)).alias("_inside"),
+        F.sort_array(
+            F.collect_list(F.when(F.col("_side") == 0, F.struct(F.col("_cell").alias("v"), F.col("_c").alias("n"))))
+        ).alias("_cand"),
+    )
+    start = F.struct(
+        F.col("_below").alias("acc"), F.lit(None).cast("double").alias("a"), F.lit(None).cast("double").alias("b")
+    )
+
+    def step(state, x):
+        total = state["acc"] + x["n"]
+        return F.struct(
+            total.alias("acc"),
+            F.when(state["a"].isNull() & (total >= F.col("_k1")), x["v"]).otherwise(state["a"]).alias("a"),
+            F.when(state["b"].isNull() & (total >= F.col("_k2")), x["v"]).otherwise(state["b"]).alias("b"),
+        )
+
+    picked = per_group.select(
+        *keys,
+        (F.col("_below") < F.col("_k1")) & (F.col("_below") + F.col("_inside") >= F.col("_k2")),
+        F.aggregate("_cand", start, step).alias("_pick"),
+    ).toDF(*keys, "_ok", "_pick")
+    found = picked.filter("_ok").select(
+        *keys, (F.lit(0.5) * F.col("_pick.a") + F.lit(0.5) * F.col("_pick.b")).alias(out_col)
+    )
+    missed = picked.filter(~F.col("_ok")).select(*keys)
+    fallback = rows.join(missed, keys, "left_semi").groupBy(*keys).agg(F.median("_v").alias(out_col))
+    return found.unionByName(fallback)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthlens.functions.numeric import growth_pct, ratio, round_half_up
 from hearthlens.operators.calendar import month_spine, month_start
+from hearthlens.operators.quantiles import exact_median
 from hearthlens.operators.reshape import pivot_max
 from hearthlens.operators.timeseries import by_date
 from hearthlens.operators.versioned import Warehouse
@@ -77,14 +78,18 @@ MONTHLY_COLUMNS = [
 # --- per-source monthly reductions ---------------------------------------------
 
 def zip_median_rent(stg_zillow: DataFrame) -> DataFrame:
-    """Exact median asking rent and distinct ZIP count per market and month."""
+    """Exact median asking rent and distinct ZIP count per market and month.
+
+    The median never gathers a whole market-month in one task (see
+    ``operators.quantiles``), so a market holding a large share of all ZIPs
+    is summarised map-side like any other.
+    """
     rows = stg_zillow.filter(F.col("market_id").isNotNull()).withColumn(
         "observation_date", month_start(F.col("observation_date"))
     )
-    return rows.groupBy(*KEY).agg(
-        F.median("asking_rent_usd").alias("median_asking_rent_usd"),
-        F.count_distinct("zip_code").alias("zip_count"),
-    )
+    medians = exact_median(rows, KEY, "asking_rent_usd", "median_asking_rent_usd")
+    counts = rows.groupBy(*KEY).agg(F.count_distinct("zip_code").alias("zip_count"))
+    return medians.join(counts, KEY).select(*KEY, "median_asking_rent_usd", "zip_count")
 
 
 def approx_zip_median_rent(stg_zillow: DataFrame, accuracy: int = 10_000) -> DataFrame:

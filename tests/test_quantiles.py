@@ -1,0 +1,29 @@
+"""The exact median operator equals Spark's median on groups of every shape."""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import functions as F
+
+from hearthlens.operators.quantiles import exact_median
+
+
+def test_exact_median_matches_spark_median(spark):
+    rng = random.Random(7)
+    rows = []
+    # One hot group with many repeats, groups of one and two, odd and even sizes, NULLs.
+    rows += [("hot", float(rng.choice([1000, 1000, 1250.5, 990, 1500, rng.randint(1, 5000)]))) for _ in range(20_000)]
+    rows += [("one", 42.0), ("two", 1.0), ("two", 4.0), ("nulls", None), ("nulls", 3.0)]
+    for g in range(40):
+        rows += [(f"g{g}", rng.uniform(-100, 100)) for _ in range(rng.randint(1, 60))]
+    rows += [("same", 5.0)] * 501
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    mine = {r.k: r.m for r in exact_median(df, ["k"], "v", "m", accuracy=100).collect()}
+    spark_median = {r.k: r.m for r in df.groupBy("k").agg(F.median("v").alias("m")).collect()}
+    assert mine == spark_median
+
+
+def test_exact_median_worked_case(spark):
+    df = spark.createDataFrame([(1, v) for v in (1000.0, 1200.0, 1400.0, 2000.0)], "k long, v double")
+    assert exact_median(df, ["k"], "v", "m").first().m == 1300.0
