@@ -20,7 +20,7 @@ from hearthlens.operators.quality import (
 )
 from hearthlens.plans import ingest
 from hearthlens.plans.feeds import FEED_ORDER, FEEDS
-from hearthlens.plans.marts import Marts, marts_from_landing
+from hearthlens.plans.marts import Marts, written_marts
 from hearthlens.plans.staging import Staging, raw_from_landing, staging_from_landing
 from hearthlens.sources import redfin
 from hearthlens.sources.landing import Landing
@@ -127,19 +127,19 @@ def accepted_values_checks(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def mart_not_null_checks(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 12 declared not-null checks on the marts."""
-    return mart_checks(marts_from_landing(Landing(spark, landing_dir)))
+    return mart_checks(written_marts(Landing(spark, landing_dir)))
 
 
 def mart_unique_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 4 declared uniqueness checks: one row per market and month in each mart."""
-    return unique_checks(marts_from_landing(Landing(spark, landing_dir)))
+    return unique_checks(written_marts(Landing(spark, landing_dir)))
 
 
 def declared_checks_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All 45 declared checks in one report."""
     landing = Landing(spark, landing_dir)
     staging = staging_from_landing(landing)
-    return declared_checks(staging, marts_from_landing(landing))
+    return declared_checks(staging, written_marts(landing))
 
 
 # --- feed validation ---------------------------------------------------------------

@@ -168,8 +168,7 @@ def monthly_housing_metrics(
     return joined.select(*MONTHLY_COLUMNS)
 
 
-def rent_burden(monthly: DataFrame) -> DataFrame:
-    """Annualised median rent as a share of median income, for months with both."""
+def _with_burden(monthly: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     rows = monthly.filter(
         F.col("zip_median_asking_rent_usd").isNotNull() & F.col("county_median_household_income").isNotNull()
     )
@@ -182,9 +181,15 @@ def rent_burden(monthly: DataFrame) -> DataFrame:
         F.col("county_acs_is_forward_filled").alias("income_is_forward_filled"),
         round_half_up(share * F.lit(100.0), 2).alias("rent_burden_pct"),
         (share > F.lit(BURDEN_THRESHOLD)).alias("is_above_30_pct_threshold"),
+        *extra,
     )
 
 
+def rent_burden(monthly: DataFrame) -> DataFrame:
+    """Annualised median rent as a share of median income, for months with both."""
+    return _with_burden(monthly)
+
+
 def _growth(col: Column, rows: int, window) -> Column:
     return round_half_up(growth_pct(col, F.lag(col, rows).over(window)), 2)
 
@@ -217,15 +222,16 @@ def supply_demand(monthly: DataFrame) -> DataFrame:
     )
 
 
-def affordability_components(monthly: DataFrame, burden: DataFrame) -> DataFrame:
-    """Kept rows (non-NULL burden) with the rounded index components."""
-    kept = monthly.select(
-        *KEY, "national_cpi_index", "county_median_household_income", "metro_permit_count", "county_labor_force_count"
-    ).join(
-        burden.filter(F.col("rent_burden_pct").isNotNull()).select(*KEY, "rent_burden_pct", "income_is_forward_filled"),
-        KEY,
-        "inner",
-    )
+def affordability_components(monthly: DataFrame) -> DataFrame:
+    """Kept rows (non-NULL burden) with the rounded index components.
+
+    The burden comes from the same monthly row that the rent-burden mart is
+    computed from, so the kept rows are read in one pass instead of joining
+    the monthly mart back to the burden mart.
+    """
+    kept = _with_burden(
+        monthly, ("national_cpi_index", "metro_permit_count", "county_labor_force_count")
+    ).filter(F.col("rent_burden_pct").isNotNull())
     w = by_date(["market_id"])
     supply = ratio(F.col("metro_permit_count"), F.col("county_labor_force_count")) * F.lit(1000.0)
     return kept.select(
@@ -243,9 +249,7 @@ def _score(v: Column, market: Window) -> Column:
     return F.when(high != low, (v - low) / (high - low) * F.lit(100.0))
 
 
-def affordability_index(
-    monthly: DataFrame, burden: DataFrame, weights: tuple[float, float, float, float] = DEFAULT_WEIGHTS
-) -> DataFrame:
+def affordability_index(monthly: DataFrame, weights: tuple[float, float, float, float] = DEFAULT_WEIGHTS) -> DataFrame:
     """0-100 index per market and month; higher is less affordable.
 
     Each component is min-max scaled over the market's kept rows, with NULL
@@ -254,7 +258,7 @@ def affordability_index(
     NULL on every row of that market.
     """
     w_burden, w_cpi, w_income, w_supply = (float(w) for w in weights)
-    comps = affordability_components(monthly, burden)
+    comps = affordability_components(monthly)
     market = Window.partitionBy("market_id")
     s_burden = _score(F.col("rent_burden_pct"), market)
     s_cpi = _score(F.coalesce(F.col("cpi_yoy_growth_pct"), F.lit(0.0)), market)
@@ -278,6 +282,11 @@ class Marts:
     affordability: DataFrame
 
 
+def marts_over(monthly: DataFrame, weights: tuple[float, float, float, float] = DEFAULT_WEIGHTS) -> Marts:
+    """The three marts that read the monthly mart, over a given monthly mart."""
+    return Marts(monthly, rent_burden(monthly), supply_demand(monthly), affordability_index(monthly, weights))
+
+
 def build_marts(
     staging: Staging,
     markets: DataFrame,
@@ -286,20 +295,36 @@ def build_marts(
     weights: tuple[float, float, float, float] = DEFAULT_WEIGHTS,
 ) -> Marts:
     """All four marts as lazy plans over the staging views."""
-    monthly = monthly_housing_metrics(staging, markets, start, as_of)
-    burden = rent_burden(monthly)
-    return Marts(monthly, burden, supply_demand(monthly), affordability_index(monthly, burden, weights))
+    return marts_over(monthly_housing_metrics(staging, markets, start, as_of), weights)
 
 
 def marts_from_landing(
     landing: Landing, start: dt.date = SPINE_START, as_of: dt.datetime = DEFAULT_AS_OF, weights=DEFAULT_WEIGHTS
 ) -> Marts:
+    """Lazy marts; a job reading one of them lets Catalyst drop the feeds it does not use."""
     return landing.memo(
         ("marts", start, as_of, tuple(weights)),
         lambda: build_marts(staging_from_landing(landing, as_of), landing.markets, start, as_of, weights),
     )
 
 
+def written_marts(
+    landing: Landing, start: dt.date = SPINE_START, as_of: dt.datetime = DEFAULT_AS_OF, weights=DEFAULT_WEIGHTS
+) -> Marts:
+    """Marts over a monthly mart written once to the shared folder.
+
+    For jobs that read several marts: every mart derives from the monthly
+    mart, so writing it once (it is small next to the landed feeds) keeps
+    each feed from being decoded again for every mart, and cuts the lineage.
+    """
+    def build() -> Marts:
+        monthly_plan = monthly_housing_metrics(staging_from_landing(landing, as_of), landing.markets, start, as_of)
+        store = Warehouse(landing.spark, new_run_folder(landing.spark, "monthly"))
+        return marts_over(store.replace("mart_monthly_housing_metrics", monthly_plan), weights)
+
+    return landing.memo(("written-marts", start, as_of, tuple(weights)), build)
+
+
 # --- jobs ------------------------------------------------------------------------
 
 def _write(spark: SparkSession, warehouse: str | None, name: str, df: DataFrame) -> DataFrame:

@@ -189,7 +189,7 @@ def monthly_refresh(
     monthly = store.replace("mart_monthly_housing_metrics", monthly_housing_metrics(staging, landing.markets, start, as_of))
     burden = store.replace("mart_rent_burden", rent_burden(monthly))
     supply = store.replace("mart_supply_demand", supply_demand(monthly))
-    index = store.replace("mart_affordability_index", affordability_index(monthly, burden, DEFAULT_WEIGHTS))
+    index = store.replace("mart_affordability_index", affordability_index(monthly, DEFAULT_WEIGHTS))
     marts = Marts(monthly, burden, supply, index)
     store.replace("declared_checks_report", checks.declared_checks(staging, marts))
     store.replace("source_freshness", checks.freshness(read_raw(store), as_of))

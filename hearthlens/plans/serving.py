@@ -15,7 +15,7 @@ from hearthlens.operators.calendar import year_range
 from hearthlens.operators.reshape import melt
 from hearthlens.operators.timeseries import by_date, forward_fill, latest_row, latest_with_value
 from hearthlens.operators.versioned import Warehouse
-from hearthlens.plans.marts import KEY, Marts, marts_from_landing
+from hearthlens.plans.marts import KEY, Marts, marts_from_landing, written_marts
 from hearthlens.sources.landing import Landing
 
 DEFAULT_RANGE = (2015, 2026)
@@ -27,14 +27,20 @@ MART_TABLES = {
 }
 
 
-def load_marts(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> Marts:
-    """The marts from ``warehouse`` when it holds them, else built from the landing."""
+def load_marts(spark: SparkSession, landing_dir: str, warehouse: str | None = None, several: bool = False) -> Marts:
+    """The marts from ``warehouse`` when it holds them, else built from the landing.
+
+    A job reading one mart gets lazy plans, so Catalyst drops the feeds that
+    mart does not use; a job reading ``several`` gets marts over a monthly
+    mart written once.
+    """
     if warehouse is not None:
         store = Warehouse(spark, warehouse)
         found = {attr: store.read(table) for attr, table in MART_TABLES.items()}
         if all(df is not None for df in found.values()):
             return Marts(**found)
-    return marts_from_landing(Landing(spark, landing_dir))
+    landing = Landing(spark, landing_dir)
+    return written_marts(landing) if several else marts_from_landing(landing)
 
 
 def _ordered(df: DataFrame) -> DataFrame:
@@ -96,7 +102,7 @@ def summary(marts: Marts, markets: DataFrame) -> DataFrame:
 
 def api_summary(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """Latest figures of every mart, one row per market."""
-    return summary(load_marts(spark, landing_dir, warehouse), Landing(spark, landing_dir).markets)
+    return summary(load_marts(spark, landing_dir, warehouse, several=True), Landing(spark, landing_dir).markets)
 
 
 # --- dashboard ---------------------------------------------------------------------
@@ -145,7 +151,7 @@ def kpis(marts: Marts) -> DataFrame:
 
 def overview_kpis(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """Latest rent and its year-over-year change, burden, index and trailing permits."""
-    return kpis(load_marts(spark, landing_dir, warehouse))
+    return kpis(load_marts(spark, landing_dir, warehouse, several=True))
 
 
 def _in_range(df: DataFrame, lo: int, hi: int) -> DataFrame:
@@ -274,4 +280,4 @@ def chart_series(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Chart points per market, series and month inside the year range."""
-    return charts(load_marts(spark, landing_dir, warehouse), lo, hi)
+    return charts(load_marts(spark, landing_dir, warehouse, several=True), lo, hi)

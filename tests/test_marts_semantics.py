@@ -39,7 +39,7 @@ def test_rent_burden_threshold_is_strict_on_the_unrounded_ratio(spark):
         (30.0, True),
         (None, None),
     ]
-    index = marts.affordability_index(m1, marts.rent_burden(m1))
+    index = marts.affordability_index(m1)
     assert index.filter(F.col("observation_date") == month(2020, 3)).count() == 0
 
 
@@ -96,13 +96,13 @@ def _affordability_input(spark, n_rows: int, cpi=None, income=None):
 
 def test_index_is_null_everywhere_with_twelve_rows_or_fewer(spark):
     m1 = _affordability_input(spark, 12)
-    out = marts.affordability_index(m1, marts.rent_burden(m1)).collect()
+    out = marts.affordability_index(m1).collect()
     assert len(out) == 12 and all(r.affordability_index is None for r in out)
 
 
 def test_index_lies_in_range_and_null_growth_scores_as_zero(spark):
     m1 = _affordability_input(spark, 30)
-    out = by_date(marts.affordability_index(m1, marts.rent_burden(m1)))
+    out = by_date(marts.affordability_index(m1))
     assert all(r["cpi_yoy_growth_pct"] is None for r in out[:12])
     assert all(r["cpi_yoy_growth_pct"] is not None for r in out[12:])
     assert all(0.0 <= r["affordability_index"] <= 100.0 for r in out)
@@ -114,7 +114,7 @@ def test_supply_response_rate(spark):
         [{"market_id": 1, "observation_date": month(2020, 1), "zip_median_asking_rent_usd": 1000.0,
           "county_median_household_income": 50000.0, "metro_permit_count": 1500.0, "county_labor_force_count": 400000.0}],
     )
-    out = marts.affordability_index(m1, marts.rent_burden(m1)).collect()
+    out = marts.affordability_index(m1).collect()
     assert out[0].supply_response_rate == 3.75
 
 
