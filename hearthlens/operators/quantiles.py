@@ -25,22 +25,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
+DEFAULT_ACCURACY = 1_000
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value_col: str, out_col: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """One row per group with at least one non-NULL value: ``keys`` and the exact median."""
+def exact_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    value_col: str,
+    out_col: str,
+    accuracy: int = DEFAULT_ACCURACY,
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """One row per group with at least one non-NULL value: ``keys``, the exact median
+    and any ``extra`` aggregates (computed in the first pass, over rows with a value)."""
     keys = list(keys)
     eps = 2.0 / accuracy
-    rows = df.select(*keys, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    bounds = rows.groupBy(*keys).agg(
+    extra = list(extra)
+    rows = df.filter(F.col(value_col).isNotNull()).withColumn("_v", F.col(value_col))
+    first = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_q"),
+        *extra,
     )
-    bounds = bounds.select(
+    extra_cols = [c for c in first.columns if c not in keys and c not in ("_n", "_q")]
+    summary = first.select(*keys, *extra_cols)
+    bounds = first.select(
         *keys,
         "_n",
         F.col("_q")[0].alias("_lo"),
@@ -51,7 +63,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value_col: str, out_col: st
     v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
     side = F.when(v < lo, F.lit(-1)).when(v > hi, F.lit(1)).otherwise(F.lit(0))
     cells = (
-        rows.join(bounds, keys)
+        rows.select(*keys, "_v").join(bounds, keys)
         .select(*keys, "_k1", "_k2", side.alias("_side"), F.when(side == 0, v).alias("_cell"))
         .groupBy(*keys, "_k1", "_k2", "_side", "_cell")
         .agg(F.count(F.lit(1)).alias("_c"))
@@ -85,4 +97,4 @@ def exact_median(df: DataFrame, keys: Sequence[str], value_col: str, out_col: st
     )
     missed = picked.filter(~F.col("_ok")).select(*keys)
     fallback = rows.join(missed, keys, "left_semi").groupBy(*keys).agg(F.median("_v").alias(out_col))
-    return found.unionByName(fallback)
+    return found.unionByName(fallback).join(summary, keys)

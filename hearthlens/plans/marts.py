@@ -87,9 +87,11 @@ def zip_median_rent(stg_zillow: DataFrame) -> DataFrame:
     rows = stg_zillow.filter(F.col("market_id").isNotNull()).withColumn(
         "observation_date", month_start(F.col("observation_date"))
     )
-    medians = exact_median(rows, KEY, "asking_rent_usd", "median_asking_rent_usd")
-    counts = rows.groupBy(*KEY).agg(F.count_distinct("zip_code").alias("zip_count"))
-    return medians.join(counts, KEY).select(*KEY, "median_asking_rent_usd", "zip_count")
+    medians = exact_median(
+        rows, KEY, "asking_rent_usd", "median_asking_rent_usd",
+        extra=[F.count_distinct("zip_code").alias("zip_count")],
+    )
+    return medians.select(*KEY, "median_asking_rent_usd", "zip_count")
 
 
 def approx_zip_median_rent(stg_zillow: DataFrame, accuracy: int = 10_000) -> DataFrame:
