@@ -15,8 +15,9 @@ reduced map-side before their shuffle:
    plus the two bracket ends, sorted; a running count from the number below
    picks the two middle values.
 
-A group whose bracket does not enclose the middle ranks (the sketch bound
-makes this a safeguard only) is recomputed with Spark's exact ``median``.
+The sketch's rank bound (at most ``n / A``, against a bracket margin of
+``2n / A``) guarantees the bracket encloses the middle ranks; the job
+raises rather than return a wrong median if that bound were ever broken.
 The result equals ``median``: the middle value for an odd count, and
 ``0.5 * a + 0.5 * b`` of the two middle values for an even count.
 """
@@ -43,32 +44,31 @@ def exact_median(
     and any ``extra`` aggregates (computed in the first pass, over rows with a value)."""
     keys = list(keys)
     eps = 2.0 / accuracy
-    extra = list(extra)
     rows = df.filter(F.col(value_col).isNotNull()).withColumn("_v", F.col(value_col))
     first = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_q"),
         *extra,
     )
-    extra_cols = [c for c in first.columns if c not in keys and c not in ("_n", "_q")]
-    summary = first.select(*keys, *extra_cols)
+    carried = [c for c in first.columns if c not in keys and c not in ("_n", "_q")]
     bounds = first.select(
         *keys,
-        "_n",
+        *carried,
         F.col("_q")[0].alias("_lo"),
         F.col("_q")[1].alias("_hi"),
         F.floor((F.col("_n") + 1) / 2).cast("long").alias("_k1"),
         (F.floor(F.col("_n") / 2) + 1).cast("long").alias("_k2"),
     )
+    group = [*keys, *carried, "_k1", "_k2"]
     v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
     side = F.when(v < lo, F.lit(-1)).when(v > hi, F.lit(1)).otherwise(F.lit(0))
     cells = (
         rows.select(*keys, "_v").join(bounds, keys)
-        .select(*keys, "_k1", "_k2", side.alias("_side"), F.when(side == 0, v).alias("_cell"))
-        .groupBy(*keys, "_k1", "_k2", "_side", "_cell")
+        .select(*group, side.alias("_side"), F.when(side == 0, v).alias("_cell"))
+        .groupBy(*group, "_side", "_cell")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    per_group = cells.groupBy(*keys, "_k1", "_k2").agg(
+    per_group = cells.groupBy(*group).agg(
         F.coalesce(F.sum(F.when(F.col("_side") == -1, F.col("_c"))), F.lit(0)).alias("_below"),
         F.coalesce(F.sum(F.when(F.col("_side") == 0, F.col("_c"))), F.lit(0)).alias("_inside"),
         F.sort_array(
@@ -87,14 +87,10 @@ def exact_median(
             F.when(state["b"].isNull() & (total >= F.col("_k2")), x["v"]).otherwise(state["b"]).alias("b"),
         )
 
-    picked = per_group.select(
-        *keys,
-        (F.col("_below") < F.col("_k1")) & (F.col("_below") + F.col("_inside") >= F.col("_k2")),
-        F.aggregate("_cand", start, step).alias("_pick"),
-    ).toDF(*keys, "_ok", "_pick")
-    found = picked.filter("_ok").select(
-        *keys, (F.lit(0.5) * F.col("_pick.a") + F.lit(0.5) * F.col("_pick.b")).alias(out_col)
+    enclosed = (F.col("_below") < F.col("_k1")) & (F.col("_below") + F.col("_inside") >= F.col("_k2"))
+    pick = F.aggregate("_cand", start, step)
+    median = F.lit(0.5) * pick["a"] + F.lit(0.5) * pick["b"]
+    checked = F.when(enclosed, median).otherwise(
+        F.raise_error(F.lit("quantile sketch bracket missed the middle ranks"))
     )
-    missed = picked.filter(~F.col("_ok")).select(*keys)
-    fallback = rows.join(missed, keys, "left_semi").groupBy(*keys).agg(F.median("_v").alias(out_col))
-    return found.unionByName(fallback).join(summary, keys)
+    return per_group.select(*keys, checked.alias(out_col), *carried)
