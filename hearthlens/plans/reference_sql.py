@@ -708,6 +708,69 @@ UNION ALL SELECT 'acs_estimates', (SELECT count(*) FROM acs_raw), (SELECT count(
 UNION ALL SELECT 'redfin', (SELECT count(*) FROM redfin_raw), (SELECT count(DISTINCT region_id) FROM redfin_raw),
        (SELECT count(DISTINCT market_id) FROM stg_redfin)""")
 
+_REQUIRED = {
+    "fred_cpi": ("fred_raw WHERE feed = 'fred_cpi'", ("source", "observation_date", "geography", "unit", "loaded_at", "series_id")),
+    "fred_permits": ("fred_raw WHERE feed = 'fred_permits'", ("source", "observation_date", "geography", "unit", "loaded_at", "series_id")),
+    "zillow_zori": ("zillow_raw", ("source", "observation_date", "geography", "unit", "loaded_at", "region_id")),
+    "bls_laus": ("bls_raw", ("source", "observation_date", "geography", "unit", "loaded_at", "series_id")),
+    "acs_estimates": ("acs_raw", ("source", "observation_date", "geography", "unit", "loaded_at", "survey_year")),
+    "redfin": ("redfin_raw", ("source", "observation_date", "geography", "unit", "loaded_at", "region_id")),
+}
+_VALIDATION_BODY = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS null_count FROM {source}"
+    for feed, (source, cols) in _REQUIRED.items()
+    for col in cols
+)
+VALIDATE_RAW_OBSERVATIONS = _with(f"SELECT *, null_count = 0 AS passed FROM ({_VALIDATION_BODY})")
+INGEST_ALL_FEEDS = _with(f"""
+SELECT v.feed, t.target_table,
+       CASE WHEN bool_and(v.null_count = 0) THEN 'succeeded' ELSE 'failed' END AS status,
+       CASE WHEN bool_and(v.null_count = 0) THEN max(r.n) END AS rows_upserted
+FROM ({_VALIDATION_BODY}) v
+JOIN (VALUES ('fred_cpi', 'FRED_CPI_RAW'), ('fred_permits', 'FRED_PERMITS_RAW'), ('zillow_zori', 'ZILLOW_ZORI_RAW'),
+             ('bls_laus', 'BLS_LAUS_RAW'), ('acs_estimates', 'ACS_ESTIMATES_RAW'), ('redfin', 'REDFIN_RAW')) t(feed, target_table)
+  ON t.feed = v.feed
+JOIN (SELECT feed, count(*) AS n FROM fred_raw GROUP BY feed
+      UNION ALL SELECT 'zillow_zori', count(*) FROM zillow_raw
+      UNION ALL SELECT 'bls_laus', count(*) FROM bls_raw
+      UNION ALL SELECT 'acs_estimates', count(*) FROM acs_raw
+      UNION ALL SELECT 'redfin', count(*) FROM redfin_raw) r ON r.feed = v.feed
+GROUP BY v.feed, t.target_table""")
+MISSING_VALUE_TOKENS = f"WITH {FRED_CTE},{BLS_CTE}" + """,
+acs_all_rows AS (
+    SELECT j[1] AS header, unnest(j[2:]) AS r
+    FROM (SELECT from_json(payload, '[["VARCHAR"]]') AS j FROM acs_responses
+          WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload))
+    WHERE len(j) >= 2
+),
+acs_all_cells AS (
+    SELECT r[list_position(header, code)] AS t
+    FROM acs_all_rows CROSS JOIN (VALUES ('B19013_001E'), ('B25064_001E'), ('B25070_001E')) v(code)
+    WHERE list_contains(header, code)
+),
+zillow_cells AS (
+    SELECT unnest([*COLUMNS('^rent_20(1[5-9]|[2-9][0-9])_')]) AS value FROM zori_wide
+),
+redfin_cells AS (
+    SELECT unnest([MEDIAN_SALE_PRICE, MEDIAN_LIST_PRICE, HOMES_SOLD, INVENTORY, MEDIAN_DOM, AVG_SALE_TO_LIST]) AS t
+    FROM redfin_market_tracker
+),
+tokens AS (
+    SELECT 'fred' AS feed, '.' AS token, count(*) FILTER (WHERE o.value = '.') AS occurrences FROM fred_obs
+    UNION ALL SELECT 'bls', '-', count(*) FILTER (WHERE d.value = '-') FROM bls_items
+    UNION ALL SELECT 'bls', 'empty', count(*) FILTER (WHERE d.value = '') FROM bls_items
+    UNION ALL SELECT 'acs', '-666666666', count(*) FILTER (WHERE t = '-666666666') FROM acs_all_cells
+    UNION ALL SELECT 'acs', '-1', count(*) FILTER (WHERE t = '-1') FROM acs_all_cells
+    UNION ALL SELECT 'acs', 'null', count(*) FILTER (WHERE t IS NULL) FROM acs_all_cells
+    UNION ALL SELECT 'acs', 'non_numeric', count(*) FILTER (
+        WHERE t IS NOT NULL AND t NOT IN ('-666666666', '-1') AND TRY_CAST(t AS DOUBLE) IS NULL) FROM acs_all_cells
+    UNION ALL SELECT 'zillow', 'null', count(*) FILTER (WHERE value IS NULL) FROM zillow_cells
+    UNION ALL SELECT 'redfin', 'null', count(*) FILTER (WHERE t IS NULL) FROM redfin_cells
+    UNION ALL SELECT 'redfin', 'empty', count(*) FILTER (WHERE t = '') FROM redfin_cells
+    UNION ALL SELECT 'redfin', 'NA', count(*) FILTER (WHERE t = 'NA') FROM redfin_cells
+)
+SELECT feed, token, occurrences FROM tokens WHERE occurrences > 0"""
+
 REFERENCE_SQL = {
     "ingest_fred_observations": INGEST_FRED_OBSERVATIONS,
     "ingest_bls_laus": INGEST_BLS_LAUS,
@@ -764,6 +827,9 @@ REFERENCE_SQL = {
     "declared_checks_report": DECLARED_CHECKS_REPORT,
     "source_freshness": SOURCE_FRESHNESS,
     "ingest_statistics": INGEST_STATISTICS,
+    "validate_raw_observations": VALIDATE_RAW_OBSERVATIONS,
+    "ingest_all_feeds": INGEST_ALL_FEEDS,
+    "missing_value_tokens": MISSING_VALUE_TOKENS,
 }
 
 

@@ -256,11 +256,11 @@ def missing_tokens(landing: Landing) -> DataFrame:
     tracker = redfin.fold_case(landing.table("redfin_market_tracker"))
     metric_cols = [column for _, column, _ in redfin.METRICS]
     counts = {
-        "null": sum((F.col(c).isNull().cast("long") for c in metric_cols), F.lit(0).cast("long")),
-        "empty": sum(((F.col(c) == "").cast("long") for c in metric_cols), F.lit(0).cast("long")),
-        "NA": sum(((F.col(c) == "NA").cast("long") for c in metric_cols), F.lit(0).cast("long")),
+        "null": [F.count_if(F.col(c).isNull()) for c in metric_cols],
+        "empty": [F.count_if(F.col(c) == "") for c in metric_cols],
+        "NA": [F.count_if(F.col(c) == "NA") for c in metric_cols],
     }
-    agg = tracker.agg(*[F.sum(F.coalesce(e, F.lit(0))).alias(n) for n, e in counts.items()])
+    agg = tracker.agg(*[sum(parts[1:], parts[0]).alias(n) for n, parts in counts.items()])
     redfin_counts = agg.select(
         F.lit("redfin").alias("feed"),
         F.inline(F.array(*[F.struct(F.lit(n).alias("token"), F.col(f"`{n}`").alias("occurrences")) for n in counts])),
