@@ -771,6 +771,37 @@ tokens AS (
 )
 SELECT feed, token, occurrences FROM tokens WHERE occurrences > 0"""
 
+_CUTOFF = "TIMESTAMPTZ '2026-11-18 00:00:00+00'"
+_BEFORE_CUTOFF = {
+    "FROM fred_payloads WHERE json_valid(payload)":
+        f"FROM (SELECT * FROM fred_payloads WHERE fetched_at < {_CUTOFF}) WHERE json_valid(payload)",
+    "FROM bls_responses WHERE json_valid(payload)":
+        f"FROM (SELECT * FROM bls_responses WHERE fetched_at < {_CUTOFF}) WHERE json_valid(payload)",
+    "FROM acs_responses\n    WHERE http_status = 200":
+        f"FROM (SELECT * FROM acs_responses WHERE fetched_at < {_CUTOFF})\n    WHERE http_status = 200",
+    "FROM zori_wide z JOIN tracked_zips t":
+        f"FROM (SELECT * FROM zori_wide WHERE landed_at < {_CUTOFF}) z JOIN tracked_zips t",
+    "FROM redfin_market_tracker r":
+        f"FROM (SELECT * FROM redfin_market_tracker WHERE landed_at < {_CUTOFF}) r",
+    "DATE '2027-01-01', INTERVAL 1 MONTH": "DATE '2026-11-01', INTERVAL 1 MONTH",
+}
+
+
+def _before_cutoff(ctes: str) -> str:
+    for old, new in _BEFORE_CUTOFF.items():
+        assert old in ctes, old
+        ctes = ctes.replace(old, new)
+    return ctes
+
+
+AFFORDABILITY_RESTATEMENTS = f"""
+SELECT coalesce(o.market_id, n.market_id) AS market_id, coalesce(o.observation_date, n.observation_date) AS observation_date,
+       o.affordability_index AS old_index, n.affordability_index AS new_index,
+       o.affordability_index IS DISTINCT FROM n.affordability_index AS changed
+FROM (WITH {_before_cutoff(ALL_CTES)} SELECT market_id, observation_date, affordability_index FROM mart_affordability_index) o
+FULL OUTER JOIN (WITH {ALL_CTES} SELECT market_id, observation_date, affordability_index FROM mart_affordability_index) n
+  ON o.market_id = n.market_id AND o.observation_date = n.observation_date"""
+
 REFERENCE_SQL = {
     "ingest_fred_observations": INGEST_FRED_OBSERVATIONS,
     "ingest_bls_laus": INGEST_BLS_LAUS,
@@ -830,6 +861,7 @@ REFERENCE_SQL = {
     "validate_raw_observations": VALIDATE_RAW_OBSERVATIONS,
     "ingest_all_feeds": INGEST_ALL_FEEDS,
     "missing_value_tokens": MISSING_VALUE_TOKENS,
+    "affordability_restatements": AFFORDABILITY_RESTATEMENTS,
 }
 
 
