@@ -73,6 +73,11 @@ def _validated_count(feed: str, rows: DataFrame) -> int:
     return int(agg["_rows"])
 
 
+def _stage(warehouse: Warehouse, feed: str, batch: DataFrame) -> DataFrame:
+    """Write a decoded batch once (the action that surfaces extract errors); return it read back."""
+    return warehouse.table(f"_incoming_{FEEDS[feed].raw_table}").write(batch)
+
+
 def run_ingest(
     spark: SparkSession,
     landing: Landing,
@@ -82,8 +87,10 @@ def run_ingest(
 ) -> DataFrame:
     """Ingest all feeds (or ``source``), upsert each into its raw table, report per feed.
 
-    A feed whose extract or validation fails is reported failed and not
-    loaded; the others still run.  A failed load raises ``LoadError``.
+    Each batch is decoded once and staged in the warehouse; validation and
+    the merge read the staged copy, so the landed payloads are not decoded
+    twice.  A feed whose extract or validation fails is reported failed and
+    not loaded; the others still run.  A failed load raises ``LoadError``.
     """
     feeds = FEED_ORDER if source is None else (source,)
     if source is not None and source not in FEEDS:
@@ -91,8 +98,8 @@ def run_ingest(
     report = []
     for feed in feeds:
         spec = FEEDS[feed]
-        batch = _batch(landing, feed, as_of)
         try:
+            batch = _stage(warehouse, feed, _batch(landing, feed, as_of))
             rows = _validated_count(feed, batch)
         except Exception as exc:  # an extract failure is reported and the job goes on
             log.warning("feed %s failed: %s", feed, exc)
@@ -141,7 +148,7 @@ def merge_report(
         target = table.read()
         if target is None:
             target = table.write(_batch(earlier, feed, as_of))
-        batch = _batch(later, feed, as_of)
+        batch = _stage(warehouse, feed, _batch(later, feed, as_of))
         merged = table.write(merge(target, batch, spec.keys))
         counts = merge_counts(target, batch, spec.keys, merged)
         reports.append(counts.select(F.lit(feed).alias("feed"), "*"))
