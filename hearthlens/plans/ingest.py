@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from hearthlens.operators.dedupe import keep_last
 from hearthlens.operators.matching import substring_matches
+from hearthlens.operators.upsert import upsert_into
+from hearthlens.operators.versioned import Warehouse
+from hearthlens.plans.feeds import FEEDS
+from hearthlens.session import new_run_folder
 from hearthlens.sources import acs, bls, fred, redfin, zillow
 from hearthlens.sources.landing import Landing
 
@@ -230,30 +234,51 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
 
 # --- jobs ---------------------------------------------------------------------
 
-def ingest_fred_observations(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """CPI and permits raw rows, merged by series and date, newest landing winning."""
-    return _visible(fred_rows(Landing(spark, landing_dir)))
+def _load(spark: SparkSession, warehouse: str | None, feed: str, rows: DataFrame) -> DataFrame:
+    """Upsert a feed's rows into its raw table (never deleting); returns the table."""
+    store = Warehouse(spark, warehouse or new_run_folder(spark, "raw"))
+    spec = FEEDS[feed]
+    return upsert_into(store.table(spec.raw_table), rows.drop(ORDER), spec.keys)
 
 
-def ingest_bls_laus(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Monthly labour raw rows per series and month."""
-    return _visible(bls_rows(Landing(spark, landing_dir)))
+def ingest_fred_observations(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """CPI and permits raw rows, merged by series and date, newest landing winning.
+
+    Upserts both raw tables and writes the unparseable payloads beside them.
+    """
+    folder = warehouse or new_run_folder(spark, "raw")
+    landing = Landing(spark, landing_dir)
+    rejected = fred.parse_payloads(landing.table("fred_payloads")).filter(~F.col("is_valid"))
+    Warehouse(spark, folder).replace("FRED_REJECTED_PAYLOADS", rejected.select("payload_id", "series_id", "fetched_at"))
+    rows = fred_rows(landing)
+    parts = [
+        _load(spark, folder, feed, rows.filter(F.col("feed") == feed).drop("feed")).select(F.lit(feed).alias("feed"), "*")
+        for feed in ("fred_cpi", "fred_permits")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def ingest_bls_laus(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Monthly labour raw rows per series and month, upserted into the raw table."""
+    return _load(spark, warehouse, "bls_laus", bls_rows(Landing(spark, landing_dir)))
 
 
-def ingest_acs_estimates(spark: SparkSession, landing_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Survey raw rows per year, area and variable."""
-    return _visible(acs_rows(Landing(spark, landing_dir), as_of))
+def ingest_acs_estimates(
+    spark: SparkSession, landing_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
+    """Survey raw rows per year, area and variable, upserted into the raw table."""
+    return _load(spark, warehouse, "acs_estimates", acs_rows(Landing(spark, landing_dir), as_of))
 
 
-def ingest_zillow_zori(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_zillow_zori(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """ZIP rent raw rows for allow-listed ZIPs; fails when no line is on the list."""
     landing = Landing(spark, landing_dir)
     require_rows(zillow_lines(landing), "zillow_zori")
-    return _visible(zillow_rows(landing))
+    return _load(spark, warehouse, "zillow_zori", zillow_rows(landing))
 
 
-def ingest_redfin_tracker(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_redfin_tracker(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """Market-metric raw rows; fails when no tracker region matches a market."""
     landing = Landing(spark, landing_dir)
     require_rows(matched_tracker_rows(landing.table("redfin_market_tracker"), landing.markets), "redfin")
-    return _visible(redfin_rows(landing))
+    return _load(spark, warehouse, "redfin", redfin_rows(landing))
