@@ -5,10 +5,10 @@
    bands; contents that agree in a whole band meet in a bucket.
 3. In each bucket one content is the hub.  Every other content of the bucket
    is compared with the hub only, so a bucket of any size costs its own length.
-4. Similar contents are joined to classes.  Contents that are still in another
-   class than their bucket's hub are then compared with the rest of the bucket,
-   so no link between two classes is lost, while copies within a class are
-   never expanded to pairs.
+4. Similar contents are joined to classes.  Buckets that still hold several
+   classes are then compared in full, in blocks of rows inside tasks that
+   return one link for two classes: no link between classes is lost, and no
+   group is ever expanded to a table of pairs.
 
 All comparisons are exact: the weighted Jaccard similarity, sum(min)/sum(max),
 of the shingle counts of both whole texts.
@@ -36,6 +36,9 @@ COMPONENTS, BANDS, BAND_ROWS = 128, 25, 5
 # deviations away; it only spares comparisons.
 SKETCH_BITS = 30
 
+# Rows of a bucket that are compared with as many others at once.
+BLOCK_ROWS = 500
+
 _SIGNED = "row_key long, content long, s1 long, s2 long, bands array<long>"
 
 
@@ -87,7 +90,39 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(c).take(rows) for c in ("a", "b")], ["a", "b"])
 
 
+def _links_between_classes(rows: pa.Table) -> pa.Table:
+    """One link for every two classes of which two texts in the block are similar."""
+    rows = rows.combine_chunks()
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for first, part in words.text_slices(rows.column("text")):
+        owner, found = words.shingles(part, SHINGLE_WORDS)
+        k, c = words.counted(owner + first, found)
+        keys, counts = np.concatenate([keys, k]), np.concatenate([counts, c])
+    row, shingle = (keys >> np.uint64(40)).astype(np.int64), keys & np.uint64((1 << 40) - 1)
+    total = np.bincount(row, weights=counts, minlength=len(rows))
+    # A shingle that occurs c times counts as c elements: its first, second, ... occurrence.
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    row, element = np.repeat(row, counts), words.mix(np.repeat(shingle, counts) + (nth.astype(np.uint64) << np.uint64(40)))
+    _, element, met = np.unique(element, return_inverse=True, return_counts=True)
+    row, element = row[met[element] > 1], np.unique(element[met[element] > 1], return_inverse=True)[1]
+    order = np.argsort(element, kind="stable")
+    row, element = row[order], element[order]
+    shared = np.zeros((len(rows), len(rows)), np.float32)
+    for low in range(0, int(element[-1]) + 1 if len(element) else 0, 4096):
+        a, b = np.searchsorted(element, [low, low + 4096])
+        has = np.zeros((len(rows), 4096), np.float32)
+        has[row[a:b], element[a:b] - low] = 1
+        shared += has @ has.T
+    label, content = (np.asarray(rows.column(c)) for c in ("label", "content"))
+    similar = shared >= SIMILARITY * (total[:, None] + total[None, :] - shared) - 1e-3
+    x, y = np.nonzero(np.triu(similar & (label[:, None] != label[None, :])))
+    pairs = np.stack([np.minimum(label[x], label[y]), np.maximum(label[x], label[y])], axis=1)
+    one = np.unique(pairs, axis=0, return_index=True)[1]
+    return pa.table({"a": content[x[one]], "b": content[y[one]]})
+
+
 def _close(x: str, y: str) -> Column:
+    """Whether the sketches leave a similarity of 0.8 possible."""
     differ = F.bit_count(F.col(f"{x}.s1").bitwiseXOR(F.col(f"{y}.s1"))) + F.bit_count(
         F.col(f"{x}.s2").bitwiseXOR(F.col(f"{y}.s2"))
     )
@@ -126,24 +161,23 @@ def near_duplicate_classes(spark: SparkSession, texts: DataFrame) -> DataFrame:
     links = staged(spark, _similar(with_hub.select(F.col("own.content").alias("a"), F.col("hub.content").alias("b")), wanted), "links")
     labels = component_labels(spark, links)
 
-    of_own = labels.select(F.col("node").alias("own_node"), F.col("label").alias("own_label"))
-    of_hub = labels.select(F.col("node").alias("hub_node"), F.col("label").alias("hub_label"))
-    labelled = (
-        shared.join(of_own, F.col("own.content") == F.col("own_node"), "left")
-        .join(of_hub, F.col("hub.content") == F.col("hub_node"), "left")
-        .select(
-            "bucket",
-            "own",
-            F.coalesce("own_label", "own.content").alias("label"),
-            F.coalesce("hub_label", "hub.content").alias("hub_label"),
-            (F.col("own.content") == F.col("hub.content")).alias("is_hub"),
-        )
+    members = (
+        shared.select("bucket", "own.content")
+        .join(labels.withColumnRenamed("node", "content"), "content", "left")
+        .withColumn("label", F.coalesce("label", "content"))
+    )
+    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    mixed = mixed.filter("low != high").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS)).select("bucket", "blocks")
+    own, other = F.pmod(F.xxhash64("content"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (
+        members.join(mixed, "bucket")
+        .select("bucket", "content", "label", own.alias("own"), other.alias("other"))
+        .select("bucket", "content", "label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .join(wanted, "content")
+    )
+    more = staged(
+        spark, dealt.groupBy("bucket", "i", "j").applyInArrow(_links_between_classes, "a long, b long"), "links"
     )
-    labelled = staged(spark, labelled, "buckets")
-    stray, other = labelled.filter("label != hub_label").alias("x"), labelled.filter("not is_hub").alias("y")
-    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") != F.col("y.label")) & _close("x.own", "y.own")
-    left_over = stray.join(other, apart).select(F.col("x.own.content").alias("a"), F.col("y.own.content").alias("b"))
-    more = staged(spark, _similar(left_over, wanted), "links")
     if not more.isEmpty():
         labels = component_labels(spark, labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
     return (
