@@ -58,12 +58,13 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, most: int = SLICE_BYTES) -> I
         row = end
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """(row, hash) of every word, in text order, of a slice made by ``text_slices``."""
+def word_spans(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, ...]:
+    """(bytes, row, first, end) of a slice made by ``text_slices``: its text, and where each word lies."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0])
     if not size:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        none = np.empty(0, np.int64)
+        return np.empty(0, np.uint8), none, none, none
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     inside = ~separators[data]
@@ -73,11 +74,21 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[
     borders = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < size)]
     starts[borders] = inside[borders]
     ends[borders - 1] = inside[borders - 1]
-    first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    running = np.zeros(size + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power("up", _BASE, size)[:size], out=running[1:])
-    hashes = (running[last] - running[first]) * _power("down", _BASE_INVERSE, size)[first]
-    return np.searchsorted(offsets, first, "right") - 1, mix(hashes)
+    first = np.flatnonzero(starts)
+    return data, np.searchsorted(offsets, first, "right") - 1, first, np.flatnonzero(ends) + 1
+
+
+def span_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each span of ``data``."""
+    running = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _power("up", _BASE, len(data))[: len(data)], out=running[1:])
+    return mix((running[end] - running[first]) * _power("down", _BASE_INVERSE, len(data) + 1)[first])
+
+
+def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of every word, in text order, of a slice made by ``text_slices``."""
+    data, row, first, end = word_spans(texts, separators)
+    return row, span_hashes(data, first, end)
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
