@@ -83,6 +83,7 @@ def mix_repeats(
         ((epochs - F.floor(epochs)) * F.col("size")).alias("part"),
         F.ceil(F.col("n") / BUCKET_ROWS).alias("buckets"),
     )
+    targets = staged(spark, targets, "targets")
     placed = light.join(targets, F.struct("source") == F.col("key")).withColumn(
         "bucket", F.floor(F.col("place") / F.lit(2.0**63) * F.col("buckets"))
     )
@@ -91,7 +92,8 @@ def mix_repeats(
     buckets = placed.groupBy("key", "bucket", "part").agg(F.sum("size").alias("held"))
     buckets = buckets.withColumn("before", F.sum("held").over(upto) - F.col("held"))
     ends = buckets.filter("before < part").groupBy("key").agg(F.max_by(F.struct("bucket", "before"), "bucket").alias("end"))
-    placed = placed.join(ends.select(F.col("key").alias("end_key"), "end"), F.col("key") == F.col("end_key"), "left")
+    ends = staged(spark, ends.select(F.col("key").alias("end_key"), "end"), "targets")
+    placed = placed.join(ends, F.col("key") == F.col("end_key"), "left")
     place = Window.partitionBy("key").orderBy("place")
     last = placed.filter(F.col("bucket") == F.col("end.bucket")).withColumn(
         "more", (F.col("end.before") + F.sum("size").over(place) - F.col("size") / 2 <= F.col("part")).cast("int")

@@ -7,8 +7,9 @@ determinant.  It is found by concentration steps: measure every document's
 Mahalanobis distance, keep the nearest ones, estimate again, until the
 determinants stop falling.  Documents far from the centre are rejected.
 
-All steps are grouped aggregates: a step sends one row a group and task, and
-estimates of a few numbers a group are joined back to the documents.
+All steps are grouped aggregates: a step sends one row a group and task.  The
+estimates are written before they are joined back, so Spark knows their size:
+it sends small ones to the documents and splits a large group otherwise.
 """
 
 from __future__ import annotations
@@ -69,12 +70,12 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return found.withColumn("d2", _total([F.col(f"z{i}") ** 2 for i in range(len(_NAMES))])).select(*rows.columns, "d2")
 
 
-def _nearest(measured: DataFrame) -> DataFrame:
+def _nearest(spark: SparkSession, measured: DataFrame) -> DataFrame:
     bounds = measured.groupBy("cell").agg(F.percentile_approx("d2", KEPT_SHARE, 1000).alias("bound"))
-    return measured.join(bounds, "cell").filter("d2 <= bound").drop("bound", "d2")
+    return measured.join(staged(spark, bounds, "bounds"), "cell").filter("d2 <= bound").drop("bound", "d2")
 
 
-def _cells(rows: DataFrame) -> DataFrame:
+def _cells(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """``rows`` with ``cell``: language and source, or what small groups are pooled to."""
     language = F.coalesce("lang", F.lit(""))
     groups = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
@@ -87,7 +88,7 @@ def _cells(rows: DataFrame) -> DataFrame:
         .otherwise(F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source")))
         .alias("cell"),
     )
-    return rows.join(named, F.struct("lang", "source") == F.col("group")).drop("group")
+    return rows.join(staged(spark, named, "cells"), F.struct("lang", "source") == F.col("group")).drop("group")
 
 
 def robust_distances(spark: SparkSession, statistics: DataFrame) -> DataFrame:
@@ -96,14 +97,14 @@ def robust_distances(spark: SparkSession, statistics: DataFrame) -> DataFrame:
     Groups of fewer than ``LEAST_ROWS`` rows are pooled by language, and small
     languages together.  Null languages and sources are groups like others.
     """
-    rows = staged(spark, _cells(statistics), "statistics")
+    rows = staged(spark, _cells(spark, statistics), "statistics")
     # The start ignores correlations: medians and the spread around them.
     middles = rows.groupBy("cell").agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, x in enumerate(_NAMES)])
     start = [((F.col(x) - F.col(f"q{i}")[1]) / (F.col(f"q{i}")[2] - F.col(f"q{i}")[0] + _FLOORS[i])) ** 2 for i, x in enumerate(_NAMES)]
-    measured = rows.join(middles, "cell").withColumn("d2", _total(start)).select(*rows.columns, "d2")
+    measured = rows.join(staged(spark, middles, "middles"), "cell").withColumn("d2", _total(start)).select(*rows.columns, "d2")
     lowest = None
     for _ in range(MOST_STEPS):
-        estimates = staged(spark, _estimates(_nearest(measured)), "estimates")
+        estimates = staged(spark, _estimates(_nearest(spark, measured)), "estimates")
         measured = _with_distance(rows, estimates)
         determinants = estimates.agg(F.sum("log_determinant")).first()[0]
         if determinants is None or (lowest is not None and determinants > lowest - 1e-3 * abs(lowest)):
@@ -112,7 +113,7 @@ def robust_distances(spark: SparkSession, statistics: DataFrame) -> DataFrame:
     middle = measured.groupBy("cell").agg(F.percentile_approx("d2", 0.5, 1000).alias("middle"))
     # Scaled so that usual documents have the distances of a normal distribution, never below the least deviations.
     scale = F.greatest(F.col("middle") / CHI_SQUARED_MEDIAN, F.lit(1.0))
-    return measured.join(middle, "cell").withColumn("distance", F.sqrt(F.col("d2") / scale)).drop("cell", "d2", "middle")
+    return measured.join(staged(spark, middle, "middles"), "cell").withColumn("distance", F.sqrt(F.col("d2") / scale)).drop("cell", "d2", "middle")
 
 
 def judged_documents(
