@@ -31,49 +31,45 @@ LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 10
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh64_intdigest(text) - 2**63
+_BLOCKS = pa.list_(pa.struct([("node", pa.int64()), ("open", pa.bool_()), ("text", pa.string())]))
 
 
 def _is_main(path: str) -> bool:
     return any(part.partition(".")[0] in MAIN_TAGS for part in path.split("/"))
 
 
-def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, page, node, content) of every block whose importance its markup leaves open."""
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of each page but those that markup names as noise; ``open`` ones are outside of a main element."""
+    nodes: dict[str, tuple[int, bool]] = {}
     for batch in batches:
-        found = []
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-            blocks = page_blocks(html.as_py())
-            page = _hash("\n".join(text for _, noise, text in blocks if not noise))
-            found += {(host, page, _hash(path), _hash(text)) for path, noise, text in blocks if not noise and not _is_main(path)}
-        columns = zip(*found, strict=True) if found else ([], [], [], [])
-        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+        pages = []
+        for html in batch.column("html"):
+            blocks = []
+            for path, noise, text in page_blocks(html.as_py()):
+                if not noise:
+                    if path not in nodes:
+                        nodes[path] = (xxhash.xxh64_intdigest(path) - 2**63, not _is_main(path))
+                    node, is_open = nodes[path]
+                    blocks.append({"node": node, "open": is_open, "text": text})
+            pages.append(blocks)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["host", "page", "node", "content"]
+            [batch.column("page_key"), batch.column("host"), pa.array(pages, _BLOCKS)], ["page_key", "host", "blocks"]
         )
 
 
-def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """(host, nodes): the style nodes of each host whose texts repeat over its pages."""
-    blocks = pages.select("host", "html").mapInArrow(_style_nodes, "host string, page long, node long, content long").distinct()
+def unimportant_nodes(parsed: DataFrame) -> DataFrame:
+    """(site, nodes): the style nodes of each host whose texts repeat over its pages."""
+    page = F.xxhash64(F.transform("blocks", lambda block: block["text"]))
+    blocks = parsed.select("host", page.alias("page"), F.explode(F.filter("blocks", lambda block: block["open"])).alias("block"))
+    blocks = blocks.select("host", "page", "block.node", F.xxhash64("block.text").alias("content")).distinct()
     seen = blocks.groupBy("host", "node", "content").agg(F.count("*").alias("n"))
     on_pages = blocks.select("host", "node", "page").distinct().groupBy("host", "node").agg(F.count("*").alias("pages"))
-    entropy = F.log("n") / F.log("pages")
     nodes = seen.join(on_pages.filter(F.col("pages") >= LEAST_PAGES), ["host", "node"])
     # Each page's text counts once, so a text on n pages weighs n.
+    entropy = F.log("n") / F.log("pages")
     nodes = nodes.groupBy("host", "node").agg((1 - F.sum(entropy * F.col("n")) / F.sum("n")).alias("importance"))
-    return nodes.filter(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("node").alias("nodes"))
-
-
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for html, nodes in zip(batch.column("html"), batch.column("nodes").to_pylist(), strict=True):
-            low = set(nodes or ())
-            blocks = page_blocks(html.as_py())
-            texts.append("\n".join(text for path, noise, text in blocks if not noise and _hash(path) not in low))
-        yield pa.RecordBatch.from_arrays([batch.column("page_key"), pa.array(texts, pa.string())], ["page_key", "text"])
+    low = nodes.filter(F.col("importance") < LEAST_IMPORTANCE)
+    return low.groupBy(F.col("host").alias("site")).agg(F.collect_set("node").alias("nodes"))
 
 
 def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -84,10 +80,14 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
     ``LEAST_PAGES`` different pages a node's texts tell nothing, and only the
     markup decides.  Repeated rows are all kept.
     """
-    sites = pages.select(F.struct("page_id", "url").alias("page_key"), F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"), "html")
-    low = staged(spark, unimportant_nodes(sites), "style-nodes").withColumnRenamed("host", "site")
-    texts = sites.join(low, F.col("host") == F.col("site"), "left").select("page_key", "html", "nodes")
-    return texts.mapInArrow(_texts, f"page_key {texts.schema['page_key'].dataType.simpleString()}, text string").select("page_key.*", "text")
+    key, host = F.struct("page_id", "url").alias("page_key"), F.coalesce(url_host(F.col("url")), F.lit("")).alias("host")
+    sites = pages.select(key, host, "html")
+    schema = f"page_key {sites.schema['page_key'].dataType.simpleString()}, host string, blocks array<struct<node:long,open:boolean,text:string>>"
+    parsed = staged(spark, sites.mapInArrow(_parsed, schema), "page-blocks")
+    low = staged(spark, unimportant_nodes(parsed), "style-nodes")
+    important = F.filter("blocks", lambda block: ~F.coalesce(F.array_contains("nodes", block["node"]), F.lit(False)))
+    text = F.array_join(F.transform(important, lambda block: block["text"]), "\n")
+    return parsed.join(low, F.col("host") == F.col("site"), "left").select("page_key.*", text.alias("text"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

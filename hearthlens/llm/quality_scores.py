@@ -39,7 +39,7 @@ def train_quality_model(spark: SparkSession, documents: DataFrame, labels: DataF
     """
     agreed = labels.filter("id is not null and label is not null").groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("other"))
     sample = agreed.filter("label = other").orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(TRAINING_ROWS).select("id", "label")
-    chosen = documents.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES).join(staged(spark, sample, "sample"), "id")
+    chosen = documents.select("id", "text").filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES).join(staged(spark, sample, "sample"), "id")
     rows = chosen.select(F.col("label").cast("long").alias("label"), "text").mapInArrow(_encoded, "label long, passages binary")
     # The order of rows must not depend on which task ended first.
     rows = sorted((r.label, bytes(r.passages)) for r in rows.collect())

@@ -73,6 +73,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataF
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page with its URL's host, path, deciding rule and verdict."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
-    rules = spark.createDataFrame(SITE_RULES, "rule string, verdict string")
+    listed = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in SITE_RULES])
+    rules = spark.range(1).select(F.inline(listed))
     judged = judge_urls(pages, rules).withColumnRenamed("url", "judged_url")
     return pages.join(judged, F.col("url").eqNullSafe(F.col("judged_url")), "left").select("page_id", "host", "path", "rule", "verdict")
