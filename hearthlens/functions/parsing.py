@@ -18,6 +18,14 @@ def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
+# Plain decimal notation.  Casts alone also read "1d", "NaN" and "Infinity".
+NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def strict_double(text: Column, missing: Iterable[str] = ()) -> Column:
     """Text to double; listed tokens give NULL, any other non-number fails the job.
 
@@ -25,23 +33,23 @@ def strict_double(text: Column, missing: Iterable[str] = ()) -> Column:
     session's ANSI setting.
     """
     tokens = list(missing)
-    parsed = text.try_cast("double")
+    parsed = _number(text)
     checked = F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit("not a number: "), text)),
     ).otherwise(parsed)
     if tokens:
         checked = F.when(~text.isin(tokens), checked)
-    return nan_to_null(checked)
+    return checked
 
 
 def lenient_double(text: Column, missing: Iterable[str] = ()) -> Column:
     """Text to double; listed tokens and unreadable text give NULL."""
     tokens = list(missing)
-    parsed = text.try_cast("double")
+    parsed = _number(text)
     if tokens:
         parsed = F.when(~text.isin(tokens), parsed)
-    return nan_to_null(parsed)
+    return parsed
 
 
 def decode(key: Column, mapping: Mapping[str, str], default: Column | str | None) -> Column:

@@ -34,14 +34,12 @@ def substring_matches(texts: DataFrame, text_col: str, patterns: DataFrame, patt
         for row in usable.select(F.length(F.col(pattern_col)).alias("n")).distinct().collect()
     )
     distinct_texts = texts.select(F.col(text_col)).filter(F.col(text_col).isNotNull()).distinct()
-    if not lengths:
-        return distinct_texts.limit(0).join(usable.limit(0), how="left_semi").select(text_col, *patterns.columns)
     text = F.col(text_col)
     n = F.length(text)
     pieces = [
         F.when(n >= size, _pieces_of(text, size)).otherwise(F.array().cast("array<string>"))
         for size in lengths
-    ]
+    ] or [F.array().cast("array<string>")]
     candidates = distinct_texts.select(text, F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("_piece"))
     matched = candidates.join(usable, candidates["_piece"] == usable[pattern_col], "inner")
     return matched.select(text_col, *[usable[c] for c in patterns.columns]).distinct()

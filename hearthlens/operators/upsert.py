@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +24,18 @@ def merge(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> Da
     return kept.unionByName(batch.select(*target.columns))
 
 
-def merge_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Upsert where, per key, the row with the greatest ``order`` wins.
+def merge_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], landed: str = "loaded_at") -> DataFrame:
+    """Upsert where, per key, the row that ``landed`` last wins; the batch wins ties.
 
     Used when batches may arrive out of landing order: an older landing that
     arrives late does not overwrite a newer value, and re-applying a batch
-    changes nothing.
+    changes nothing.  The result has the target's columns, so streams and
+    batch jobs can write the same table.
     """
-    combined = batch if target is None else target.unionByName(batch.select(*target.columns))
-    return keep_last(combined, keys, order).select(*(target.columns if target is not None else batch.columns))
-
-
-@dataclass(frozen=True)
-class MergeCounts:
-    batch_rows: int
-    inserted: int
-    updated: int
-    target_rows_after: int
+    if target is None:
+        return batch
+    old, new = target.withColumn("_turn", F.lit(0)), batch.select(*target.columns).withColumn("_turn", F.lit(1))
+    return keep_last(old.unionByName(new), keys, [landed, "_turn"]).select(*target.columns)
 
 
 def merge_counts(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], merged: DataFrame) -> DataFrame:

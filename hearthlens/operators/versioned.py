@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^version=(\d{6})(?:-tag=(.+))?$")
+_VERSION = re.compile(r"^version=(\d{6,})(?:-tag=(.+))?$")
 
 
 def _fs(spark: SparkSession, path: str):

@@ -29,10 +29,6 @@ class EmptyFeedError(RuntimeError):
     """A geography filter left no rows."""
 
 
-def _visible(df: DataFrame) -> DataFrame:
-    return df.drop(ORDER)
-
-
 # --- monthly series -----------------------------------------------------------
 
 def fred_rows(landing: Landing, start: dt.date = dt.date(2015, 1, 1)) -> DataFrame:
@@ -225,20 +221,38 @@ def feed_rows(landing: Landing, feed: str, as_of: dt.datetime = DEFAULT_AS_OF) -
     raise ValueError(f"unknown feed {feed!r}")
 
 
-def require_rows(df: DataFrame, what: str) -> DataFrame:
-    """Raise when ``df`` is empty (a cheap ``limit 1`` action)."""
-    if df.isEmpty():
-        raise EmptyFeedError(f"{what}: the geography filter left no rows")
-    return df
+# Feeds that a geography filter selects from; without rows their filter is wrong.
+FILTERED_FEEDS = ("zillow_zori", "redfin")
+
+
+def stage_batch(warehouse: Warehouse, feed: str, batch: DataFrame) -> DataFrame:
+    """Write a decoded batch once (the action that surfaces extract errors); return it read back."""
+    return warehouse.table(f"_incoming_{FEEDS[feed].raw_table}").write(batch)
+
+
+def validated_count(feed: str, rows: DataFrame) -> int:
+    """The batch's row count; raises if a required column has NULLs or a filtered feed has no rows."""
+    spec = FEEDS[feed]
+    agg = rows.agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in spec.required]
+    ).first()
+    bad = [c for c in spec.required if agg[c]]
+    if bad:
+        raise ValueError(f"{feed}: NULLs in required columns {bad}")
+    if feed in FILTERED_FEEDS and not agg["_rows"]:
+        raise EmptyFeedError(f"{feed}: the geography filter left no rows")
+    return int(agg["_rows"])
 
 
 # --- jobs ---------------------------------------------------------------------
 
 def _load(spark: SparkSession, warehouse: str | None, feed: str, rows: DataFrame) -> DataFrame:
-    """Upsert a feed's rows into its raw table (never deleting); returns the table."""
+    """Stage, validate and upsert a feed's rows into its raw table (never deleting); returns the table."""
     store = Warehouse(spark, warehouse or new_run_folder(spark, "raw"))
     spec = FEEDS[feed]
-    return upsert_into(store.table(spec.raw_table), rows.drop(ORDER), spec.keys)
+    batch = stage_batch(store, feed, rows.drop(ORDER))
+    validated_count(feed, batch)
+    return upsert_into(store.table(spec.raw_table), batch, spec.keys)
 
 
 def ingest_fred_observations(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -272,13 +286,9 @@ def ingest_acs_estimates(
 
 def ingest_zillow_zori(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """ZIP rent raw rows for allow-listed ZIPs; fails when no line is on the list."""
-    landing = Landing(spark, landing_dir)
-    require_rows(zillow_lines(landing), "zillow_zori")
-    return _load(spark, warehouse, "zillow_zori", zillow_rows(landing))
+    return _load(spark, warehouse, "zillow_zori", zillow_rows(Landing(spark, landing_dir)))
 
 
 def ingest_redfin_tracker(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """Market-metric raw rows; fails when no tracker region matches a market."""
-    landing = Landing(spark, landing_dir)
-    require_rows(matched_tracker_rows(landing.table("redfin_market_tracker"), landing.markets), "redfin")
-    return _load(spark, warehouse, "redfin", redfin_rows(landing))
+    return _load(spark, warehouse, "redfin", redfin_rows(Landing(spark, landing_dir)))

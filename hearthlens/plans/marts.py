@@ -94,6 +94,31 @@ def zip_median_rent(stg_zillow: DataFrame) -> DataFrame:
     return medians.select(*KEY, "median_asking_rent_usd", "zip_count")
 
 
+def zip_rent_spread(stg_zillow: DataFrame) -> DataFrame:
+    """Exact quartiles of ZIP asking rents per market and month, and the distance between them.
+
+    Rents are counted before they are ranked, so a task holds a market-month's
+    different rents and not its ZIPs.  The spread is also given in percent of
+    the median, to compare markets of different rent levels.
+    """
+    rows = stg_zillow.filter(F.col("market_id").isNotNull()).withColumn(
+        "observation_date", month_start(F.col("observation_date"))
+    )
+    counted = rows.groupBy(*KEY, "asking_rent_usd").agg(F.count("*").alias("n"))
+    ranked = counted.groupBy(*KEY).agg(F.expr("percentile(asking_rent_usd, array(0.25, 0.5, 0.75), n)").alias("q"))
+    zips = rows.groupBy(*KEY).agg(F.count_distinct("zip_code").alias("zip_count"))
+    spread = F.col("q")[2] - F.col("q")[0]
+    return ranked.join(zips, KEY).select(
+        *KEY,
+        F.col("q")[1].alias("median_asking_rent_usd"),
+        F.col("q")[0].alias("rent_p25"),
+        F.col("q")[2].alias("rent_p75"),
+        spread.alias("iqr_usd"),
+        (ratio(spread, F.col("q")[1]) * F.lit(100.0)).alias("iqr_pct_of_median"),
+        "zip_count",
+    )
+
+
 def approx_zip_median_rent(stg_zillow: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median per market and month from a mergeable quantile sketch.
 

@@ -58,26 +58,6 @@ def _batch(landing: Landing, feed: str, as_of: dt.datetime) -> DataFrame:
     return ingest.feed_rows(landing, feed, as_of).drop(ingest.ORDER)
 
 
-def _validated_count(feed: str, rows: DataFrame) -> int:
-    """Run the feed's validation aggregate (the action that surfaces extract errors).
-
-    Returns the row count, or raises when a required column has NULLs.
-    """
-    spec = FEEDS[feed]
-    agg = rows.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in spec.required]
-    ).first()
-    bad = [c for c in spec.required if agg[c]]
-    if bad:
-        raise ValueError(f"{feed}: NULLs in required columns {bad}")
-    return int(agg["_rows"])
-
-
-def _stage(warehouse: Warehouse, feed: str, batch: DataFrame) -> DataFrame:
-    """Write a decoded batch once (the action that surfaces extract errors); return it read back."""
-    return warehouse.table(f"_incoming_{FEEDS[feed].raw_table}").write(batch)
-
-
 def run_ingest(
     spark: SparkSession,
     landing: Landing,
@@ -99,8 +79,8 @@ def run_ingest(
     for feed in feeds:
         spec = FEEDS[feed]
         try:
-            batch = _stage(warehouse, feed, _batch(landing, feed, as_of))
-            rows = _validated_count(feed, batch)
+            batch = ingest.stage_batch(warehouse, feed, _batch(landing, feed, as_of))
+            rows = ingest.validated_count(feed, batch)
         except Exception as exc:  # an extract failure is reported and the job goes on
             log.warning("feed %s failed: %s", feed, exc)
             report.append((feed, spec.raw_table, "failed", None))
@@ -148,7 +128,7 @@ def merge_report(
         target = table.read()
         if target is None:
             target = table.write(_batch(earlier, feed, as_of))
-        batch = _stage(warehouse, feed, _batch(later, feed, as_of))
+        batch = ingest.stage_batch(warehouse, feed, _batch(later, feed, as_of))
         merged = table.write(merge(target, batch, spec.keys))
         counts = merge_counts(target, batch, spec.keys, merged)
         reports.append(counts.select(F.lit(feed).alias("feed"), "*"))
@@ -184,12 +164,13 @@ def monthly_refresh(
 
     The monthly mart is written once and the other marts read it back;
     marts are rebuilt in full because index scores use the range of all
-    months.  Check failures are written to the report and do not hold back
-    the marts.
+    months.  The status of every feed is written as ``ingest_report``: marts
+    of a feed that failed rest on its older rows.  Check failures are written
+    to their report and do not hold back the marts.
     """
     store = Warehouse(spark, warehouse or new_run_folder(spark, "refresh"))
     landing = Landing(spark, landing_dir)
-    run_ingest(spark, landing, store, None, as_of)
+    store.replace("ingest_report", run_ingest(spark, landing, store, None, as_of))
     staging = staging_from_raw(read_raw(store), landing.markets)
     for name, view in staging.views().items():
         view.createOrReplaceTempView(name)

@@ -11,12 +11,14 @@ and shuffles it otherwise.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlens.plans import ingest
+from hearthlens.plans.feeds import FEED_ORDER
 from hearthlens.sources.landing import Landing
 
 
@@ -117,16 +119,39 @@ def stg_acs_estimates(raw_acs: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
 class Staging:
-    """The six staging views over one set of raw tables (lazy)."""
+    """The six staging views, each built from its raw table when it is first asked for.
 
-    fred_cpi: DataFrame
-    fred_permits: DataFrame
-    zillow_zori: DataFrame
-    bls_laus: DataFrame
-    acs_estimates: DataFrame
-    redfin: DataFrame
+    ``raw`` gives a feed's raw rows by its name and ``markets`` the crosswalk,
+    so a job opens only the tables behind the views that it reads.
+    """
+
+    def __init__(self, raw: Callable[[str], DataFrame], markets: Callable[[], DataFrame]):
+        self._raw, self._markets = raw, markets
+
+    @cached_property
+    def fred_cpi(self) -> DataFrame:
+        return stg_fred_cpi(self._raw("fred_cpi"))
+
+    @cached_property
+    def fred_permits(self) -> DataFrame:
+        return stg_fred_permits(self._raw("fred_permits"), self._markets())
+
+    @cached_property
+    def zillow_zori(self) -> DataFrame:
+        return stg_zillow_zori(self._raw("zillow_zori"))
+
+    @cached_property
+    def bls_laus(self) -> DataFrame:
+        return stg_bls_laus(self._raw("bls_laus"), self._markets())
+
+    @cached_property
+    def acs_estimates(self) -> DataFrame:
+        return stg_acs_estimates(self._raw("acs_estimates"), self._markets())
+
+    @cached_property
+    def redfin(self) -> DataFrame:
+        return stg_redfin(self._raw("redfin"))
 
     def views(self) -> dict[str, DataFrame]:
         return {
@@ -141,35 +166,18 @@ class Staging:
 
 def staging_from_raw(raw: dict[str, DataFrame], markets: DataFrame) -> Staging:
     """Staging views over raw tables keyed by feed name."""
-    return Staging(
-        fred_cpi=stg_fred_cpi(raw["fred_cpi"]),
-        fred_permits=stg_fred_permits(raw["fred_permits"], markets),
-        zillow_zori=stg_zillow_zori(raw["zillow_zori"]),
-        bls_laus=stg_bls_laus(raw["bls_laus"], markets),
-        acs_estimates=stg_acs_estimates(raw["acs_estimates"], markets),
-        redfin=stg_redfin(raw["redfin"]),
-    )
+    return Staging(raw.__getitem__, lambda: markets)
 
 
-def raw_from_landing(landing: Landing, as_of: dt.datetime = ingest.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The ingest output of every feed, as the raw tables would hold it on a first load."""
-    return landing.memo(("raw", as_of), lambda: _raw_from_landing(landing, as_of))
+def raw_rows(landing: Landing, feed: str, as_of: dt.datetime = ingest.DEFAULT_AS_OF) -> DataFrame:
+    """The ingest output of one feed, as its raw table would hold it on a first load."""
+    return landing.memo(("raw", feed, as_of), lambda: ingest.feed_rows(landing, feed, as_of).drop(ingest.ORDER))
 
 
-def _raw_from_landing(landing: Landing, as_of: dt.datetime) -> dict[str, DataFrame]:
-    fred_all = ingest.fred_rows(landing)
-    raw = {
-        "fred_cpi": fred_all.filter(F.col("feed") == "fred_cpi").drop("feed"),
-        "fred_permits": fred_all.filter(F.col("feed") == "fred_permits").drop("feed"),
-        "zillow_zori": ingest.zillow_rows(landing),
-        "bls_laus": ingest.bls_rows(landing),
-        "acs_estimates": ingest.acs_rows(landing, as_of),
-        "redfin": ingest.redfin_rows(landing),
-    }
-    return {name: df.drop(ingest.ORDER) for name, df in raw.items()}
+def raw_from_landing(landing: Landing, as_of: dt.datetime = ingest.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The ingest output of every feed, keyed by feed."""
+    return {feed: raw_rows(landing, feed, as_of) for feed in FEED_ORDER}
 
 
 def staging_from_landing(landing: Landing, as_of: dt.datetime = ingest.DEFAULT_AS_OF) -> Staging:
-    return landing.memo(
-        ("staging", as_of), lambda: staging_from_raw(raw_from_landing(landing, as_of), landing.markets)
-    )
+    return landing.memo(("staging", as_of), lambda: Staging(lambda feed: raw_rows(landing, feed, as_of), lambda: landing.markets))

@@ -59,6 +59,11 @@ def zip_median_rent(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.zip_median_rent(_staging(spark, landing_dir).zillow_zori)
 
 
+def zip_rent_dispersion(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Spread of ZIP asking rents, to flag markets whose median hides diverging neighbourhoods."""
+    return marts.zip_rent_spread(_staging(spark, landing_dir).zillow_zori)
+
+
 def bls_metric_pivot(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Labour metrics, one row per market and month."""
     return marts.bls_metric_pivot(_staging(spark, landing_dir).bls_laus)

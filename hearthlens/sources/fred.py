@@ -2,7 +2,7 @@
 
 A payload is one response with the series' full history.  Observations whose
 value is "." are withdrawn or not yet published and are dropped; any other
-non-number stops the job.  Cut-off (invalid) payloads give no rows and are
+non-number, a JSON null included, stops the job.  Cut-off (invalid) payloads give no rows and are
 reported separately.
 """
 
@@ -67,14 +67,14 @@ def observations(payloads: DataFrame, start: dt.date = dt.date(2015, 1, 1)) -> D
     Landing order is (fetched_at, payload_id, position in the payload).
     """
     obs = raw_observations(payloads)
-    obs = obs.filter(F.col("value_text") != F.lit(MISSING_TOKEN)).withColumn(
+    obs = obs.filter(~F.col("value_text").eqNullSafe(F.lit(MISSING_TOKEN))).withColumn(
         "observation_date", F.to_date("date_text")
     )
     obs = obs.filter(F.col("observation_date") >= F.lit(start))
     return obs.select(
         "series_id",
         "observation_date",
-        strict_double(F.col("value_text")).alias("value"),
+        strict_double(F.coalesce("value_text", F.lit("null"))).alias("value"),
         "fetched_at",
         "payload_id",
         "position",

@@ -1,13 +1,12 @@
 """Streaming upserts into the raw tables, resumable after a stop.
 
-Landed files are read as a file stream; every micro-batch is decoded exactly
-as the batch ingest does and merged into versioned raw tables with
-``merge_latest``, so that the winner per key is decided by landing order
-(fetch time, then landing id, then position) and never by arrival order.  A
-replayed micro-batch finds its version already committed (versions are
-tagged with the batch id) and is skipped; merging a batch twice would change
-nothing anyway.  The stream's own checkpoint records which files were
-consumed.
+Landed files, or folders of part files, are read as a file stream; every
+micro-batch is decoded exactly as the batch ingest does and merged into the
+same versioned raw tables with ``merge_latest``, so that the landing time
+decides the winner per key, never the order of arrival.  Merging a batch twice
+changes nothing, so a replayed micro-batch needs no bookkeeping, and a new
+checkpoint on an old warehouse loses nothing.  The stream's own checkpoint
+records which files were consumed.
 """
 
 from __future__ import annotations
@@ -31,9 +30,8 @@ QUARANTINE = "FRED_REJECTED_PAYLOADS"
 def _stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 
@@ -49,20 +47,15 @@ def fred_batch_rows(payloads: DataFrame) -> DataFrame:
     return ingest.fred_rows_from(payloads)
 
 
-def apply_fred_batch(warehouse: Warehouse, payloads: DataFrame, batch_id: int) -> None:
-    tag = f"b{batch_id:09d}"
-    parsed = fred.parse_payloads(payloads)
-    quarantine = warehouse.table(QUARANTINE)
-    if not quarantine.has_tag(tag):
-        bad = parsed.filter(~F.col("is_valid")).select("payload_id", "series_id", "fetched_at")
-        quarantine.write(bad, tag=tag)
-    rows = fred_batch_rows(payloads)
+def apply_fred_batch(warehouse: Warehouse, payloads: DataFrame) -> None:
+    bad = fred.parse_payloads(payloads).filter(~F.col("is_valid")).select("payload_id", "series_id", "fetched_at")
+    rejected = warehouse.table(QUARANTINE)
+    earlier = rejected.read()
+    rejected.write(bad if earlier is None else earlier.unionByName(bad).distinct())
+    rows = fred_batch_rows(payloads).drop(ingest.ORDER)
     for feed, table_name in FRED_TABLES.items():
         table = warehouse.table(table_name)
-        if table.has_tag(tag):
-            continue
-        batch = rows.filter(F.col("feed") == feed).drop("feed")
-        table.write(merge_latest(table.read(), batch, FRED_KEYS, [ingest.ORDER]), tag=tag)
+        table.write(merge_latest(table.read(), rows.filter(F.col("feed") == feed).drop("feed"), FRED_KEYS))
 
 
 def stream_fred(
@@ -72,7 +65,7 @@ def stream_fred(
     """Run the payload stream to the end of the available files; return the raw rows."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
     stream = _stream(spark, folder, pattern, schema, files_per_batch)
-    _run(stream, lambda df, batch_id: apply_fred_batch(warehouse, df, batch_id), checkpoint)
+    _run(stream, lambda df, _: apply_fred_batch(warehouse, df), checkpoint)
     return fred_raw(warehouse)
 
 
@@ -81,7 +74,7 @@ def fred_raw(warehouse: Warehouse) -> DataFrame:
     for feed, table_name in FRED_TABLES.items():
         df = warehouse.read(table_name)
         if df is not None:
-            parts.append(df.select(F.lit(feed).alias("feed"), "*").drop(ingest.ORDER))
+            parts.append(df.select(F.lit(feed).alias("feed"), "*"))
     out = parts[0]
     for df in parts[1:]:
         out = out.unionByName(df)
@@ -98,13 +91,9 @@ def stream_fred_upserts(
     return stream_fred(spark, landing_dir, store, checkpoint or f"{root}/_checkpoint", pattern, files_per_batch)
 
 
-def apply_tracker_batch(warehouse: Warehouse, markets: DataFrame, rows: DataFrame, batch_id: int) -> None:
-    tag = f"b{batch_id:09d}"
+def apply_tracker_batch(warehouse: Warehouse, markets: DataFrame, rows: DataFrame) -> None:
     table = warehouse.table(TRACKER_TABLE)
-    if table.has_tag(tag):
-        return
-    batch = ingest.redfin_rows_from(rows, markets)
-    table.write(merge_latest(table.read(), batch, TRACKER_KEYS, [ingest.ORDER]), tag=tag)
+    table.write(merge_latest(table.read(), ingest.redfin_rows_from(rows, markets).drop(ingest.ORDER), TRACKER_KEYS))
 
 
 def stream_tracker(
@@ -113,8 +102,8 @@ def stream_tracker(
 ) -> DataFrame:
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
     stream = _stream(spark, folder, pattern, schema, files_per_batch)
-    _run(stream, lambda df, batch_id: apply_tracker_batch(warehouse, markets, df, batch_id), checkpoint)
-    return warehouse.read(TRACKER_TABLE).drop(ingest.ORDER)
+    _run(stream, lambda df, _: apply_tracker_batch(warehouse, markets, df), checkpoint)
+    return warehouse.read(TRACKER_TABLE)
 
 
 def stream_tracker_upserts(

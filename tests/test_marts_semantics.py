@@ -118,21 +118,33 @@ def test_supply_response_rate(spark):
     assert out[0].supply_response_rate == 3.75
 
 
-def test_weighted_index_formula(spark):
-    comps = spark.createDataFrame(
-        [(1, month(2020, 1), 10.0, None, 2.0, 1.0), (1, month(2020, 2), 20.0, 4.0, 1.0, 0.5), (1, month(2020, 3), 15.0, 2.0, 0.0, 0.0)],
-        "market_id long, observation_date date, b double, c double, i double, s double",
-    )
-    market = marts.Window.partitionBy("market_id")
-    scored = comps.select(
-        "observation_date",
-        marts._score(F.col("b"), market).alias("sb"),
-        marts._score(F.coalesce(F.col("c"), F.lit(0.0)), market).alias("sc"),
-    )
-    out = by_date(scored)
-    assert [r["sc"] for r in out] == [0.0, 100.0, 50.0]
-    assert [r["sb"] for r in out] == [0.0, 100.0, 50.0]
-    assert round(0.5 * 100 + 0.25 * 50 + 0.15 * (100 - 100) + 0.10 * (100 - 0), 1) == 72.5
+def test_weighted_index_by_hand(spark):
+    days = months(month(2020, 1), 13)
+    usual = {
+        "market_id": 1, "zip_median_asking_rent_usd": 2000.0, "county_median_household_income": 50000.0,
+        "national_cpi_index": 100.0, "metro_permit_count": 0.0, "county_labor_force_count": 1000.0,
+    }
+    rows = [{**usual, "observation_date": day} for day in days]
+    rows[0] |= {"zip_median_asking_rent_usd": 1000.0, "metro_permit_count": 10.0}
+    # In the last month rent, income and prices are a tenth higher than a year before.
+    rows[-1] |= {"zip_median_asking_rent_usd": 2200.0, "county_median_household_income": 55000.0, "national_cpi_index": 110.0}
+    frame = monthly_frame(spark, rows)
+    index = [r["affordability_index"] for r in by_date(marts.affordability_index(frame))]
+    assert index == [15.0, *[75.0] * 11, 85.0]
+    other = [r["affordability_index"] for r in by_date(marts.affordability_index(frame, (0.4, 0.3, 0.2, 0.1)))]
+    assert other == [20.0, *[70.0] * 11, 80.0]
+
+
+def test_rent_spread_by_hand(spark):
+    rents = [(1, 1000.0), (1, 1200.0), (1, 1400.0), (1, 2000.0), (2, 900.0), (3, None), (None, 5.0)]
+    rows = spark.createDataFrame([(m, str(k), r) for k, (m, r) in enumerate(rents)], "market_id long, zip_code string, asking_rent_usd double")
+    rows = rows.withColumn("observation_date", F.lit(month(2020, 1)))
+    got = {r.market_id: r for r in marts.zip_rent_spread(rows).collect()}
+    assert set(got) == {1, 2, 3}
+    assert (got[1].median_asking_rent_usd, got[1].rent_p25, got[1].rent_p75, got[1].iqr_usd, got[1].zip_count) == (1300.0, 1150.0, 1550.0, 400.0, 4)
+    assert abs(got[1].iqr_pct_of_median - 400 / 13) < 1e-9
+    assert (got[2].rent_p25, got[2].rent_p75, got[2].iqr_usd) == (900.0, 900.0, 0.0)
+    assert got[3].iqr_usd is None
 
 
 def test_forward_fill_and_markets_never_borrow(spark):

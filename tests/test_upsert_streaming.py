@@ -6,6 +6,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -49,10 +50,10 @@ def test_merge_is_idempotent(spark):
 
 
 def test_merge_latest_ignores_arrival_order(spark):
-    older = spark.createDataFrame([("a", 1, 10)], "k string, v long, o int")
-    newer = spark.createDataFrame([("a", 2, 20)], "k string, v long, o int")
-    one = merge_latest(merge_latest(None, newer, ["k"], ["o"]), older, ["k"], ["o"])
-    assert [(r.k, r.v) for r in one.collect()] == [("a", 2)]
+    older = spark.createDataFrame([("a", 1, 10)], "k string, v long, loaded_at int")
+    newer = spark.createDataFrame([("a", 2, 20)], "k string, v long, loaded_at int")
+    one = merge_latest(merge_latest(None, newer, ["k"]), older, ["k"])
+    assert [tuple(r) for r in one.collect()] == [("a", 2, 20)]
 
 
 def test_versions_skip_uncommitted_folders(spark, scratch):
@@ -101,6 +102,39 @@ def test_stream_resumes_without_repeating_effects(spark, sf0001, scratch):
     assert rows_of(spark_rows(final.select(*cols)), cols) == rows_of(spark_rows(expected), cols)
 
 
+def test_streams_and_batch_jobs_share_tables_and_lose_nothing(spark, scratch):
+    # Made-up payloads; the second of each landing is cut off on purpose.
+    def land(name, first_id, value, day):
+        good = '{"observations": [{"date": "2020-01-01", "value": "%s"}, {"date": "2020-0%d-01", "value": "."}]}' % (value, first_id)
+        rows = [(first_id, "CPIRNT00SA", f"2026-01-0{day} 00:00:00", good), (first_id + 1, "CPIRNT00SA", f"2026-01-0{day} 00:00:00", good[:30])]
+        frame = spark.createDataFrame(rows, "payload_id long, series_id string, fetched_at string, payload string")
+        frame.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")).repartition(2).write.parquet(f"{scratch}/{name}/fred_payloads.parquet")
+        return f"{scratch}/{name}"
+
+    store = Warehouse(spark, f"{scratch}/wh")
+    one, two, three = land("one", 1, "10", 1), land("two", 3, "20", 2), land("three", 5, "15", 1)
+    upserts.stream_fred_upserts(spark, one, store.root, f"{scratch}/c1")
+    upserts.stream_fred_upserts(spark, two, store.root, f"{scratch}/c2")
+    upserts.stream_fred_upserts(spark, three, store.root, f"{scratch}/c3")
+    assert [r.value for r in store.read("FRED_CPI_RAW").collect()] == [20.0]
+    assert {r.payload_id for r in store.read("FRED_REJECTED_PAYLOADS").collect()} == {2, 4, 6}
+    refresh.ingest_all_feeds(spark, three, source="fred_cpi", warehouse=store.root)
+    upserts.stream_fred_upserts(spark, two, store.root, f"{scratch}/c4")
+    assert [r.value for r in store.read("FRED_CPI_RAW").collect()] == [20.0]
+
+
+def test_a_batch_with_missing_required_values_or_no_rows_is_not_loaded(spark, scratch):
+    columns = "source string, observation_date date, geography string, unit string, loaded_at timestamp, region_id string, survey_year int"
+    empty = spark.createDataFrame([], columns)
+    with pytest.raises(ingest.EmptyFeedError):
+        ingest.validated_count("zillow_zori", empty)
+    assert ingest.validated_count("acs_estimates", empty) == 0
+    with pytest.raises(ValueError, match="geography"):
+        ingest.validated_count("acs_estimates", spark.sql(
+            "select 'ACS' source, date '2020-01-01' observation_date, cast(null as string) geography, 'USD' unit, current_timestamp() loaded_at, 2020 survey_year"
+        ))
+
+
 def test_merge_latest_run_laws(spark, sf0001, scratch):
     report = {r.feed: r for r in refresh.merge_latest_run(spark, sf0001, warehouse=f"{scratch}/wh").collect()}
     assert set(report) == {"fred_cpi", "fred_permits", "zillow_zori", "bls_laus", "acs_estimates", "redfin"}
