@@ -98,10 +98,10 @@ def benchmark_leaks(
 
     ``benchmark`` has item_id and text.  Items of fewer than five words are
     found as a whole; null, empty and wordless texts leak nothing and are never
-    leaked.  Repeated documents or items repeat their rows.  If either table is
-    empty, so is the result.
+    leaked.  Repeated documents repeat their rows, repeated items count once.  If
+    either table is empty, so is the result.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null")
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)
     own = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +37,10 @@ COMPONENTS, BANDS, BAND_ROWS = 128, 25, 5
 # deviations away; it only spares comparisons.
 SKETCH_BITS = 30
 
-# Rows of a bucket that are compared with as many others at once.
-BLOCK_ROWS = 500
+# A bucket is compared in blocks of about so many rows, fewer if their texts are long.
+BLOCK_ROWS, BLOCK_BYTES = 500, 16 << 20
 
-_SIGNED = "row_key long, content long, s1 long, s2 long, bands array<long>"
+_SIGNED = "row_key long, content long, size long, s1 long, s2 long, bands array<long>"
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,11 +60,12 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     batch.column("row_key").take(pa.array(rows + first)),
                     pa.array(content.view(np.int64)),
+                    pc.binary_length(part).take(pa.array(rows)).cast(pa.int64()),
                     pa.array(sketch[:, 0]),
                     pa.array(sketch[:, 1]),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel())),
                 ],
-                ["row_key", "content", "s1", "s2", "bands"],
+                ["row_key", "content", "size", "s1", "s2", "bands"],
             )
 
 
@@ -147,9 +149,9 @@ def near_duplicate_classes(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """
     signed = staged(spark, texts.mapInArrow(_signed, _SIGNED), "signatures")
     contents = signed.groupBy("content").agg(
-        F.min("row_key").alias("row_key"), *(F.first(c).alias(c) for c in ("s1", "s2", "bands"))
+        F.min("row_key").alias("row_key"), *(F.first(c).alias(c) for c in ("size", "s1", "s2", "bands"))
     )
-    buckets = contents.select(F.explode("bands").alias("bucket"), F.struct("content", "s1", "s2", "row_key").alias("own"))
+    buckets = contents.select(F.explode("bands").alias("bucket"), F.struct("content", "size", "s1", "s2", "row_key").alias("own"))
     hubs = buckets.groupBy("bucket").agg(
         F.min_by("own", F.xxhash64("own.content", "bucket")).alias("hub"), F.count("*").alias("n")
     )
@@ -162,12 +164,13 @@ def near_duplicate_classes(spark: SparkSession, texts: DataFrame) -> DataFrame:
     labels = component_labels(spark, links)
 
     members = (
-        shared.select("bucket", "own.content")
+        shared.select("bucket", "own.content", "own.size")
         .join(labels.withColumnRenamed("node", "content"), "content", "left")
         .withColumn("label", F.coalesce("label", "content"))
     )
-    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-    mixed = mixed.filter("low != high").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS)).select("bucket", "blocks")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_BYTES)).alias("blocks")
+    mixed = members.groupBy("bucket").agg(blocks, F.min("label").alias("low"), F.max("label").alias("high"))
+    mixed = mixed.filter("low != high").select("bucket", "blocks")
     own, other = F.pmod(F.xxhash64("content"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (
         members.join(mixed, "bucket")
