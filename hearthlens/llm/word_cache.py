@@ -55,7 +55,7 @@ class CachedEncoder:
     ``most`` pieces.
     """
 
-    def __init__(self, definition: str, most: int = 2_000_000):
+    def __init__(self, definition: str, most: int = 500_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._most = most
