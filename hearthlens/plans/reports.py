@@ -7,12 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthlens.functions.numeric import ratio, round_half_up
+from hearthlens.operators.calendar import month_spine
+from hearthlens.operators.dedupe import keep_last
 from hearthlens.operators.reshape import melt
 from hearthlens.operators.timeseries import forward_fill, trailing_sum
 from hearthlens.plans import ingest
-from hearthlens.plans.marts import KEY, MONTHLY_COLUMNS, Marts, approx_zip_median_rent
+from hearthlens.plans.marts import KEY, MONTHLY_COLUMNS, SPINE_START, Marts, approx_zip_median_rent, permits_by_month
 from hearthlens.plans.serving import load_marts
-from hearthlens.plans.staging import stg_zillow_zori
+from hearthlens.plans.staging import staging_from_landing, stg_zillow_zori
 from hearthlens.sources import acs, bls, fred, redfin, zillow
 from hearthlens.sources.landing import Landing
 
@@ -47,6 +50,88 @@ def burden_share_by_market(spark: SparkSession, landing_dir: str, warehouse: str
     return burden_share(load_marts(spark, landing_dir, warehouse).rent_burden)
 
 
+# --- supply per household ---------------------------------------------------------
+
+
+def household_counts(responses: DataFrame, markets: DataFrame, last_year: int = acs.LAST_PUBLISHED_YEAR) -> DataFrame:
+    """(market_id, survey_year, households): the latest landed count, NULL if that one is missing."""
+    landed = acs.observations(responses, last_year=last_year, variables=acs.HOUSEHOLDS).withColumn(
+        "area", F.concat("state_fips", "county_fips")
+    )
+    last = keep_last(landed, ["survey_year", "area"], ["fetched_at", "response_id", "row_pos"])
+    return last.join(markets.select("market_id", F.col("county_fips").alias("area")), "area").select(
+        "market_id", "survey_year", F.col("value").alias("households")
+    )
+
+
+def permits_per_household(permits: DataFrame, households: DataFrame) -> DataFrame:
+    """Permits per thousand households in the months of each survey year; months without either are left out."""
+    month = F.col("observation_date")
+    counted = permits.filter(F.col("metro_permit_count").isNotNull()).withColumn("survey_year", F.year(month))
+    return counted.join(households.filter(F.col("households").isNotNull()), ["market_id", "survey_year"]).select(
+        *KEY,
+        "metro_permit_count",
+        "households",
+        (F.month(month) != 1).alias("households_is_forward_filled"),
+        round_half_up(ratio(F.col("metro_permit_count"), F.col("households")) * F.lit(1000.0), 4).alias("permits_per_thousand"),
+    )
+
+
+def permits_per_thousand_households(
+    spark: SparkSession, landing_dir: str, start: dt.date = SPINE_START, as_of: dt.datetime = ingest.DEFAULT_AS_OF
+) -> DataFrame:
+    """Monthly building permits per thousand households, a supply measure independent of the labour force."""
+    landing = Landing(spark, landing_dir)
+    spine = month_spine(landing.markets.select("market_id"), start, as_of)
+    permits = spine.join(permits_by_month(staging_from_landing(landing).fred_permits), KEY)
+    households = household_counts(landing.table("household_responses"), landing.markets, acs.last_survey_year(as_of))
+    return permits_per_household(permits, households)
+
+
+# --- what leads rent --------------------------------------------------------------
+
+RENT_DRIVERS = {"permits": "permit_growth_3m_pct", "labor_force": "labor_force_growth_3m_pct"}
+LONGEST_LEAD = 12
+
+
+def rent_leads(supply_demand: DataFrame, longest: int = LONGEST_LEAD) -> DataFrame:
+    """Correlation of rent growth with each driver's growth 0 to ``longest`` months earlier, per market.
+
+    The strongest lead has the greatest absolute correlation, the shortest of
+    equal ones.  Fewer than three pairs, or a side that never changes, give no
+    correlation.
+    """
+    named = F.array(*[F.struct(F.lit(name).alias("driver"), F.col(column).alias("driver_growth")) for name, column in RENT_DRIVERS.items()])
+    lead = F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("lead_months")
+    earlier = supply_demand.select(*KEY, F.inline(named)).filter(F.col("driver_growth").isNotNull()).select("*", lead)
+    earlier = earlier.withColumn("observation_date", F.add_months("observation_date", F.col("lead_months")))
+    rent = supply_demand.filter(F.col("rent_growth_3m_pct").isNotNull()).select(*KEY, F.col("rent_growth_3m_pct").alias("rent_growth"))
+    cell = ["market_id", "driver", "lead_months"]
+    varies = (F.min("rent_growth") < F.max("rent_growth")) & (F.min("driver_growth") < F.max("driver_growth"))
+    # Spark's corr fails the job on a side without variance.
+    correlation = ratio(
+        F.covar_pop("rent_growth", "driver_growth"), F.stddev_pop("rent_growth") * F.stddev_pop("driver_growth")
+    )
+    measured = earlier.join(rent, KEY).groupBy(*cell).agg(
+        F.count("*").alias("pairs"),
+        F.when((F.count("*") >= 3) & varies, round_half_up(correlation, 4)).alias("correlation"),
+    )
+    drivers = F.explode(F.array(*map(F.lit, RENT_DRIVERS))).alias("driver")
+    cells = supply_demand.select("market_id").distinct().select("market_id", drivers).select("*", lead)
+    strongest = Window.partitionBy("market_id", "driver").orderBy(F.abs("correlation").desc_nulls_last(), "lead_months")
+    return cells.join(measured, cell, "left").select(
+        *cell,
+        F.coalesce("pairs", F.lit(0).cast("long")).alias("pairs"),
+        "correlation",
+        ((F.row_number().over(strongest) == 1) & F.col("correlation").isNotNull()).alias("is_strongest"),
+    )
+
+
+def rent_lead_indicators(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Whether permit growth or labour-force growth leads rent growth, and by how many months."""
+    return rent_leads(load_marts(spark, landing_dir, warehouse).supply_demand)
+
+
 # --- ranking and coverage -------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ nothing.  Sentinel values, JSON null and non-numeric text become NULL.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ VARIABLES = {
     "B25064_001E": "median_gross_rent",
     "B25070_001E": "gross_rent_pct_of_income",
 }
+HOUSEHOLDS = {"B11001_001E": "households"}
 SENTINELS = ("-1", "-666666666")
 FIRST_YEAR = 2015
 LAST_PUBLISHED_YEAR = 2023
@@ -48,7 +50,7 @@ def _cell(row: Column, header: Column, name: str) -> Column:
     return F.when(position > 0, F.get(row, (position - 1).cast("int")))
 
 
-def data_cells(responses: DataFrame) -> DataFrame:
+def data_cells(responses: DataFrame, variables: Mapping[str, str] = VARIABLES) -> DataFrame:
     """One row per data row and requested variable present in the header."""
     parsed = parse_responses(responses).filter("has_rows")
     rows = parsed.select(
@@ -65,7 +67,7 @@ def data_cells(responses: DataFrame) -> DataFrame:
             F.lit(name).alias("variable_name"),
             _cell(row, header, code).alias("value_text"),
         )
-        for code, name in VARIABLES.items()
+        for code, name in variables.items()
     ]
     present = F.filter(F.array(*cells), lambda c: F.array_contains(header, c["variable_code"]))
     return rows.select(
@@ -81,14 +83,17 @@ def data_cells(responses: DataFrame) -> DataFrame:
 
 
 def observations(
-    responses: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_PUBLISHED_YEAR
+    responses: DataFrame,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_PUBLISHED_YEAR,
+    variables: Mapping[str, str] = VARIABLES,
 ) -> DataFrame:
     """Survey estimates per area, variable and year, with landing order columns.
 
     Landing order is (fetched_at, response_id, row position).
     """
     years = responses.filter(F.col("survey_year").between(first_year, last_year))
-    cells = data_cells(years)
+    cells = data_cells(years, variables)
     value = F.when(~F.col("value_text").isin(list(SENTINELS)), lenient_double(F.col("value_text")))
     return cells.select(
         "survey_year",
