@@ -55,6 +55,13 @@ def test_classes_equal_those_of_all_pairs(spark, documents):
     assert got == _classes(rows)
 
 
+def test_buckets_compared_in_several_blocks_give_the_same_classes(spark, documents, monkeypatch):
+    monkeypatch.setattr("hearthlens.llm.near_duplicates.BLOCK_BYTES", 600)
+    rows = _texts(6)
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark, documents(rows)).collect()}
+    assert got == _classes(rows)
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark, documents):
     text = " ".join(f"w{k}" for k in range(30))
     rows = [(3, text), (2, text), (2, text), (None, "other words entirely here now yes"), (7, None), (8, None)]
