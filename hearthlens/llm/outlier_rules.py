@@ -7,6 +7,9 @@ determinant.  It is found by concentration steps: measure every document's
 Mahalanobis distance, keep the nearest ones, estimate again, until the
 determinants stop falling.  Documents far from the centre are rejected.
 
+Equal texts count once in the estimates, however often they are repeated, so
+up to half of a group's different texts can be outliers without moving them.
+
 All steps are grouped aggregates: a step sends one row a group and task.  The
 estimates are written before they are joined back, so Spark knows their size:
 it sends small ones to the documents and splits a large group otherwise.
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from hearthlens.llm.staging import staged
 from hearthlens.llm.text_statistics import with_text_statistics
 
-KEPT_SHARE = 0.75
+KEPT_SHARE = 0.5
 MOST_DISTANCE = 10.0
 LEAST_ROWS = 100
 MOST_STEPS = 10
@@ -75,10 +78,10 @@ def _nearest(spark: SparkSession, measured: DataFrame) -> DataFrame:
     return measured.join(staged(spark, bounds, "bounds"), "cell").filter("d2 <= bound").drop("bound", "d2")
 
 
-def _cells(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """``rows`` with ``cell``: language and source, or what small groups are pooled to."""
+def _cells(spark: SparkSession, statistics: DataFrame) -> DataFrame:
+    """(group, cell): the cell of each language and source, itself or what small groups are pooled to."""
     language = F.coalesce("lang", F.lit(""))
-    groups = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    groups = statistics.select("lang", "source", "text_key").distinct().groupBy("lang", "source").agg(F.count("*").alias("n"))
     large = F.col("n") >= LEAST_ROWS
     rest = groups.filter(~large).groupBy(language.alias("of")).agg(F.sum("n").alias("pooled"))
     named = groups.join(rest, language == F.col("of"), "left").select(
@@ -88,24 +91,40 @@ def _cells(spark: SparkSession, rows: DataFrame) -> DataFrame:
         .otherwise(F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source")))
         .alias("cell"),
     )
-    return rows.join(staged(spark, named, "cells"), F.struct("lang", "source") == F.col("group")).drop("group")
+    return staged(spark, named, "cells")
+
+
+def _start(texts: DataFrame) -> DataFrame:
+    """A row for each group: the middle (m0, ...) and width (w0, ...) of the shortest range that holds half of each feature.
+
+    Other than quartiles, it stays with the usual texts if over a quarter are outliers on one side.
+    """
+    steps = [k / 20 for k in range(21)]
+    found = texts.groupBy("cell").agg(*[F.percentile_approx(x, steps, 1000).alias(f"q{i}") for i, x in enumerate(_NAMES)])
+    columns = []
+    for i in range(len(_NAMES)):
+        q = F.col(f"q{i}")
+        half = F.array_min(F.array(*[F.struct((q[k + 10] - q[k]).alias("width"), q[k].alias("low")) for k in range(11)]))
+        columns += [(half["low"] + half["width"] / 2).alias(f"m{i}"), half["width"].alias(f"w{i}")]
+    return found.select("cell", *columns)
 
 
 def robust_distances(spark: SparkSession, statistics: DataFrame) -> DataFrame:
-    """``statistics`` (key, lang, source and the features) with ``distance`` from usual documents.
+    """``statistics`` (key, text_key, lang, source and the features) with ``distance`` from usual documents.
 
-    Groups of fewer than ``LEAST_ROWS`` rows are pooled by language, and small
-    languages together.  Null languages and sources are groups like others.
+    Groups of fewer than ``LEAST_ROWS`` different texts are pooled by language,
+    and small languages together.  Null languages and sources are groups like
+    others.
     """
-    rows = staged(spark, _cells(spark, statistics), "statistics")
-    # The start ignores correlations: medians and the spread around them.
-    middles = rows.groupBy("cell").agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, x in enumerate(_NAMES)])
-    start = [((F.col(x) - F.col(f"q{i}")[1]) / (F.col(f"q{i}")[2] - F.col(f"q{i}")[0] + _FLOORS[i])) ** 2 for i, x in enumerate(_NAMES)]
-    measured = rows.join(staged(spark, middles, "middles"), "cell").withColumn("d2", _total(start)).select(*rows.columns, "d2")
+    rows = statistics.join(_cells(spark, statistics), F.struct("lang", "source") == F.col("group")).drop("group")
+    texts = staged(spark, rows.select("cell", "text_key", *_NAMES).distinct(), "texts")
+    # The start ignores correlations.
+    start = [((F.col(x) - F.col(f"m{i}")) / (F.col(f"w{i}") + _FLOORS[i])) ** 2 for i, x in enumerate(_NAMES)]
+    measured = texts.join(staged(spark, _start(texts), "start"), "cell").withColumn("d2", _total(start)).select(*texts.columns, "d2")
     lowest = None
     for _ in range(MOST_STEPS):
         estimates = staged(spark, _estimates(_nearest(spark, measured)), "estimates")
-        measured = _with_distance(rows, estimates)
+        measured = _with_distance(texts, estimates)
         determinants = estimates.agg(F.sum("log_determinant")).first()[0]
         if determinants is None or (lowest is not None and determinants > lowest - 1e-3 * abs(lowest)):
             break
@@ -113,7 +132,8 @@ def robust_distances(spark: SparkSession, statistics: DataFrame) -> DataFrame:
     middle = measured.groupBy("cell").agg(F.percentile_approx("d2", 0.5, 1000).alias("middle"))
     # Scaled so that usual documents have the distances of a normal distribution, never below the least deviations.
     scale = F.greatest(F.col("middle") / CHI_SQUARED_MEDIAN, F.lit(1.0))
-    return measured.join(staged(spark, middle, "middles"), "cell").withColumn("distance", F.sqrt(F.col("d2") / scale)).drop("cell", "d2", "middle")
+    found = _with_distance(rows, estimates).join(staged(spark, middle, "middles"), "cell")
+    return found.withColumn("distance", F.sqrt(F.col("d2") / scale)).drop("cell", "d2", "middle")
 
 
 def judged_documents(
@@ -130,11 +150,12 @@ def judged_documents(
     own = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), "lang", "source")
     counted = with_text_statistics(own.withColumn("row_key", F.xxhash64("id", "text", "lang", "source")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    counted = staged(spark, counted.drop("text").withColumn("base_failed", failed), "statistics")
+    counted = counted.withColumns({"text_key": F.xxhash64("text"), "base_failed": failed})
+    counted = staged(spark, counted.drop("text"), "statistics")
     usable = counted.filter("not base_failed").withColumns({name: value() for name, (value, _) in FEATURES.items()})
     passed = robust_distances(spark, usable).drop(*_NAMES).withColumn("kept", F.col("distance") <= most_distance)
     out = counted.filter("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
-    return out.unionByName(passed)
+    return out.unionByName(passed).drop("text_key")
 
 
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -110,6 +110,18 @@ def test_outliers_go_and_usual_documents_stay(spark, documents):
     assert kept_documents(spark, documents([])).count() == 0
 
 
+def test_junk_that_fills_much_of_a_group_goes(spark, documents):
+    # Made-up junk: a third of the different texts share their statistics, and one text is over half of all rows.
+    draw = random.Random(7)
+    text = lambda end: " ".join(f"word{draw.randrange(1000, 10**4)}{end}" for _ in range(80))
+    usual = [(k, text("") + " longer" * draw.randrange(3)) for k in range(200)]
+    alike = [(1000 + k, text("$$$")) for k in range(99)]
+    copies = [(2000 + k, alike[0][1]) for k in range(400)]
+    for junk in (alike, copies, alike + copies):
+        judged = judged_documents(spark, documents(usual + junk)).collect()
+        assert {r.id for r in judged if r.kept} == set(range(200))
+
+
 def test_tiles_find_moved_passages_longest_first():
     item, text = np.arange(1, 13, dtype=np.uint64), np.array([90, 7, 8, 9, 10, 11, 12, 91, 1, 2, 3, 4, 5, 92], np.uint64)
     assert tiles(item, text, 3) == [(6, 1, 6), (0, 8, 5)]
