@@ -37,17 +37,29 @@ _NAME_PARTS = re.compile(r"[a-z]+")
 
 
 class _Node:
-    __slots__ = ("inside_main", "noise", "path", "tag")
+    """An element; ``noise``: its tag or one above rules its text out; ``named``: only names or a form speak against it."""
 
-    def __init__(self, tag: str, path: str, noise: bool, inside_main: bool):
-        self.tag, self.path, self.noise, self.inside_main = tag, path, noise, inside_main
+    __slots__ = ("above", "inside_main", "named", "noise", "path", "size", "tag")
+
+    def __init__(self, tag: str, path: str, noise: bool, named: bool, above: _Node | None):
+        self.tag, self.path, self.noise, self.named, self.above = tag, path, noise, named, above
+        self.inside_main = above is not None and (above.inside_main or tag in MAIN_TAGS)
+        self.size = 0
+
+    def mark(self) -> _Node | None:
+        """The nearest element from here up that names or a form speak against."""
+        node = self
+        while node is not None and not node.named:
+            node = node.above
+        return node
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Node("", "", False, False)]
-        self.blocks: list[tuple[str, bool, str]] = []
+        self.open = [_Node("", "", False, False, None)]
+        self.mains: list[_Node] = []
+        self.blocks: list[tuple[_Node, str]] = []
         self._line: list[str] = []
         self._at = self.open[0]
 
@@ -55,7 +67,7 @@ class _Reader(HTMLParser):
         if self._line:
             text = _WHITE_SPACE.sub(" ", "".join(self._line)).strip()
             if text:
-                self.blocks.append((self._at.path, self._at.noise, text))
+                self.blocks.append((self._at, text))
             self._line = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,11 +86,14 @@ class _Reader(HTMLParser):
         above = self.open[-1]
         names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
         style = f"{tag}.{'.'.join(sorted(set(names.split())))}" if names else tag
-        marked = tag in NOISE_TAGS or (tag not in MAIN_TAGS and tag not in ("html", "body") and not NOISE_WORDS.isdisjoint(_NAME_PARTS.findall(names)))
+        ruled_out = tag in NOISE_TAGS and tag != "form"
+        named = tag == "form" or (tag not in MAIN_TAGS and tag not in ("html", "body") and not NOISE_WORDS.isdisjoint(_NAME_PARTS.findall(names)))
         # A header inside the article holds its title; any other belongs to the page.
-        noise = above.noise or marked or (tag == "header" and not above.inside_main)
-        path = above.path if tag in INLINE and not marked else f"{above.path}/{style}"
-        self.open.append(_Node(tag, path, noise, above.inside_main or tag in MAIN_TAGS))
+        noise = above.noise or ruled_out or (tag == "header" and not above.inside_main)
+        path = above.path if tag in INLINE and not (ruled_out or named) else f"{above.path}/{style}"
+        self.open.append(_Node(tag, path, noise, named, above))
+        if tag in MAIN_TAGS:
+            self.mains.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -90,13 +105,53 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         here = self.open[-1]
-        if self._line and here.noise != self._at.noise:
+        if self._line and (here.noise != self._at.noise or here.mark() is not self._at.mark()):
             self.end_line()
         if not self._line:
             self._at = here
         self._line.append(data)
 
 
+def _clear_wrappers(reader: _Reader) -> None:
+    """Take the mark from elements that hold most of the page's main text, whatever their names say.
+
+    The main text is that of the main element, if it is more than twice as long
+    as the longest article; else of that article and any at least half as long;
+    or of the whole page if it has neither.
+    """
+    if not any(node.mark() for node, _ in reader.blocks):
+        return
+    for node, text in reader.blocks:
+        above = None if node.noise else node
+        while above is not None:
+            above.size += len(text)
+            above = above.above
+    longest = max((node.size for node in reader.mains if node.tag == "article"), default=0)
+    parts = [node for node in reader.mains if node.tag != "article" and node.size > 2 * longest]
+    parts = parts or [node for node in reader.mains if node.tag == "article" and node.size and 2 * node.size >= longest]
+    parts = parts or [reader.open[0]]
+    inside = {id(part): {} for part in parts}
+    for node, text in reader.blocks:
+        if node.noise:
+            continue
+        marks, above = [], node
+        while above is not None:
+            if above.named:
+                marks.append(above)
+            if id(above) in inside:
+                for mark in marks:
+                    inside[id(above)][mark] = inside[id(above)].get(mark, 0) + len(text)
+            above = above.above
+    for part in parts:
+        for mark, size in inside[id(part)].items():
+            if 2 * size > part.size:
+                mark.named = False
+        above = part.above
+        while above is not None:
+            above.named = False
+            above = above.above
+
+
 def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     """(style path, whether its markup names it as no main text, text) of each block of a page, in order.
 
@@ -107,4 +162,5 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    return reader.blocks
+    _clear_wrappers(reader)
+    return [(node.path, node.noise or node.mark() is not None, text) for node, text in reader.blocks]

@@ -6,6 +6,7 @@ import numpy as np
 
 from hearthlens.llm.attention_model import AttentionModel
 from hearthlens.llm.main_text import main_texts
+from hearthlens.llm.page_tree import page_blocks
 from hearthlens.llm.perspective_chat import rotated_dialogues
 from hearthlens.llm.quality_scores import score_texts, train_quality_model
 
@@ -24,6 +25,18 @@ def test_markup_and_repeated_branches_are_removed(spark):
     assert main_texts(spark, pages.limit(0)).count() == 0
 
 
+def test_names_and_forms_around_the_main_text_do_not_remove_it():
+    kept = lambda html: [text for _, noise, text in page_blocks(html) if not noise]
+    article = "<article><h1>Title</h1><p>A long enough text</p></article>"
+    comments = "<div id='comments'><article><p>First!</p></article></div>"
+    for around in ("<div class='content with-sidebar'>", "<div class='no-sidebar'>", "<div class='elementor-widget-wrap'>", "<form>"):
+        end = "</form>" if around == "<form>" else "</div>"
+        assert kept(f"<body>{around}{article}<div class='sidebar'>More</div>{comments}{end}</body>") == ["Title", "A long enough text"]
+        assert kept(f"<body>{around}<p>A long enough text</p>{end}<p>End</p></body>") == ["A long enough text", "End"]
+        assert kept(f"<main>{around}<p>A long enough text</p>{end}</main>{comments}") == ["A long enough text"]
+    assert kept(f"{article}<div class='comments'>{'much more to say ' * 9}</div>") == ["Title", "A long enough text"]
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé <|im_end|>"), (1, 3, "ann", None), (1, 1, "ann", "Hi"), (2, None, None, "x"), (3, 0, "system", "only")]
