@@ -5,12 +5,13 @@ same path of tags, classes and ids.  A node's importance has two sides:
 
 * Presentation: parts that their markup names as navigation, footer, form,
   advert, comments and so on have none.
-* Content: the mean entropy of the node's texts over the host's pages.  A text
-  that stands on one page only is worth 1; one on all pages is worth 0.
+* Content: the entropy of the node's texts over the host's pages.  A text that
+  stands on one page only is worth 1; one on all pages is worth 0.
 
-Branches of low importance are removed from every page; what is left is its
-text.  Copies of a page count as one page, so an article that a site carries
-many times is not taken for a template (L. Yi, B. Liu, X. Li, Eliminating Noisy
+Repeated texts go from every page, inside articles too, if they or their node
+as a whole have low importance; what is left is the page's text.  Copies and
+near copies of a page count as one page, so an article that a site carries many
+times is not taken for a template (L. Yi, B. Liu, X. Li, Eliminating Noisy
 Information in Web Pages for Data Mining, 2003).
 """
 
@@ -30,6 +31,12 @@ from hearthlens.llm.url_rules import url_host
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 10
 
+# Texts inside articles go only if they stand on so large a part of the host's pages.
+LEAST_SHARE_INSIDE = 0.5
+
+# Pages whose main text is shared to this part are near copies.
+COPIED_SHARE = 0.8
+
 
 _BLOCKS = pa.list_(pa.struct([("node", pa.int64()), ("open", pa.bool_()), ("text", pa.string())]))
 
@@ -57,19 +64,41 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def unimportant_nodes(parsed: DataFrame) -> DataFrame:
-    """(site, nodes): the style nodes of each host whose texts repeat over its pages."""
+def _copy_weights(spark: SparkSession, blocks: DataFrame) -> DataFrame:
+    """(host, page, weight) of near-copied pages: one over the number of pages that share most of their main text."""
+    shared = blocks.groupBy("host", "node", "content").agg(F.count("*").alias("n")).filter("n > 1")
+    found = blocks.filter("own_text").join(staged(spark, shared, "shared-texts"), ["host", "node", "content"], "left")
+    # All but a small part of the text stands on at least so many pages.
+    copies = F.percentile(F.coalesce("n", F.lit(1)), 1 - COPIED_SHARE, F.col("size"))
+    pages = found.groupBy("host", "page").agg((1 / copies).alias("weight"))
+    return staged(spark, pages.filter("weight < 1"), "copied-pages")
+
+
+def unimportant_texts(spark: SparkSession, parsed: DataFrame) -> DataFrame:
+    """(site, texts): hashes of node and text, for what repeats over the pages of each host."""
     page = F.xxhash64(F.transform("blocks", lambda block: block["text"]))
-    blocks = parsed.select("host", page.alias("page"), F.explode(F.filter("blocks", lambda block: block["open"])).alias("block"))
-    blocks = blocks.select("host", "page", "block.node", F.xxhash64("block.text").alias("content")).distinct()
-    seen = blocks.groupBy("host", "node", "content").agg(F.count("*").alias("n"))
-    on_pages = blocks.select("host", "node", "page").distinct().groupBy("host", "node").agg(F.count("*").alias("pages"))
-    nodes = seen.join(on_pages.filter(F.col("pages") >= LEAST_PAGES), ["host", "node"])
+    all_open = F.forall("blocks", lambda block: block["open"])
+    blocks = parsed.select("host", page.alias("page"), all_open.alias("all_open"), F.explode("blocks").alias("block"))
+    own_text, size = F.col("all_open") | ~F.col("block.open"), F.length("block.text").cast("long")
+    content = F.xxhash64("block.node", "block.text").alias("content")
+    blocks = blocks.select("host", "page", "block.node", "block.open", content, own_text.alias("own_text"), size.alias("size")).distinct()
+    blocks = staged(spark, blocks, "page-texts")
+    weight = F.coalesce("weight", F.lit(1.0)).alias("weight")
+    blocks = blocks.join(_copy_weights(spark, blocks), ["host", "page"], "left").select("host", "page", "node", "open", "content", weight)
+    seen = blocks.groupBy("host", "node", "open", "content").agg(F.greatest(F.sum("weight"), F.lit(1.0)).alias("n"))
+    # Articles differ in markup, so what a rare node of theirs holds is measured against all pages of the host.
+    on_pages = blocks.select("host", F.when(F.col("open"), F.col("node")).alias("of"), "page", "weight").distinct()
+    all_pages = blocks.select("host", F.lit(None).cast("long").alias("of"), "page", "weight").distinct()
+    on_pages = on_pages.filter("of is not null").union(all_pages).groupBy("host", "of").agg(F.sum("weight").alias("pages"))
     # Each page's text counts once, so a text on n pages weighs n.
-    entropy = F.log("n") / F.log("pages")
-    nodes = nodes.groupBy("host", "node").agg((1 - F.sum(entropy * F.col("n")) / F.sum("n")).alias("importance"))
-    low = nodes.filter(F.col("importance") < LEAST_IMPORTANCE)
-    return low.groupBy(F.col("host").alias("site")).agg(F.collect_set("node").alias("nodes"))
+    of = F.struct("host", F.when(F.col("open"), F.col("node")).alias("of"))
+    nodes = seen.groupBy("host", "node", "open").agg((F.sum(F.log("n") * F.col("n")) / F.sum("n")).alias("repetition"))
+    on_pages = on_pages.filter(F.col("pages") >= LEAST_PAGES).select(F.struct("host", "of").alias("counted"), "pages")
+    nodes = nodes.join(on_pages, of == F.col("counted")).drop("open", "counted")
+    repeated = seen.filter("n >= 2").join(nodes, ["host", "node"]).filter(F.col("open") | (F.col("n") >= LEAST_SHARE_INSIDE * F.col("pages")))
+    importance = 1 - F.greatest("repetition", F.log("n")) / F.log("pages")
+    low = repeated.filter(importance < LEAST_IMPORTANCE)
+    return low.groupBy(F.col("host").alias("site")).agg(F.collect_set("content").alias("texts"))
 
 
 def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -84,8 +113,9 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
     sites = pages.select(key, host, "html")
     schema = f"page_key {sites.schema['page_key'].dataType.simpleString()}, host string, blocks array<struct<node:long,open:boolean,text:string>>"
     parsed = staged(spark, sites.mapInArrow(_parsed, schema), "page-blocks")
-    low = staged(spark, unimportant_nodes(parsed), "style-nodes")
-    important = F.filter("blocks", lambda block: ~F.coalesce(F.array_contains("nodes", block["node"]), F.lit(False)))
+    low = staged(spark, unimportant_texts(spark, parsed), "style-nodes")
+    content = lambda block: F.xxhash64(block["node"], block["text"])
+    important = F.filter("blocks", lambda block: ~F.coalesce(F.array_contains("texts", content(block)), F.lit(False)))
     text = F.array_join(F.transform(important, lambda block: block["text"]), "\n")
     return parsed.join(low, F.col("host") == F.col("site"), "left").select("page_key.*", text.alias("text"))
 

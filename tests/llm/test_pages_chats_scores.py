@@ -25,6 +25,17 @@ def test_markup_and_repeated_branches_are_removed(spark):
     assert main_texts(spark, pages.limit(0)).count() == 0
 
 
+def test_repeated_notices_go_from_articles_and_near_copies_stay(spark):
+    # Made-up pages: 20 with articles of their own, and 30 that differ from each other in one of ten paragraphs.
+    notice = "<p>Read this on our app</p>"
+    page = lambda paragraphs: f"<article>{notice}{''.join(f'<p>{p}</p>' for p in paragraphs)}</article>"
+    own = {k: [f"paragraph {j} of page {k}" for j in range(10)] for k in range(20)}
+    copied = {100 + k: [f"a copied paragraph {j}" + (f" with edit {k}" if j == k % 10 else "") for j in range(10)] for k in range(30)}
+    rows = [(k, f"http://site.org/{k}", page(paragraphs)) for k, paragraphs in (own | copied).items()]
+    got = {r.page_id: r.text for r in main_texts(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: "\n".join(paragraphs) for k, paragraphs in (own | copied).items()}
+
+
 def test_names_and_forms_around_the_main_text_do_not_remove_it():
     kept = lambda html: [text for _, noise, text in page_blocks(html) if not noise]
     article = "<article><h1>Title</h1><p>A long enough text</p></article>"
