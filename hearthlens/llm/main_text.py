@@ -29,7 +29,10 @@ from hearthlens.llm.staging import staged
 from hearthlens.llm.url_rules import url_host
 
 LEAST_IMPORTANCE = 0.3
-LEAST_PAGES = 10
+LEAST_PAGES = 3
+
+# On fewer pages, texts must repeat on a larger part of them to go.
+MANY_PAGES = 10
 
 # Texts inside articles go only if they stand on so large a part of the host's pages.
 LEAST_SHARE_INSIDE = 0.5
@@ -97,7 +100,7 @@ def unimportant_texts(spark: SparkSession, parsed: DataFrame) -> DataFrame:
     nodes = nodes.join(on_pages, of == F.col("counted")).drop("open", "counted")
     repeated = seen.filter("n >= 2").join(nodes, ["host", "node"]).filter(F.col("open") | (F.col("n") >= LEAST_SHARE_INSIDE * F.col("pages")))
     importance = 1 - F.greatest("repetition", F.log("n")) / F.log("pages")
-    low = repeated.filter(importance < LEAST_IMPORTANCE)
+    low = repeated.filter(importance < LEAST_IMPORTANCE * F.least(F.lit(1.0), F.col("pages") / MANY_PAGES))
     return low.groupBy(F.col("host").alias("site")).agg(F.collect_set("content").alias("texts"))
 
 

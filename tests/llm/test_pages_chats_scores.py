@@ -36,6 +36,18 @@ def test_repeated_notices_go_from_articles_and_near_copies_stay(spark):
     assert got == {k: "\n".join(paragraphs) for k, paragraphs in (own | copied).items()}
 
 
+def test_small_sites_lose_what_is_on_all_their_pages(spark):
+    page = "<div><b>All our offers</b></div><p>Page {k} of {n} has its own text</p><p>{seen}</p>"
+    rows = [
+        (10 * n + k, f"http://site{n}.org/{k}", page.format(k=k, n=n, seen="Twice" if k < 2 else "Once"))
+        for n in (2, 3, 9) for k in range(n)
+    ]
+    got = {r.page_id: r.text for r in main_texts(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[20] == "All our offers\nPage 0 of 2 has its own text\nTwice"
+    assert [got[30 + k] for k in range(3)] == [f"Page {k} of 3 has its own text\n{seen}" for k, seen in enumerate(["Twice", "Twice", "Once"])]
+    assert all("offers" not in got[90 + k] and f"Page {k} of 9" in got[90 + k] for k in range(9))
+
+
 def test_names_and_forms_around_the_main_text_do_not_remove_it():
     kept = lambda html: [text for _, noise, text in page_blocks(html) if not noise]
     article = "<article><h1>Title</h1><p>A long enough text</p></article>"
