@@ -64,7 +64,7 @@ class _Items:
                 yield int(at[k]), self.owners[low[k] : high[k]]
 
 
-def _leaks(items: _Items, row: np.ndarray, hashes: np.ndarray, coverage: float) -> Iterator[tuple[int, int, float, int]]:
+def _leaks(items: _Items, row: np.ndarray, hashes: np.ndarray, coverage: float, in_passing: bool) -> Iterator[tuple[int, int, float, int]]:
     """(row, item, covered share, tiles) of the items that texts of one slice leak."""
     places: dict[tuple[int, int], list[int]] = {}
     for start, owners in items.met(hashes):
@@ -72,6 +72,10 @@ def _leaks(items: _Items, row: np.ndarray, hashes: np.ndarray, coverage: float)
             places.setdefault((int(row[start]), item), []).append(start)
     for (text, item), starts in places.items():
         own = items.words[item]
+        if not in_passing and len(own) < SEED_WORDS:
+            n_words = np.searchsorted(row, text + 1) - np.searchsorted(row, text)
+            if len(own) < coverage * n_words:
+                continue
         least = min(SEED_WORDS, len(own))
         # Only words near a seed can be in a tile; a gap keeps runs from joining.
         near = np.unique(np.add.outer(np.array(starts), np.arange(least)))
@@ -93,11 +97,13 @@ def benchmark_leaks(
     coverage: float = COVERAGE,
     id_column: str = "doc_id",
     text_column: str = "text",
+    in_passing: bool = True,
 ) -> DataFrame:
     """(id, item_id, coverage, tiles): the benchmark items that each document leaks.
 
     ``benchmark`` has item_id and text.  Items of fewer than five words are
-    found as a whole; null, empty and wordless texts leak nothing and are never
+    found as a whole; without ``in_passing``, only in documents that hold little
+    else, as any text may say "Paris" or "yes".  Null, empty and wordless texts leak nothing and are never
     leaked.  Repeated documents repeat their rows, repeated items count once.  If
     either table is empty, so is the result.
     """
@@ -116,7 +122,7 @@ def benchmark_leaks(
                 ids, found = batch.column("id"), []
                 for first, _, row, hashes in _words(batch.column("text")):
                     found += [
-                        (ids[first + r].as_py(), sent.value[k][0], share, n) for r, k, share, n in _leaks(index, row, hashes, coverage)
+                        (ids[first + r].as_py(), sent.value[k][0], share, n) for r, k, share, n in _leaks(index, row, hashes, coverage, in_passing)
                     ]
                 if found:
                     kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int32())
@@ -140,7 +146,10 @@ def leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clean_documents(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without the rows that leak a benchmark item; the benchmark's rows may repeat."""
+    """``documents`` without the rows that leak a benchmark item; the benchmark's rows may repeat.
+
+    A document that mentions an item of fewer than five words in passing stays.
+    """
     keyed = documents.withColumn("leak_key", F.xxhash64("doc_id", "text"))
-    leaks = benchmark_leaks(spark, keyed, benchmark, id_column="leak_key").select("leak_key").distinct()
+    leaks = benchmark_leaks(spark, keyed, benchmark, id_column="leak_key", in_passing=False).select("leak_key").distinct()
     return keyed.join(leaks, "leak_key", "left_anti").select(*documents.columns)

@@ -143,3 +143,10 @@ def test_leaks_are_found_whole_and_reordered(spark, documents):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(spark, table, bench).collect()} == {(1, 1), (2, 1), (5, 4)}
     assert sorted(r.doc_id for r in clean_documents(spark, table, bench).collect()) == [3, 4]
     assert benchmark_leaks(spark, table, bench.limit(0)).count() == 0
+
+
+def test_short_items_in_passing_are_reported_but_drop_nothing(spark, documents):
+    table = documents([(1, "We went to Paris and, yes, it rained all day"), (2, "Paris"), (3, "Nothing here")])
+    bench = spark.createDataFrame([(1, "Paris"), (2, "Yes.")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(spark, table, bench).collect()} == {(1, 1), (1, 2), (2, 1)}
+    assert sorted(r.doc_id for r in clean_documents(spark, table, bench).collect()) == [1, 3]
