@@ -44,28 +44,43 @@ def _spans(messages: Column) -> Column:
     return F.aggregate(messages, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
 
 
+def _with_opening(parts: DataFrame, said: DataFrame) -> DataFrame:
+    """``parts`` with the system turns that open a dialogue at the head of each of its later parts too."""
+    order = F.struct("turn", "speaker", "text")
+    spoken = F.when(F.coalesce(F.col("speaker") != SYSTEM, F.lit(True)), order)
+    dialogue = F.struct("conv_id").alias("dialogue")
+    long = said.groupBy("conv_id").agg(F.min(spoken).alias("first"), F.min("part").alias("from"), F.max("part").alias("to"))
+    long = long.filter(F.col("from") < F.col("to")).select(dialogue, "first")
+    opening = said.filter(F.col("speaker") == SYSTEM).join(long, F.struct("conv_id") == F.col("dialogue")).filter(order < F.col("first"))
+    opening = opening.groupBy("dialogue").agg(F.sort_array(F.collect_list(F.struct("part", order.alias("turn")))).alias("opening"))
+    earlier = F.transform(F.filter("opening", lambda x: x["part"] < F.col("part")), lambda x: x["turn"])
+    turns = F.when(F.col("opening").isNull(), F.col("turns")).otherwise(F.concat(earlier, "turns"))
+    return parts.join(opening, F.struct("conv_id") == F.col("dialogue"), "left").select("conv_id", "part", turns.alias("turns"))
+
+
 def rotated_dialogues(
     turns: DataFrame, speaker_column: str = "role", part_turns: int = PART_TURNS
 ) -> DataFrame:
     """(conv_id, assistant, part, n_turns, text, learned): one text for each dialogue and speaker.
 
     ``turns`` has conv_id, turn, text and the speaker column.  System turns
-    belong to no speaker: they are kept in every text and never learned, and a
+    belong to no speaker: they are kept in every speaker's text and never learned, and a
     dialogue of system turns alone gives no text.  Null speakers are users
     without a name.  Exactly repeated turns count once; different texts with
     the same turn number follow in code-point order, null numbers first.
     Dialogues longer than ``part_turns`` turn numbers continue in the next
-    ``part``, so that no text grows without bound.
+    ``part``, so that no text grows without bound; each part begins with the
+    system turns that open the dialogue.
     """
     said = turns.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.col(speaker_column).alias("speaker"), "text"
     ).distinct()
     speakers = said.filter(F.col("speaker") != SYSTEM).select(F.struct("conv_id").alias("dialogue"), F.col("speaker").alias("assistant"))
-    part = F.floor(F.coalesce("turn", F.lit(0)) / part_turns)
-    parts = said.groupBy("conv_id", part.alias("part")).agg(
+    said = said.withColumn("part", F.floor(F.coalesce("turn", F.lit(0)) / part_turns))
+    parts = said.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")
     )
-    rotated = parts.join(speakers.distinct(), F.struct("conv_id") == F.col("dialogue"))
+    rotated = _with_opening(parts, said).join(speakers.distinct(), F.struct("conv_id") == F.col("dialogue"))
 
     def message(turn: Column) -> Column:
         learned = F.coalesce(turn["speaker"] == F.col("assistant"), F.lit(False))

@@ -76,6 +76,19 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert [bob.text[s.start : s.end] for s in bob.learned] == ["Hé < |im_end|><|im_end|>\n"]
 
 
+def test_each_part_of_a_long_dialogue_begins_with_its_system_turns(spark):
+    # Made-up chat turns.
+    rows = [(c, 0, "system", "Be kind.") for c in (1, None)] + [(c, k, "ann", f"Turn {k}") for c in (1, None) for k in range(1, 6)]
+    rows += [(1, 3, "system", "Be brief.")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {(r.conv_id, r.part): r for r in rotated_dialogues(turns, part_turns=2).collect()}
+    assert set(got) == {(c, part) for c in (1, None) for part in range(3)}
+    for r in got.values():
+        assert r.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") and r.text.count("Be kind.") == 1
+        assert "".join(r.text[s.start : s.end] for s in r.learned).count("Turn") == r.text.count("Turn")
+    assert [(got[1, part].n_turns, "Be brief." in got[1, part].text) for part in range(3)] == [(2, False), (4, True), (3, False)]
+
+
 def test_gradients_match_differences():
     draw = np.random.default_rng(0)
     model, x, starts, labels = AttentionModel(5), draw.normal(size=(9, 5)), np.array([0, 3, 4]), np.array([1.0, 0.0, 1.0])
