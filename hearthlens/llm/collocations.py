@@ -5,11 +5,11 @@ times.  Here each word writes one row: the window of five words that begins
 with it, padded where its piece of text ends.  The shorter phrases are the
 windows' beginnings, so a ROLLUP over the window's columns sums their counts.
 
-Most windows of a corpus are rare.  A phrase can only be frequent if all pairs
-of neighbouring words in it are, so a first pass counts pairs and windows end
-where a rare pair begins.  The frequent pairs are held as a bitmap of fixed
-size: pairs that share a bit make some windows longer than needed, never
-shorter, and no count depends on it.
+Most windows of a corpus are rare.  A phrase can only be frequent if its words
+and all pairs of neighbouring words in it are, so a first pass counts these, and
+windows end where a rare word or pair begins.  What is frequent is held as a
+bitmap of fixed size: words and pairs that share a bit make some windows longer
+than needed, never shorter, and no count depends on it.
 """
 
 from __future__ import annotations
@@ -33,8 +33,11 @@ TOP = 2000
 # A phrase goes if a longer one with this percentage of its occurrences contains it.
 INSIDE_PERCENT = 100
 
-# Bits in the map of frequent pairs: 8 MB, whatever the corpus.
-PAIR_BITS = 26
+# The first pass counts words and pairs by hashes of so many bits.
+HASH_BITS = 40
+
+# Bits in the map of what is frequent: 8 MB, whatever the corpus.
+MAP_BITS = 26
 
 # Phrases do not run across these marks and line ends; blanks and tabs separate words.
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -60,11 +63,11 @@ class _Words:
         pieces = np.cumsum(_ENDS_PIECE[data], dtype=np.int64)[first] if len(first) else first
         self.linked = (rows[1:] == rows[:-1]) & (pieces[1:] == pieces[:-1])
         seeds = np.array([xxhash.xxh64_intdigest(name.as_py()) for name in self.langs], np.uint64)
-        hashes = span_hashes(data, first, end)
-        # Place of each word's pair with the next in the map of pairs, from 1 on.
-        pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:] + seeds[self.lang_codes[:-1]]) if len(first) else hashes
-        self.pairs = (pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64) + 1
-        self.pair_hashes = pairs.view(np.int64)
+        spelled_hashes, lang_seeds = span_hashes(data, first, end), seeds[self.lang_codes]
+        shift = np.uint64(64 - HASH_BITS)
+        self.hashes = (mix(spelled_hashes + lang_seeds) >> shift).astype(np.int64)
+        pairs = mix(spelled_hashes[:-1] * np.uint64(3) + spelled_hashes[1:] + lang_seeds[1:])
+        self.pair_hashes = (pairs >> shift).astype(np.int64)
 
 
 def _each_part(batches: Iterator[pa.RecordBatch], ahead: int) -> Iterator[_Words]:
@@ -75,41 +78,48 @@ def _each_part(batches: Iterator[pa.RecordBatch], ahead: int) -> Iterator[_Words
                 yield found
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for words in _each_part(batches, 1):
-        pairs, counts = np.unique(words.pair_hashes[: words.n_own][words.linked[: words.n_own]], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts.astype(np.int64))], ["pair", "n"])
+        pairs = words.pair_hashes[: words.n_own][words.linked[: words.n_own]]
+        found, counts = np.unique(np.concatenate([words.hashes[: words.n_own], pairs]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts.astype(np.int64))], ["hash", "n"])
 
 
-def frequent_pairs(texts: DataFrame, least_count: int) -> np.ndarray:
-    """For every bit of the map, whether a frequent pair of neighbouring words may have it."""
-    counted = texts.mapInArrow(_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("pair", 64 - PAIR_BITS) + 1
+def frequent_map(texts: DataFrame, least_count: int) -> np.ndarray:
+    """A bitmap by the first bits of hashes: whether a frequent word or pair of neighbours may have them."""
+    counted = texts.mapInArrow(_words_and_pairs, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    bit = F.shiftright("hash", HASH_BITS - MAP_BITS) + 1
     maps = (
         counted.where(F.col("n") >= least_count)
         .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     )
-    held = np.zeros((1 << PAIR_BITS) // 8, np.uint8)
+    held = np.zeros((1 << MAP_BITS) // 8, np.uint8)
     for row in maps.toLocalIterator():
         bits = np.frombuffer(row.bits, np.uint8)
         held[(row.bucket - 1) * len(bits) :][: len(bits)] = bits
     return held
 
 
+def _is_set(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> (HASH_BITS - MAP_BITS)
+    return (held[bit >> 3] >> (bit & 7) & 1).astype(bool)
+
+
 def lead_windows(spark: SparkSession, texts: DataFrame, longest: int, least_count: int) -> DataFrame:
     """(lang, w1 .. w``longest``, n): windows that begin with each word of ``texts`` (lang, text), with counts.
 
-    A window ends with its piece of text or before a rare pair; its other columns are null.
+    A window ends with its piece of text or before a rare word or pair; its other columns are null.
     """
-    held = spark.sparkContext.broadcast(frequent_pairs(texts, least_count))
+    held = spark.sparkContext.broadcast(frequent_map(texts, least_count))
     names = [f"w{k + 1}" for k in range(longest)]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _each_part(batches, longest - 1):
-            bit = words.pairs - 1
-            goes_on = words.linked & (held.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
-            columns, inside = [words.codes[: words.n_own]], np.ones(words.n_own, bool)
+            frequent = _is_set(held.value, words.hashes)
+            goes_on = words.linked & frequent[1:] & _is_set(held.value, words.pair_hashes)
+            inside = frequent[: words.n_own].copy()
+            columns = [np.where(inside, words.codes[: words.n_own], -1)]
             for k in range(1, longest):
                 reach = max(0, min(words.n_own, len(words.codes) - k))
                 inside[reach:] = False
