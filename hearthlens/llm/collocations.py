@@ -5,16 +5,17 @@ times.  Here each word writes one row: the window of five words that begins
 with it, padded where its piece of text ends.  The shorter phrases are the
 windows' beginnings, so a ROLLUP over the window's columns sums their counts.
 
-Most windows of a corpus are rare.  A phrase can only be frequent if its words
-and all pairs of neighbouring words in it are, so a first pass counts these, and
-windows end where a rare word or pair begins.  What is frequent is held as a
-bitmap of fixed size: words and pairs that share a bit make some windows longer
-than needed, never shorter, and no count depends on it.
+Most windows of a corpus are rare.  A phrase can only be frequent if all words,
+pairs and triples of neighbours in it are, so windows end where a rare one
+begins.  Two passes before count hashes of words and pairs, then of the triples
+of frequent pairs.  What is frequent is held as a bitmap of fixed size: runs of
+words that share a bit make some windows longer than needed, never shorter, and
+no count depends on it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ TOP = 2000
 # A phrase goes if a longer one with this percentage of its occurrences contains it.
 INSIDE_PERCENT = 100
 
-# The first pass counts words and pairs by hashes of so many bits.
+# Words, pairs and triples are first counted by hashes of so many bits.
 HASH_BITS = 40
 
 # Bits in the map of what is frequent: 8 MB, whatever the corpus.
@@ -63,11 +64,22 @@ class _Words:
         pieces = np.cumsum(_ENDS_PIECE[data], dtype=np.int64)[first] if len(first) else first
         self.linked = (rows[1:] == rows[:-1]) & (pieces[1:] == pieces[:-1])
         seeds = np.array([xxhash.xxh64_intdigest(name.as_py()) for name in self.langs], np.uint64)
-        spelled_hashes, lang_seeds = span_hashes(data, first, end), seeds[self.lang_codes]
-        shift = np.uint64(64 - HASH_BITS)
-        self.hashes = (mix(spelled_hashes + lang_seeds) >> shift).astype(np.int64)
-        pairs = mix(spelled_hashes[:-1] * np.uint64(3) + spelled_hashes[1:] + lang_seeds[1:])
-        self.pair_hashes = (pairs >> shift).astype(np.int64)
+        self._hashes = mix(span_hashes(data, first, end) + seeds[self.lang_codes])
+
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, whether ``size`` words of its piece begin with it, and the hash of these."""
+        hashes, whole = self._hashes.copy(), np.ones(len(self._hashes), bool)
+        for k in range(1, size):
+            hashes[:-k] = mix(hashes[:-k]) + self._hashes[k:]
+            whole[-k:] = False
+            whole[:-k] &= self.linked[k - 1 :]
+        return whole, (mix(hashes) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+
+    def frequent_runs(self, size: int, held: np.ndarray) -> np.ndarray:
+        """Which words begin a run of ``size`` words that ``held``, the bitmap of frequent ones, has."""
+        whole, hashes = self.runs(size)
+        bit = hashes >> (HASH_BITS - MAP_BITS)
+        return whole & (held[bit >> 3] >> (bit & 7) & 1).astype(bool)
 
 
 def _each_part(batches: Iterator[pa.RecordBatch], ahead: int) -> Iterator[_Words]:
@@ -78,16 +90,15 @@ def _each_part(batches: Iterator[pa.RecordBatch], ahead: int) -> Iterator[_Words
                 yield found
 
 
-def _words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _each_part(batches, 1):
-        pairs = words.pair_hashes[: words.n_own][words.linked[: words.n_own]]
-        found, counts = np.unique(np.concatenate([words.hashes[: words.n_own], pairs]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts.astype(np.int64))], ["hash", "n"])
+def _frequent_hashes(texts: DataFrame, find: Callable[[_Words], list[np.ndarray]], ahead: int, least_count: int) -> np.ndarray:
+    """Bitmap of the hashes that ``find`` returns ``least_count`` times and more in all texts."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _each_part(batches, ahead):
+            found, counts = np.unique(np.concatenate(find(words)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts.astype(np.int64))], ["hash", "n"])
 
-def frequent_map(texts: DataFrame, least_count: int) -> np.ndarray:
-    """A bitmap by the first bits of hashes: whether a frequent word or pair of neighbours may have them."""
-    counted = texts.mapInArrow(_words_and_pairs, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     bit = F.shiftright("hash", HASH_BITS - MAP_BITS) + 1
     maps = (
         counted.where(F.col("n") >= least_count)
@@ -101,29 +112,42 @@ def frequent_map(texts: DataFrame, least_count: int) -> np.ndarray:
     return held
 
 
-def _is_set(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes >> (HASH_BITS - MAP_BITS)
-    return (held[bit >> 3] >> (bit & 7) & 1).astype(bool)
+def frequent_runs(spark: SparkSession, texts: DataFrame, least_count: int) -> np.ndarray:
+    """Bitmap of the words, pairs and triples of neighbours that may be frequent."""
+
+    def words_and_pairs(words: _Words) -> list[np.ndarray]:
+        return [hashes[: words.n_own][whole[: words.n_own]] for whole, hashes in map(words.runs, (1, 2))]
+
+    first = _frequent_hashes(texts, words_and_pairs, 1, least_count)
+    held = spark.sparkContext.broadcast(first)
+
+    def triples(words: _Words) -> list[np.ndarray]:
+        whole, hashes = words.runs(3)
+        pairs = words.frequent_runs(2, held.value)
+        whole[:-1] &= pairs[:-1] & pairs[1:]
+        return [hashes[: words.n_own][whole[: words.n_own]]]
+
+    return first | _frequent_hashes(texts, triples, 2, least_count)
 
 
 def lead_windows(spark: SparkSession, texts: DataFrame, longest: int, least_count: int) -> DataFrame:
     """(lang, w1 .. w``longest``, n): windows that begin with each word of ``texts`` (lang, text), with counts.
 
-    A window ends with its piece of text or before a rare word or pair; its other columns are null.
+    A window ends with its piece of text or before a rare run of words; its other columns are null.
     """
-    held = spark.sparkContext.broadcast(frequent_map(texts, least_count))
+    held = spark.sparkContext.broadcast(frequent_runs(spark, texts, least_count))
     names = [f"w{k + 1}" for k in range(longest)]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _each_part(batches, longest - 1):
-            frequent = _is_set(held.value, words.hashes)
-            goes_on = words.linked & frequent[1:] & _is_set(held.value, words.pair_hashes)
-            inside = frequent[: words.n_own].copy()
-            columns = [np.where(inside, words.codes[: words.n_own], -1)]
-            for k in range(1, longest):
-                reach = max(0, min(words.n_own, len(words.codes) - k))
-                inside[reach:] = False
-                inside[:reach] &= goes_on[k - 1 :][:reach]
+            goes_on = [words.frequent_runs(size, held.value) for size in (1, 2, 3)]
+            inside, columns = np.ones(words.n_own, bool), []
+            for k in range(longest):
+                # The word k places on belongs to the window if it ends a frequent run of up to three words.
+                size = min(k + 1, 3)
+                ends = goes_on[size - 1][k + 1 - size :][: words.n_own]
+                inside[len(ends) :] = False
+                inside[: len(ends)] &= ends
                 column = np.full(words.n_own, -1, np.int32)
                 column[inside] = words.codes[np.flatnonzero(inside) + k]
                 columns.append(column)
