@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlens.llm.word_cache import CachedEncoder, text_segments
+from hearthlens.llm.batch_encoder import BatchEncoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -41,10 +41,15 @@ BATCH_BYTES = 8 << 20
 _PIECE = pa.schema([("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(zip(*rows, strict=True), _PIECE.types, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in columns], schema=_PIECE)
+
+
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> CachedEncoder:
+def _encoder(definition: str) -> BatchEncoder:
     """One encoder a worker process: its cache serves all tasks that the worker runs."""
-    return CachedEncoder(definition)
+    return BatchEncoder(definition)
 
 
 class OpenSequences:
@@ -98,16 +103,17 @@ def token_pieces(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, held, size = _encoder(definition.value), [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = b"".join(map(encoder.encode, text_segments(text.as_py() or ""))) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+                ids += end
                 cuts = [0, *range(len(ids) % width or width, len(ids) + 1, width)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    held.append({"id": doc_id.as_py(), "piece": piece, "start": a // 4, "length": (b - a) // 4, "ids": ids[a:b]})
+                    held.append((doc_id, piece, a // 4, (b - a) // 4, ids[a:b]))
                     size += b - a
                     if size > BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(held, _PIECE)
+                        yield _batch(held)
                         held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, _PIECE)
+        if held:
+            yield _batch(held)
 
     return documents.mapInArrow(encode, "id long, piece int, start long, length long, ids binary")
 

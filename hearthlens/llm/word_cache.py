@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
 
 from tokenizers import Tokenizer
 
@@ -69,20 +68,3 @@ class CachedEncoder:
         if len(self._pieces) > self._most:
             self._pieces = _Pieces(self._tokenizer)
         return b"".join(map(self._pieces.__getitem__, text.replace(" ", "\0 ").split("\0")))
-
-
-def text_segments(text: str, most: int = 1 << 20) -> Iterator[str]:
-    """``text`` in segments of about ``most`` characters whose ids, one after the other, are those of the text.
-
-    Cuts lie before single blanks between visible characters, where every token ends.
-    """
-    start = 0
-    while len(text) - start > most:
-        cut = text.find(" ", start + most)
-        while cut > 0 and (text[cut - 1].isspace() or text[cut + 1 : cut + 2].isspace() or cut + 1 == len(text)):
-            cut = text.find(" ", cut + 1)
-        if cut < 0:
-            break
-        yield text[start:cut]
-        start = cut
-    yield text[start:]

@@ -6,11 +6,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from hearthlens.llm.batch_encoder import BatchEncoder, text_segments
 from hearthlens.llm.sequence_packing import OpenSequences, packed_pieces, packed_sequences
-from hearthlens.llm.word_cache import text_segments
 
 
 @pytest.fixture()
@@ -88,3 +89,13 @@ def test_segments_encode_like_the_whole_text(tokenizer_file):
     assert len(parts) > 20 and "".join(parts) == text
     ids = [k for part in parts for k in tokenizer.encode(part, add_special_tokens=False).ids]
     assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_batches_encode_like_the_tokenizer(tokenizer_file):
+    tokenizer, draw = Tokenizer.from_file(tokenizer_file), random.Random(4)
+    bits = [*" \n aB1é²',.…“日-\0ß_٣😀́", "'s", "'re", "  ", "\t", "\x85", "<|endoftext|>", " word", " 12"]
+    texts = ["".join(draw.choices(bits, k=draw.randrange(25))) for _ in range(4000)] + [None, "long text, " * 500_000]
+    with open(tokenizer_file, encoding="utf-8") as file:
+        got = list(BatchEncoder(file.read(), most=300).encode(pa.array(texts)))
+    for text, ids in zip(texts, got, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
