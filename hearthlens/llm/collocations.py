@@ -40,6 +40,9 @@ HASH_BITS = 40
 # Bits in the map of what is frequent: 8 MB, whatever the corpus.
 MAP_BITS = 26
 
+# A task sums the windows of its texts while there are fewer different ones than this.
+HELD_WINDOWS = 1_000_000
+
 # Phrases do not run across these marks and line ends; blanks and tabs separate words.
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _SEPARATORS = _ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
@@ -138,7 +141,7 @@ def lead_windows(spark: SparkSession, texts: DataFrame, longest: int, least_coun
     held = spark.sparkContext.broadcast(frequent_runs(spark, texts, least_count))
     names = [f"w{k + 1}" for k in range(longest)]
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _each_part(batches, longest - 1):
             goes_on = [words.frequent_runs(size, held.value) for size in (1, 2, 3)]
             inside, columns = np.ones(words.n_own, bool), []
@@ -157,8 +160,21 @@ def lead_windows(spark: SparkSession, texts: DataFrame, longest: int, least_coun
             for name in names:
                 codes = counted[name].to_numpy()
                 spelled.append(words.spellings.take(pa.array(codes, mask=codes < 0)).cast(pa.string()))
-            out = pa.RecordBatch.from_arrays([*spelled, counted["count_all"].combine_chunks()], ["lang", *names, "n"])
-            yield out
+            yield pa.RecordBatch.from_arrays([*spelled, counted["count_all"].combine_chunks()], ["lang", *names, "n"])
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in counted_windows(batches):
+            held, n_held = [*held, batch], n_held + batch.num_rows
+            if n_held > HELD_WINDOWS:
+                yield from summed(held)
+                held, n_held = [], 0
+        if held:
+            yield from summed(held)
+
+    def summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).group_by(["lang", *names], use_threads=False).aggregate([("n", "sum")])
+        return table.rename_columns(["lang", *names, "n"]).to_batches(max_chunksize=100_000)
 
     return texts.mapInArrow(windows, ", ".join(f"{name} string" for name in ["lang", *names]) + ", n long")
 
