@@ -802,6 +802,43 @@ FROM (WITH {_before_cutoff(ALL_CTES)} SELECT market_id, observation_date, afford
 FULL OUTER JOIN (WITH {ALL_CTES} SELECT market_id, observation_date, affordability_index FROM mart_affordability_index) n
   ON o.market_id = n.market_id AND o.observation_date = n.observation_date"""
 
+HOME_PRICE_TO_INCOME = f"""
+WITH {ALL_CTES},
+priced AS (
+    SELECT r.*, m.market_id
+    FROM redfin_market_tracker r
+    JOIN markets m ON CASE WHEN r.REGION_TYPE = 'metro'
+                           THEN length(m.redfin_region_filter) > 0 AND contains(r.REGION, m.redfin_region_filter)
+                           ELSE r.PARENT_METRO_REGION = m.market_name END
+    WHERE r.PROPERTY_TYPE = 'All Residential' AND r.PERIOD_BEGIN >= '2015-01-01'
+),
+latest AS (
+    SELECT *, TRY_CAST(nullif(MEDIAN_SALE_PRICE, 'NaN') AS DOUBLE) AS price FROM priced
+    QUALIFY row_number() OVER (
+        PARTITION BY market_id, TABLE_ID, PERIOD_BEGIN ORDER BY landed_at DESC, source_file DESC) = 1
+)
+SELECT l.market_id, l.TABLE_ID AS table_id, a.observation_date, l.REGION_TYPE AS region_type, l.REGION AS region,
+       l.price AS median_sale_price, a.median_household_income, l.price / a.median_household_income AS price_to_income
+FROM latest l
+JOIN acs_metric_pivot a ON a.market_id = l.market_id AND a.observation_date = CAST(l.PERIOD_BEGIN AS DATE)
+WHERE l.price IS NOT NULL AND a.median_household_income <> 0"""
+
+ZIP_RENT_VS_BUY = f"""
+WITH {ZILLOW_CTE.replace("zori_wide z JOIN", "zori_wide z LEFT JOIN")},
+prices AS (
+    SELECT TABLE_ID AS table_id, CAST(PERIOD_BEGIN AS DATE) AS observation_date,
+           substr(REGION, strpos(REGION, 'Zip Code: ') + 10) AS zip_code,
+           TRY_CAST(nullif(MEDIAN_SALE_PRICE, 'NaN') AS DOUBLE) AS median_sale_price
+    FROM redfin_market_tracker
+    WHERE REGION_TYPE = 'zip' AND PROPERTY_TYPE = 'All Residential' AND PERIOD_BEGIN >= '2015-01-01' AND REGION IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY TABLE_ID, PERIOD_BEGIN ORDER BY landed_at DESC, source_file DESC) = 1
+)
+SELECT z.region_id, p.table_id, p.observation_date, p.zip_code, z.market_id, z.value AS asking_rent_usd,
+       p.median_sale_price, p.median_sale_price / nullif(z.value * 12, 0) AS price_to_rent
+FROM zillow_raw z
+JOIN prices p ON p.zip_code = z.region_name AND p.observation_date = date_trunc('month', z.observation_date)
+WHERE p.median_sale_price IS NOT NULL"""
+
 REFERENCE_SQL = {
     "ingest_fred_observations": INGEST_FRED_OBSERVATIONS,
     "ingest_bls_laus": INGEST_BLS_LAUS,
@@ -862,6 +899,8 @@ REFERENCE_SQL = {
     "ingest_all_feeds": INGEST_ALL_FEEDS,
     "missing_value_tokens": MISSING_VALUE_TOKENS,
     "affordability_restatements": AFFORDABILITY_RESTATEMENTS,
+    "home_price_to_income": HOME_PRICE_TO_INCOME,
+    "zip_rent_vs_buy": ZIP_RENT_VS_BUY,
 }
 
 

@@ -1,5 +1,5 @@
-"""Pipeline jobs: feed ingest with upsert, incremental merge, the monthly refresh
-and index restatements.
+"""Pipeline jobs: feed ingest with upsert, incremental merge, backfills, the monthly
+refresh with its report, and index restatements.
 
 Raw tables and marts live in a warehouse folder of versioned Parquet tables
 (see ``operators.versioned``).  Upserts are idempotent, so a job that stops
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 from hearthlens.operators.upsert import merge, merge_counts, upsert_into
 from hearthlens.operators.versioned import Warehouse
 from hearthlens.plans import checks, ingest
-from hearthlens.plans.feeds import FEED_ORDER, FEEDS
+from hearthlens.plans.feeds import FEED_ORDER, FEEDS, MART_FEEDS
 from hearthlens.plans.marts import (
     DEFAULT_WEIGHTS,
     KEY,
@@ -49,6 +51,22 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
+REFRESH_SCHEMA = "kind string, name string, status string, row_count long, failed_inputs string, reason string"
+BACKFILL_START = dt.date(2014, 1, 1)
+
+
+@dataclass(frozen=True)
+class FeedOutcome:
+    """What one feed loaded (distinct upsert keys), or why it was stopped."""
+
+    feed: str
+    rows: int | None = None
+    reason: str | None = None
+
+    @property
+    def status(self) -> str:
+        return "succeeded" if self.reason is None else "failed"
+
 
 class LoadError(RuntimeError):
     """Writing a validated feed to its raw table failed; the job stops."""
@@ -58,39 +76,39 @@ def _batch(landing: Landing, feed: str, as_of: dt.datetime) -> DataFrame:
     return ingest.feed_rows(landing, feed, as_of).drop(ingest.ORDER)
 
 
-def run_ingest(
-    spark: SparkSession,
-    landing: Landing,
-    warehouse: Warehouse,
-    source: str | None = None,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-) -> DataFrame:
-    """Ingest all feeds (or ``source``), upsert each into its raw table, report per feed.
+def load_feeds(
+    landing: Landing, warehouse: Warehouse, feeds: Sequence[str] = FEED_ORDER, as_of: dt.datetime = DEFAULT_AS_OF
+) -> list[FeedOutcome]:
+    """Ingest ``feeds`` and upsert each into its raw table.
 
     Each batch is decoded once and staged in the warehouse; validation and
     the merge read the staged copy, so the landed payloads are not decoded
     twice.  A feed whose extract or validation fails is reported failed and
-    not loaded; the others still run.  A failed load raises ``LoadError``.
+    not loaded, so its table keeps its earlier rows; the others still run.  A
+    failed load raises ``LoadError``.
     """
-    feeds = FEED_ORDER if source is None else (source,)
-    if source is not None and source not in FEEDS:
-        raise ValueError(f"unknown feed {source!r}")
-    report = []
+    outcomes = []
     for feed in feeds:
         spec = FEEDS[feed]
         try:
             batch = ingest.stage_batch(warehouse, feed, _batch(landing, feed, as_of))
-            rows = ingest.validated_count(feed, batch)
+            rows = ingest.validated_count(feed, batch, landing)
         except Exception as exc:  # an extract failure is reported and the job goes on
             log.warning("feed %s failed: %s", feed, exc)
-            report.append((feed, spec.raw_table, "failed", None))
+            reason = next((line for line in str(exc).splitlines() if line.strip()), type(exc).__name__)
+            outcomes.append(FeedOutcome(feed, reason=reason))
             continue
         try:
             upsert_into(warehouse.table(spec.raw_table), batch, spec.keys)
         except Exception as exc:
             raise LoadError(f"loading {feed} into {spec.raw_table} failed") from exc
-        report.append((feed, spec.raw_table, "succeeded", rows))
-    return spark.createDataFrame(report, STATUS_SCHEMA)
+        outcomes.append(FeedOutcome(feed, rows))
+    return outcomes
+
+
+def ingest_report(spark: SparkSession, outcomes: Sequence[FeedOutcome]) -> DataFrame:
+    """One status row per feed."""
+    return spark.createDataFrame([(o.feed, FEEDS[o.feed].raw_table, o.status, o.rows) for o in outcomes], STATUS_SCHEMA)
 
 
 def ingest_all_feeds(
@@ -101,18 +119,19 @@ def ingest_all_feeds(
     as_of: dt.datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Ingest and upsert all six feeds, or only ``source``; one status row per feed."""
+    if source is not None and source not in FEEDS:
+        raise ValueError(f"unknown feed {source!r}")
     store = Warehouse(spark, warehouse or new_run_folder(spark, "warehouse"))
-    return run_ingest(spark, Landing(spark, landing_dir), store, source, as_of)
+    feeds = FEED_ORDER if source is None else (source,)
+    return ingest_report(spark, load_feeds(Landing(spark, landing_dir), store, feeds, as_of))
 
 
 def read_raw(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The six raw tables of a warehouse, keyed by feed."""
+    """The six raw tables of a warehouse, keyed by feed; a feed that never loaded has no rows."""
     raw = {}
     for feed in FEED_ORDER:
         df = warehouse.read(FEEDS[feed].raw_table)
-        if df is None:
-            raise RuntimeError(f"raw table {FEEDS[feed].raw_table} has not been loaded")
-        raw[feed] = df
+        raw[feed] = df if df is not None else warehouse.spark.createDataFrame([], FEEDS[feed].schema)
     return raw
 
 
@@ -153,24 +172,27 @@ def merge_latest_run(
     return store.replace("merge_report", report)
 
 
-def monthly_refresh(
-    spark: SparkSession,
-    landing_dir: str,
-    warehouse: str | None = None,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-    start: dt.date = SPINE_START,
-) -> DataFrame:
-    """Ingest, stage, rebuild the four marts, run the checks; returns the affordability mart.
+def refresh_outcome(spark: SparkSession, outcomes: Sequence[FeedOutcome], mart_rows: dict[str, int]) -> DataFrame:
+    """One row per feed and per mart; a mart is stale if it uses a feed that failed."""
+    failed = {o.feed for o in outcomes if o.status == "failed"}
+    rows = [("feed", o.feed, o.status, o.rows, None, o.reason) for o in outcomes]
+    for mart, count in mart_rows.items():
+        stale = ",".join(sorted(failed.intersection(MART_FEEDS[mart])))
+        rows.append(("mart", mart, "stale" if stale else "current", count, stale or None, None))
+    return spark.createDataFrame(rows, REFRESH_SCHEMA)
+
+
+def refresh(landing: Landing, store: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, start: dt.date = SPINE_START) -> None:
+    """Ingest all feeds, rebuild the four marts, run the checks, and write all of it to ``store``.
 
     The monthly mart is written once and the other marts read it back;
     marts are rebuilt in full because index scores use the range of all
-    months.  The status of every feed is written as ``ingest_report``: marts
-    of a feed that failed rest on its older rows.  Check failures are written
-    to their report and do not hold back the marts.
+    months.  Marts of a feed that failed rest on its older rows; ``refresh_run_report``
+    names them.  Check failures are written to their report and do not hold
+    back the marts.
     """
-    store = Warehouse(spark, warehouse or new_run_folder(spark, "refresh"))
-    landing = Landing(spark, landing_dir)
-    store.replace("ingest_report", run_ingest(spark, landing, store, None, as_of))
+    outcomes = load_feeds(landing, store, FEED_ORDER, as_of)
+    store.replace("ingest_report", ingest_report(store.spark, outcomes))
     staging = staging_from_raw(read_raw(store), landing.markets)
     for name, view in staging.views().items():
         view.createOrReplaceTempView(name)
@@ -178,10 +200,69 @@ def monthly_refresh(
     burden = store.replace("mart_rent_burden", rent_burden(monthly))
     supply = store.replace("mart_supply_demand", supply_demand(monthly))
     index = store.replace("mart_affordability_index", affordability_index(monthly, DEFAULT_WEIGHTS))
+    written = dict(zip(MART_FEEDS, (monthly, burden, supply, index), strict=True))
+    counts = {name: mart.count() for name, mart in written.items()}
+    store.replace("refresh_run_report", refresh_outcome(store.spark, outcomes, counts))
     marts = Marts(monthly, burden, supply, index)
     store.replace("declared_checks_report", checks.declared_checks(staging, marts))
     store.replace("source_freshness", checks.freshness(read_raw(store), as_of))
-    return index
+
+
+def monthly_refresh(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse: str | None = None,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    start: dt.date = SPINE_START,
+) -> DataFrame:
+    """The scheduled job: refresh everything and return the affordability mart."""
+    store = Warehouse(spark, warehouse or new_run_folder(spark, "refresh"))
+    refresh(Landing(spark, landing_dir), store, as_of, start)
+    return store.read("mart_affordability_index")
+
+
+def refresh_run_report(
+    spark: SparkSession, landing_dir: str, warehouse: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run the monthly refresh; return what each feed loaded and which marts rest on old data."""
+    store = Warehouse(spark, warehouse or new_run_folder(spark, "refresh"))
+    refresh(Landing(spark, landing_dir), store, as_of)
+    return store.read("refresh_run_report")
+
+
+def backfill_history(
+    spark: SparkSession,
+    landing_dir: str,
+    start: dt.date = BACKFILL_START,
+    warehouse: str | None = None,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Add the observations from ``start`` (a 1 January) on to all raw tables; report what each feed gained.
+
+    Only observations older than the usual first date are merged, so the rows
+    from then on stay as they were, and a later ``start`` adds and deletes
+    nothing.  Raw tables that ``warehouse`` lacks are built first.
+    """
+    store = Warehouse(spark, warehouse or new_run_folder(spark, "backfill"))
+    landing = Landing(spark, landing_dir)
+    missing = [feed for feed in FEED_ORDER if not store.table(FEEDS[feed].raw_table).exists()]
+    for outcome in load_feeds(landing, store, missing, as_of):
+        if outcome.reason:
+            raise RuntimeError(f"{outcome.feed}: {outcome.reason}")
+    report = []
+    for feed in FEED_ORDER:
+        spec = FEEDS[feed]
+        table = store.table(spec.raw_table)
+        rows = ingest.feed_rows(landing, feed, as_of, start).drop(ingest.ORDER)
+        older = ingest.stage_batch(store, feed, rows.filter(F.col("observation_date") < F.lit(ingest.FIRST_OBSERVATION)))
+        before = table.read()
+        n_before = before.count()
+        after = upsert_into(table, older, spec.keys) if ingest.validated_count(feed, older, landing) else before
+        n_after, first = after.agg(F.count("*"), F.min("observation_date")).first()
+        report.append((feed, n_before, n_after - n_before, n_after, first))
+    return spark.createDataFrame(
+        report, "feed string, rows_before long, rows_added long, rows_after long, first_observation_date date"
+    )
 
 
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:

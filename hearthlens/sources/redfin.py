@@ -13,7 +13,6 @@ from hearthlens.functions.parsing import lenient_double
 from hearthlens.operators.reshape import melt
 
 ALL_RESIDENTIAL = "All Residential"
-FIRST_PERIOD = "2015-01-01"
 MISSING_TOKENS = ("", "NA", "NaN")
 # The six ingested metrics: metric name, source column, unit.
 METRICS = (

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from hearthlens.plans import checks, ingest, marts, refresh, reports, serving, staging_jobs
+from hearthlens.plans import checks, home_prices, ingest, marts, refresh, reports, serving, staging_jobs
 from hearthlens.streaming import upserts
 from hearthlens.plans.reference_sql import REFERENCE_SQL
 from tests.frames import diff, rows_of, spark_rows
@@ -76,6 +76,8 @@ JOBS = {
     "ingest_all_feeds": refresh.ingest_all_feeds,
     "missing_value_tokens": reports.missing_value_tokens,
     "affordability_restatements": refresh.affordability_restatements,
+    "home_price_to_income": home_prices.home_price_to_income,
+    "zip_rent_vs_buy": home_prices.zip_rent_vs_buy,
 }
 
 
@@ -101,7 +103,7 @@ def test_matches_reference(spark, sf001, name):
     compare(spark, sf001, name)
 
 
-@pytest.mark.parametrize("name", ["ingest_acs_estimates", "ingest_bls_laus", "ingest_zillow_zori", "mart_affordability_index"])
+@pytest.mark.parametrize("name", ["ingest_acs_estimates", "ingest_bls_laus", "ingest_zillow_zori", "mart_affordability_index", "home_price_to_income", "zip_rent_vs_buy"])
 def test_matches_reference_on_odd_rows(spark, name):
     from tests.conftest import data_root
 
