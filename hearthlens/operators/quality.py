@@ -17,24 +17,33 @@ def status_of(failures: Column) -> Column:
     return F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail"))
 
 
-def _rows(agg: DataFrame, model: str, names: Sequence[str], label: str = "column_name") -> DataFrame:
-    cells = [F.struct(F.lit(c).alias(label), F.col(f"`{c}`").alias("failures")) for c in names]
-    return agg.select(F.lit(model).alias("model"), F.inline(F.array(*cells)))
+def column_checks(
+    df: DataFrame, model: str, filled: Sequence[str] = (), accepted: Sequence[tuple[str, Sequence[str]]] = ()
+) -> DataFrame:
+    """All checks of a table's columns in one pass, one row each.
+
+    ``not_null`` counts the rows where a column of ``filled`` is NULL,
+    ``accepted_values`` those whose non-NULL value is outside the list given
+    with the column (exact, case-sensitive).
+    """
+    tests = [("not_null", c, F.col(c).isNull()) for c in filled]
+    tests += [("accepted_values", c, F.col(c).isNotNull() & ~F.col(c).isin(list(values))) for c, values in accepted]
+    agg = df.agg(*[F.count_if(test).alias(f"_{k}") for k, (_, _, test) in enumerate(tests)])
+    cells = [
+        F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("kind"), F.col(f"_{k}").alias("failures"))
+        for k, (kind, column, _) in enumerate(tests)
+    ]
+    return agg.select(F.lit(model).alias("model"), F.inline(F.array(*cells))).withColumn("status", status_of(F.col("failures")))
 
 
 def not_null_checks(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
     """One row per column: rows where it is NULL."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    out = _rows(agg, model, columns)
-    return out.select("model", "column_name", "failures", status_of(F.col("failures")).alias("status"))
+    return column_checks(df, model, columns).drop("kind")
 
 
 def accepted_values_check(df: DataFrame, model: str, column: str, values: Sequence[str]) -> DataFrame:
-    """Rows whose non-NULL ``column`` is outside ``values`` (exact, case-sensitive)."""
-    c = F.col(column)
-    agg = df.agg(F.count_if(c.isNotNull() & ~c.isin(list(values))).alias(column))
-    out = _rows(agg, model, [column])
-    return out.select("model", "column_name", "failures", status_of(F.col("failures")).alias("status"))
+    """Rows whose non-NULL ``column`` is outside ``values``."""
+    return column_checks(df, model, accepted=[(column, values)]).drop("kind")
 
 
 def unique_check(df: DataFrame, model: str, keys: Sequence[str]) -> DataFrame:

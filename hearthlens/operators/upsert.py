@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlens.operators.dedupe import keep_last
 from hearthlens.operators.versioned import VersionedTable
 
 
@@ -24,20 +23,6 @@ def merge(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> Da
     return kept.unionByName(batch.select(*target.columns))
 
 
-def merge_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], landed: str = "loaded_at") -> DataFrame:
-    """Upsert where, per key, the row that ``landed`` last wins; the batch wins ties.
-
-    Used when batches may arrive out of landing order: an older landing that
-    arrives late does not overwrite a newer value, and re-applying a batch
-    changes nothing.  The result has the target's columns, so streams and
-    batch jobs can write the same table.
-    """
-    if target is None:
-        return batch
-    old, new = target.withColumn("_turn", F.lit(0)), batch.select(*target.columns).withColumn("_turn", F.lit(1))
-    return keep_last(old.unionByName(new), keys, [landed, "_turn"]).select(*target.columns)
-
-
 def merge_counts(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], merged: DataFrame) -> DataFrame:
     """One-row DataFrame with batch size, inserts, updates and the merged size.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthlens.operators.matching import substring_matches
 from hearthlens.operators.quality import (
-    accepted_values_check,
+    column_checks,
     freshness_check,
     not_null_checks,
     unique_check,
@@ -77,14 +77,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def staging_checks(staging: Staging) -> DataFrame:
-    views = staging.views()
-    return _union([not_null_checks(views[name], name, cols) for name, cols in STAGING_NOT_NULL.items()])
-
-
-def accepted_checks(staging: Staging) -> DataFrame:
-    views = staging.views()
-    return _union([accepted_values_check(views[v], v, c, vals) for v, c, vals in ACCEPTED_VALUES])
+def staging_checks(staging: Staging, not_null: bool = True, accepted: bool = True) -> DataFrame:
+    """The declared checks of one or both kinds on the staging views; each view is read once."""
+    reports = []
+    for name, columns in STAGING_NOT_NULL.items():
+        values = [(column, allowed) for view, column, allowed in ACCEPTED_VALUES if view == name and accepted]
+        if not_null or values:
+            reports.append(column_checks(staging.view(name), name, columns if not_null else (), values))
+    return _union(reports)
 
 
 def mart_checks(marts: Marts) -> DataFrame:
@@ -101,28 +101,20 @@ def unique_checks(marts: Marts) -> DataFrame:
 
 def declared_checks(staging: Staging, marts: Marts) -> DataFrame:
     """All 45 declared checks: 25 + 4 on staging, 12 + 4 on the marts."""
-    def kind(df: DataFrame, label: str) -> DataFrame:
-        return df.select("model", "column_name", F.lit(label).alias("kind"), "failures", "status")
-
-    unique = unique_checks(marts).withColumn("column_name", F.lit("observation_date"))
-    return _union(
-        [
-            kind(staging_checks(staging), "not_null"),
-            kind(accepted_checks(staging), "accepted_values"),
-            kind(mart_checks(marts), "not_null"),
-            kind(unique, "unique"),
-        ]
-    )
+    filled = mart_checks(marts).withColumn("kind", F.lit("not_null"))
+    unique = unique_checks(marts).withColumns({"column_name": F.lit("observation_date"), "kind": F.lit("unique")})
+    columns = ["model", "column_name", "kind", "failures", "status"]
+    return _union([part.select(*columns) for part in (staging_checks(staging), filled, unique)])
 
 
 def staging_not_null_checks(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 25 declared not-null checks on the staging views."""
-    return staging_checks(staging_from_landing(Landing(spark, landing_dir)))
+    return staging_checks(staging_from_landing(Landing(spark, landing_dir)), accepted=False).drop("kind")
 
 
 def accepted_values_checks(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 4 declared accepted-values checks on the staging views."""
-    return accepted_checks(staging_from_landing(Landing(spark, landing_dir)))
+    return staging_checks(staging_from_landing(Landing(spark, landing_dir)), not_null=False).drop("kind")
 
 
 def mart_not_null_checks(spark: SparkSession, landing_dir: str) -> DataFrame:

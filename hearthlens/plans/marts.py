@@ -11,7 +11,9 @@ market's months, which grow with the calendar, not with the data.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from hearthlens.operators.reshape import pivot_max
 from hearthlens.operators.timeseries import by_date
 from hearthlens.operators.versioned import Warehouse
 from hearthlens.plans import ingest
+from hearthlens.plans.feeds import FEED_ORDER, MART_FEEDS
 from hearthlens.plans.staging import Staging, staging_from_landing
 from hearthlens.session import new_run_folder
 from hearthlens.sources.landing import Landing
@@ -165,33 +168,57 @@ def permits_by_month(stg_permits: DataFrame) -> DataFrame:
 
 # --- marts -------------------------------------------------------------------------
 
-def monthly_housing_metrics(
-    staging: Staging, markets: DataFrame, start: dt.date = SPINE_START, as_of: dt.datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """Every series aligned on each market's month spine; empty months kept."""
-    spine = month_spine(markets.select("market_id"), start, as_of)
-    tracker = redfin_metric_pivot(staging.redfin).select(
-        *KEY, *[F.col(out).alias(f"metro_{out}") for out, _ in TRACKER_METRICS]
-    )
-    labour = bls_metric_pivot(staging.bls_laus).select(
-        *KEY, *[F.col(out).alias(f"county_{out}") for out, _ in LABOUR_METRICS]
-    )
-    survey = acs_metric_pivot(staging.acs_estimates).select(
+def _tracker_by_month(staging: Staging) -> DataFrame:
+    return redfin_metric_pivot(staging.redfin).select(*KEY, *[F.col(out).alias(f"metro_{out}") for out, _ in TRACKER_METRICS])
+
+
+def _labour_by_month(staging: Staging) -> DataFrame:
+    return bls_metric_pivot(staging.bls_laus).select(*KEY, *[F.col(out).alias(f"county_{out}") for out, _ in LABOUR_METRICS])
+
+
+def _survey_by_month(staging: Staging) -> DataFrame:
+    return acs_metric_pivot(staging.acs_estimates).select(
         *KEY,
         *[F.col(out).alias(f"county_{out}") for out, _ in SURVEY_METRICS],
         F.col("acs_is_forward_filled").alias("county_acs_is_forward_filled"),
     )
-    rent = zip_median_rent(staging.zillow_zori).select(
+
+
+def _rent_by_month(staging: Staging) -> DataFrame:
+    return zip_median_rent(staging.zillow_zori).select(
         *KEY, F.col("median_asking_rent_usd").alias("zip_median_asking_rent_usd"), "zip_count"
     )
-    joined = (
-        spine.join(cpi_by_month(staging.fred_cpi), "observation_date", "left")
-        .join(permits_by_month(staging.fred_permits), KEY, "left")
-        .join(tracker, KEY, "left")
-        .join(labour, KEY, "left")
-        .join(survey, KEY, "left")
-        .join(rent, KEY, "left")
-    )
+
+
+# What each feed adds to the monthly mart: its join keys and its monthly rows.
+MONTHLY_PARTS: dict[str, tuple[list[str], Callable[[Staging], DataFrame]]] = {
+    "fred_cpi": (["observation_date"], lambda staging: cpi_by_month(staging.fred_cpi)),
+    "fred_permits": (KEY, lambda staging: permits_by_month(staging.fred_permits)),
+    "redfin": (KEY, _tracker_by_month),
+    "bls_laus": (KEY, _labour_by_month),
+    "acs_estimates": (KEY, _survey_by_month),
+    "zillow_zori": (KEY, _rent_by_month),
+}
+MONTHLY_TYPES = {"county_acs_is_forward_filled": "boolean", "zip_count": "long"}
+
+
+def monthly_housing_metrics(
+    staging: Staging,
+    markets: DataFrame,
+    start: dt.date = SPINE_START,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    feeds: Collection[str] = FEED_ORDER,
+) -> DataFrame:
+    """Every series aligned on each market's month spine; empty months kept.
+
+    The columns of feeds left out of ``feeds`` are NULL, and their tables are not opened.
+    """
+    joined = month_spine(markets.select("market_id"), start, as_of)
+    for feed, (keys, rows) in MONTHLY_PARTS.items():
+        if feed in feeds:
+            joined = joined.join(rows(staging), keys, "left")
+    empty = [c for c in MONTHLY_COLUMNS if c not in joined.columns]
+    joined = joined.withColumns({c: F.lit(None).cast(MONTHLY_TYPES.get(c, "double")) for c in empty})
     return joined.select(*MONTHLY_COLUMNS)
 
 
@@ -308,48 +335,75 @@ class Marts:
     supply_demand: DataFrame
     affordability: DataFrame
 
+    def monthly_with(self, *feeds: str) -> DataFrame:
+        """The monthly mart for a job that reads the columns of ``feeds`` alone."""
+        return self.monthly
+
+
+class LandingMarts:
+    """The marts as lazy plans over landed feeds, each over those that it uses."""
+
+    def __init__(self, monthly_of: Callable[[Collection[str]], DataFrame], weights: tuple[float, float, float, float]):
+        self._monthly_of, self._weights = monthly_of, weights
+
+    def monthly_with(self, *feeds: str) -> DataFrame:
+        return self._monthly_of(feeds)
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return self._monthly_of(FEED_ORDER)
+
+    @cached_property
+    def rent_burden(self) -> DataFrame:
+        return rent_burden(self._monthly_of(MART_FEEDS["mart_rent_burden"]))
+
+    @cached_property
+    def supply_demand(self) -> DataFrame:
+        return supply_demand(self._monthly_of(MART_FEEDS["mart_supply_demand"]))
+
+    @cached_property
+    def affordability(self) -> DataFrame:
+        return affordability_index(self._monthly_of(MART_FEEDS["mart_affordability_index"]), self._weights)
+
 
 def marts_over(monthly: DataFrame, weights: tuple[float, float, float, float] = DEFAULT_WEIGHTS) -> Marts:
     """The three marts that read the monthly mart, over a given monthly mart."""
     return Marts(monthly, rent_burden(monthly), supply_demand(monthly), affordability_index(monthly, weights))
 
 
-def build_marts(
-    staging: Staging,
-    markets: DataFrame,
-    start: dt.date = SPINE_START,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-    weights: tuple[float, float, float, float] = DEFAULT_WEIGHTS,
-) -> Marts:
-    """All four marts as lazy plans over the staging views."""
-    return marts_over(monthly_housing_metrics(staging, markets, start, as_of), weights)
-
-
 def marts_from_landing(
     landing: Landing, start: dt.date = SPINE_START, as_of: dt.datetime = DEFAULT_AS_OF, weights=DEFAULT_WEIGHTS
-) -> Marts:
-    """Lazy marts; a job reading one of them lets Catalyst drop the feeds it does not use."""
+) -> LandingMarts:
+    """Lazy marts; a job opens only the feeds of those that it reads."""
     return landing.memo(
         ("marts", start, as_of, tuple(weights)),
-        lambda: build_marts(staging_from_landing(landing, as_of), landing.markets, start, as_of, weights),
+        lambda: LandingMarts(
+            lambda feeds: monthly_housing_metrics(staging_from_landing(landing, as_of), landing.markets, start, as_of, feeds),
+            weights,
+        ),
     )
 
 
 def written_marts(
-    landing: Landing, start: dt.date = SPINE_START, as_of: dt.datetime = DEFAULT_AS_OF, weights=DEFAULT_WEIGHTS
+    landing: Landing,
+    start: dt.date = SPINE_START,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    weights=DEFAULT_WEIGHTS,
+    feeds: Collection[str] = FEED_ORDER,
 ) -> Marts:
     """Marts over a monthly mart written once to the shared folder.
 
     For jobs that read several marts: every mart derives from the monthly
     mart, so writing it once (it is small next to the landed feeds) keeps
     each feed from being decoded again for every mart, and cuts the lineage.
+    Only ``feeds`` are read; columns of the others are NULL.
     """
     def build() -> Marts:
-        monthly_plan = monthly_housing_metrics(staging_from_landing(landing, as_of), landing.markets, start, as_of)
+        monthly_plan = monthly_housing_metrics(staging_from_landing(landing, as_of), landing.markets, start, as_of, feeds)
         store = Warehouse(landing.spark, new_run_folder(landing.spark, "monthly"))
         return marts_over(store.replace("mart_monthly_housing_metrics", monthly_plan), weights)
 
-    return landing.memo(("written-marts", start, as_of, tuple(weights)), build)
+    return landing.memo(("written-marts", start, as_of, tuple(weights), tuple(feeds)), build)
 
 
 # --- jobs ------------------------------------------------------------------------

@@ -230,7 +230,7 @@ def prior_year(monthly: DataFrame) -> DataFrame:
 
 def same_month_last_year_rent(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """Median rent against the same calendar month a year earlier."""
-    return prior_year(load_marts(spark, landing_dir, warehouse).monthly)
+    return prior_year(load_marts(spark, landing_dir, warehouse).monthly_with("zillow_zori"))
 
 
 def trailing_permits(monthly: DataFrame, rows: int = 12) -> DataFrame:
@@ -241,7 +241,7 @@ def trailing_permits(monthly: DataFrame, rows: int = 12) -> DataFrame:
 
 def trailing_12m_permits(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """Sum of the latest twelve reported permit values at every reporting month."""
-    return trailing_permits(load_marts(spark, landing_dir, warehouse).monthly)
+    return trailing_permits(load_marts(spark, landing_dir, warehouse).monthly_with("fred_permits"))
 
 
 MONTHLY_METRICS = [c for c in MONTHLY_COLUMNS if c not in ("market_id", "observation_date", "county_acs_is_forward_filled", "zip_count")]

@@ -7,6 +7,8 @@ it.  Dashboard series round half to even.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from hearthlens.operators.calendar import year_range
 from hearthlens.operators.reshape import melt
 from hearthlens.operators.timeseries import by_date, forward_fill, latest_row, latest_with_value
 from hearthlens.operators.versioned import Warehouse
-from hearthlens.plans.marts import KEY, Marts, marts_from_landing, written_marts
+from hearthlens.plans.feeds import FEED_ORDER, MART_FEEDS
+from hearthlens.plans.marts import KEY, LandingMarts, Marts, marts_from_landing, written_marts
 from hearthlens.sources.landing import Landing
 
 DEFAULT_RANGE = (2015, 2026)
@@ -27,12 +30,14 @@ MART_TABLES = {
 }
 
 
-def load_marts(spark: SparkSession, landing_dir: str, warehouse: str | None = None, several: bool = False) -> Marts:
+def load_marts(
+    spark: SparkSession, landing_dir: str, warehouse: str | None = None, written: Collection[str] = ()
+) -> Marts | LandingMarts:
     """The marts from ``warehouse`` when it holds them, else built from the landing.
 
-    A job reading one mart gets lazy plans, so Catalyst drops the feeds that
-    mart does not use; a job reading ``several`` gets marts over a monthly
-    mart written once.
+    A job reading one mart gets lazy plans over the feeds of that mart; a job
+    reading several names the feeds of all of them in ``written`` and gets
+    marts over a monthly mart written once.
     """
     if warehouse is not None:
         store = Warehouse(spark, warehouse)
@@ -40,7 +45,7 @@ def load_marts(spark: SparkSession, landing_dir: str, warehouse: str | None = No
         if all(df is not None for df in found.values()):
             return Marts(**found)
     landing = Landing(spark, landing_dir)
-    return written_marts(landing) if several else marts_from_landing(landing)
+    return written_marts(landing, feeds=written) if written else marts_from_landing(landing)
 
 
 def _ordered(df: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def summary(marts: Marts, markets: DataFrame) -> DataFrame:
 
 def api_summary(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """Latest figures of every mart, one row per market."""
-    return summary(load_marts(spark, landing_dir, warehouse, several=True), Landing(spark, landing_dir).markets)
+    return summary(load_marts(spark, landing_dir, warehouse, FEED_ORDER), Landing(spark, landing_dir).markets)
 
 
 # --- dashboard ---------------------------------------------------------------------
@@ -151,7 +156,7 @@ def kpis(marts: Marts) -> DataFrame:
 
 def overview_kpis(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """Latest rent and its year-over-year change, burden, index and trailing permits."""
-    return kpis(load_marts(spark, landing_dir, warehouse, several=True))
+    return kpis(load_marts(spark, landing_dir, warehouse, MART_FEEDS["mart_affordability_index"]))
 
 
 def _in_range(df: DataFrame, lo: int, hi: int) -> DataFrame:
@@ -187,7 +192,7 @@ def rent_vs_cpi_rebased(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Rent against CPI, both indexed to 100 at their first value in the year range."""
-    return rebased(load_marts(spark, landing_dir, warehouse).monthly, lo, hi)
+    return rebased(load_marts(spark, landing_dir, warehouse).monthly_with("zillow_zori", "fred_cpi"), lo, hi)
 
 
 def _observed_yoy(series_key) -> Column:
@@ -217,7 +222,7 @@ def rent_trends_yoy(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Rent level and year-over-year rent and CPI growth on observed rows in range."""
-    return trends(load_marts(spark, landing_dir, warehouse).monthly, lo, hi)
+    return trends(load_marts(spark, landing_dir, warehouse).monthly_with("zillow_zori", "fred_cpi"), lo, hi)
 
 
 def labour(monthly: DataFrame, lo: int, hi: int) -> DataFrame:
@@ -255,7 +260,7 @@ def labor_vs_rent_yoy(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Unemployment and labour force, with padded labour-force and rent growth."""
-    return labour(load_marts(spark, landing_dir, warehouse).monthly, lo, hi)
+    return labour(load_marts(spark, landing_dir, warehouse).monthly_with("zillow_zori", "bls_laus"), lo, hi)
 
 
 def charts(marts: Marts, lo: int, hi: int) -> DataFrame:
@@ -280,4 +285,4 @@ def chart_series(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Chart points per market, series and month inside the year range."""
-    return charts(load_marts(spark, landing_dir, warehouse, several=True), lo, hi)
+    return charts(load_marts(spark, landing_dir, warehouse, MART_FEEDS["mart_affordability_index"]), lo, hi)

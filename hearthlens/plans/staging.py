@@ -153,6 +153,10 @@ class Staging:
     def redfin(self) -> DataFrame:
         return stg_redfin(self._raw("redfin"))
 
+    def view(self, name: str) -> DataFrame:
+        """One view by its name, such as ``stg_redfin``."""
+        return getattr(self, name.removeprefix("stg_"))
+
     def views(self) -> dict[str, DataFrame]:
         return {
             "stg_fred_cpi": self.fred_cpi,

@@ -1,12 +1,11 @@
 """Streaming upserts into the raw tables, resumable after a stop.
 
-Landed files, or folders of part files, are read as a file stream; every
-micro-batch is decoded exactly as the batch ingest does and merged into the
-same versioned raw tables with ``merge_latest``, so that the landing time
-decides the winner per key, never the order of arrival.  Merging a batch twice
-changes nothing, so a replayed micro-batch needs no bookkeeping, and a new
-checkpoint on an old warehouse loses nothing.  The stream's own checkpoint
-records which files were consumed.
+Landed files, or folders of part files, are read as a file stream.  Every
+micro-batch is decoded exactly as the batch ingest does and waits in an inbox;
+a run merges its inbox once, into the same versioned raw tables.  The landing
+order decides the winner per key, never the order of arrival, so merging rows
+twice changes nothing and a new checkpoint on an old warehouse loses nothing.
+The stream's own checkpoint records which files were consumed.
 """
 
 from __future__ import annotations
@@ -14,16 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlens.operators.upsert import merge_latest
 from hearthlens.operators.versioned import Warehouse
 from hearthlens.plans import ingest
+from hearthlens.plans.feeds import FEEDS
 from hearthlens.session import new_run_folder
 from hearthlens.sources import fred
+from hearthlens.streaming.inbox import Inbox, merge_landed
 
-FRED_KEYS = ["series_id", "observation_date"]
-TRACKER_KEYS = ["market_id", "region_id", "observation_date", "metric_name"]
-FRED_TABLES = {"fred_cpi": "FRED_CPI_RAW", "fred_permits": "FRED_PERMITS_RAW"}
-TRACKER_TABLE = "REDFIN_RAW"
+FRED_FEEDS = ("fred_cpi", "fred_permits")
 QUARANTINE = "FRED_REJECTED_PAYLOADS"
 
 
@@ -42,20 +39,27 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def fred_batch_rows(payloads: DataFrame) -> DataFrame:
-    """Decoded, in-batch deduplicated FRED rows with their landing order."""
-    return ingest.fred_rows_from(payloads)
+def merge_waiting(warehouse: Warehouse, feed: str, inbox: Inbox) -> None:
+    """Check and merge the micro-batches that wait in the inbox into the feed's raw table."""
+    rows, last = inbox.waiting()
+    if rows is None:
+        return
+    spec = FEEDS[feed]
+    if not rows.isEmpty():
+        ingest.validated_count(feed, rows)
+    merge_landed(warehouse.table(spec.raw_table), warehouse.table(f"_landed_{spec.raw_table}"), rows, spec.keys)
+    inbox.taken(last)
 
 
-def apply_fred_batch(warehouse: Warehouse, payloads: DataFrame) -> None:
-    bad = fred.parse_payloads(payloads).filter(~F.col("is_valid")).select("payload_id", "series_id", "fetched_at")
-    rejected = warehouse.table(QUARANTINE)
-    earlier = rejected.read()
-    rejected.write(bad if earlier is None else earlier.unionByName(bad).distinct())
-    rows = fred_batch_rows(payloads).drop(ingest.ORDER)
-    for feed, table_name in FRED_TABLES.items():
-        table = warehouse.table(table_name)
-        table.write(merge_latest(table.read(), rows.filter(F.col("feed") == feed).drop("feed"), FRED_KEYS))
+def merge_rejected(warehouse: Warehouse, inbox: Inbox) -> None:
+    """Add the payloads that could not be parsed to those of earlier runs, each once."""
+    bad, last = inbox.waiting()
+    if bad is None:
+        return
+    table = warehouse.table(QUARANTINE)
+    earlier = table.read()
+    table.write((bad if earlier is None else earlier.unionByName(bad)).distinct())
+    inbox.taken(last)
 
 
 def stream_fred(
@@ -65,14 +69,27 @@ def stream_fred(
     """Run the payload stream to the end of the available files; return the raw rows."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
     stream = _stream(spark, folder, pattern, schema, files_per_batch)
-    _run(stream, lambda df, _: apply_fred_batch(warehouse, df), checkpoint)
+    rejected = Inbox(warehouse, "fred_rejected", checkpoint)
+    inboxes = {feed: Inbox(warehouse, feed, checkpoint) for feed in FRED_FEEDS}
+
+    def receive(payloads: DataFrame, batch_id: int) -> None:
+        bad = fred.parse_payloads(payloads).filter(~F.col("is_valid"))
+        rejected.add(batch_id, bad.select("payload_id", "series_id", "fetched_at"))
+        rows = ingest.fred_rows_from(payloads)
+        for feed, inbox in inboxes.items():
+            inbox.add(batch_id, rows.filter(F.col("feed") == feed).drop("feed"))
+
+    _run(stream, receive, checkpoint)
+    merge_rejected(warehouse, rejected)
+    for feed, inbox in inboxes.items():
+        merge_waiting(warehouse, feed, inbox)
     return fred_raw(warehouse)
 
 
 def fred_raw(warehouse: Warehouse) -> DataFrame:
     parts = []
-    for feed, table_name in FRED_TABLES.items():
-        df = warehouse.read(table_name)
+    for feed in FRED_FEEDS:
+        df = warehouse.read(FEEDS[feed].raw_table)
         if df is not None:
             parts.append(df.select(F.lit(feed).alias("feed"), "*"))
     out = parts[0]
@@ -91,19 +108,16 @@ def stream_fred_upserts(
     return stream_fred(spark, landing_dir, store, checkpoint or f"{root}/_checkpoint", pattern, files_per_batch)
 
 
-def apply_tracker_batch(warehouse: Warehouse, markets: DataFrame, rows: DataFrame) -> None:
-    table = warehouse.table(TRACKER_TABLE)
-    table.write(merge_latest(table.read(), ingest.redfin_rows_from(rows, markets).drop(ingest.ORDER), TRACKER_KEYS))
-
-
 def stream_tracker(
     spark: SparkSession, folder: str, markets: DataFrame, warehouse: Warehouse, checkpoint: str,
     pattern: str = "redfin_market_tracker*.parquet", files_per_batch: int = 1,
 ) -> DataFrame:
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
     stream = _stream(spark, folder, pattern, schema, files_per_batch)
-    _run(stream, lambda df, _: apply_tracker_batch(warehouse, markets, df), checkpoint)
-    return warehouse.read(TRACKER_TABLE)
+    inbox = Inbox(warehouse, "redfin", checkpoint)
+    _run(stream, lambda rows, batch_id: inbox.add(batch_id, ingest.redfin_rows_from(rows, markets)), checkpoint)
+    merge_waiting(warehouse, "redfin", inbox)
+    return warehouse.read(FEEDS["redfin"].raw_table)
 
 
 def stream_tracker_upserts(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -11,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthlens.operators.dedupe import keep_last
-from hearthlens.operators.upsert import merge, merge_counts, merge_latest
+from hearthlens.operators.upsert import merge, merge_counts
 from hearthlens.operators.versioned import VersionedTable, Warehouse
 from hearthlens.plans import ingest, refresh
 from hearthlens.streaming import upserts
+from hearthlens.streaming.inbox import merge_landed
 from tests.frames import rows_of, spark_rows
 
 
@@ -49,11 +51,12 @@ def test_merge_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_merge_latest_ignores_arrival_order(spark):
-    older = spark.createDataFrame([("a", 1, 10)], "k string, v long, loaded_at int")
-    newer = spark.createDataFrame([("a", 2, 20)], "k string, v long, loaded_at int")
-    one = merge_latest(merge_latest(None, newer, ["k"]), older, ["k"])
-    assert [tuple(r) for r in one.collect()] == [("a", 2, 20)]
+def test_merges_in_landing_order_ignore_the_order_of_arrival(spark, scratch):
+    table, marks = VersionedTable(spark, f"{scratch}/t"), VersionedTable(spark, f"{scratch}/m")
+    for value, landed, kept in ((2, 20, 2), (1, 10, 2), (3, 30, 3)):
+        row = spark.sql(f"select 'a' k, {value} v, {landed} loaded_at, struct({landed} as landed_at, 'f' as source_file) _order")
+        merge_landed(table, marks, row, ["k"])
+        assert [r.v for r in table.read().collect()] == [kept]
 
 
 def test_versions_skip_uncommitted_folders(spark, scratch):
@@ -123,6 +126,37 @@ def test_streams_and_batch_jobs_share_tables_and_lose_nothing(spark, scratch):
     assert [r.value for r in store.read("FRED_CPI_RAW").collect()] == [20.0]
 
 
+def test_equal_fetch_times_are_decided_by_payload_id_in_any_order_of_arrival(spark, scratch):
+    # Made-up payloads, all fetched at the same moment.
+    def land(name, payload_id, value):
+        text = '{"observations": [{"date": "2020-01-01", "value": "%s"}]}' % value
+        rows = [(payload_id, "CPIRNT00SA", dt.datetime(2026, 1, 1), text)]
+        frame = spark.createDataFrame(rows, "payload_id long, series_id string, fetched_at timestamp, payload string")
+        frame.write.parquet(f"{scratch}/landed/fred_payloads-{name}.parquet")
+
+    store = Warehouse(spark, f"{scratch}/wh")
+    for name, payload_id, value, kept in (("a", 5, "20", 20.0), ("b", 3, "10", 20.0), ("c", 7, "30", 30.0), ("d", 6, "40", 30.0)):
+        land(name, payload_id, value)
+        upserts.stream_fred_upserts(spark, f"{scratch}/landed", store.root, pattern="fred_payloads-*.parquet")
+        assert [r.value for r in store.read("FRED_CPI_RAW").collect()] == [kept]
+
+
+def test_a_run_rewrites_the_table_once_and_takes_what_a_stopped_run_left(spark, sf0001, scratch):
+    landed = f"{scratch}/landed"
+    _split(spark, sf0001, "fred_payloads", landed, 3, "fetched_at")
+    store = Warehouse(spark, f"{scratch}/wh")
+    checkpoint = f"{scratch}/checkpoint"
+    with pytest.MonkeyPatch.context() as stopped:
+        stopped.setattr(upserts, "merge_waiting", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            upserts.stream_fred_upserts(spark, landed, store.root, checkpoint, "fred_payloads-*.parquet")
+    assert store.read("FRED_CPI_RAW") is None
+    out = upserts.stream_fred_upserts(spark, landed, store.root, checkpoint, "fred_payloads-*.parquet")
+    assert len(store.table("FRED_CPI_RAW").versions()) == 1
+    expected = ingest.ingest_fred_observations(spark, sf0001)
+    assert rows_of(spark_rows(out), expected.columns) == rows_of(spark_rows(expected), expected.columns)
+
+
 def test_a_batch_with_missing_required_values_or_no_rows_is_not_loaded(spark, scratch):
     columns = "source string, observation_date date, geography string, unit string, loaded_at timestamp, region_id string, survey_year int"
     empty = spark.createDataFrame([], columns)
