@@ -9,7 +9,9 @@ same path of tags, classes and ids.  A node's importance has two sides:
   stands on one page only is worth 1; one on all pages is worth 0.
 
 Repeated texts go from every page, inside articles too, if they or their node
-as a whole have low importance; what is left is the page's text.  Copies and
+as a whole have low importance; what is left is the page's text.  A heading or
+label is judged together with the text below it, so that "Ingredients" stays
+above different lists.  Copies and
 near copies of a page count as one page, so an article that a site carries many
 times is not taken for a template (L. Yi, B. Liu, X. Li, Eliminating Noisy
 Information in Web Pages for Data Mining, 2003).
@@ -21,10 +23,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlens.llm.page_tree import MAIN_TAGS, page_blocks
+from hearthlens.llm.page_tree import page_blocks
 from hearthlens.llm.staging import staged
 from hearthlens.llm.url_rules import url_host
 
@@ -41,27 +43,32 @@ LEAST_SHARE_INSIDE = 0.5
 COPIED_SHARE = 0.8
 
 
-_BLOCKS = pa.list_(pa.struct([("node", pa.int64()), ("open", pa.bool_()), ("text", pa.string())]))
+_BLOCKS = pa.list_(pa.struct([("node", pa.int64()), ("open", pa.bool_()), ("content", pa.int64()), ("text", pa.string())]))
 
 
-def _is_main(path: str) -> bool:
-    return any(part.partition(".")[0] in MAIN_TAGS for part in path.split("/"))
+def _signed(digest: int) -> int:
+    return digest - 2**63
+
+
+def _page_hash() -> Column:
+    return F.xxhash64(F.transform("blocks", lambda block: block["text"]))
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The blocks of each page but those that markup names as noise; ``open`` ones are outside of a main element."""
-    nodes: dict[str, tuple[int, bool]] = {}
+    """The blocks of each page but those that markup names as noise.
+
+    ``open`` ones are outside of a main element; ``content`` stands for the node and what is judged as one text.
+    """
     for batch in batches:
         pages = []
         for html in batch.column("html"):
-            blocks = []
-            for path, noise, text in page_blocks(html.as_py()):
-                if not noise:
-                    if path not in nodes:
-                        nodes[path] = (xxhash.xxh64_intdigest(path) - 2**63, not _is_main(path))
-                    node, is_open = nodes[path]
-                    blocks.append({"node": node, "open": is_open, "text": text})
-            pages.append(blocks)
+            blocks, below = [], ""
+            for block in reversed([block for block in page_blocks(html.as_py()) if not block.noise]):
+                judged = f"{block.text}\n{below}" if block.label else block.text
+                content = _signed(xxhash.xxh64_intdigest(judged, block.node))
+                blocks.append({"node": _signed(block.node), "open": not block.inside_main, "content": content, "text": block.text})
+                below = str(content) if block.label else block.text
+            pages.append(blocks[::-1])
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_key"), batch.column("host"), pa.array(pages, _BLOCKS)], ["page_key", "host", "blocks"]
         )
@@ -78,13 +85,11 @@ def _copy_weights(spark: SparkSession, blocks: DataFrame) -> DataFrame:
 
 
 def unimportant_texts(spark: SparkSession, parsed: DataFrame) -> DataFrame:
-    """(site, texts): hashes of node and text, for what repeats over the pages of each host."""
-    page = F.xxhash64(F.transform("blocks", lambda block: block["text"]))
+    """(site, of_page, texts): what goes from each page because it repeats over the pages of its host."""
     all_open = F.forall("blocks", lambda block: block["open"])
-    blocks = parsed.select("host", page.alias("page"), all_open.alias("all_open"), F.explode("blocks").alias("block"))
+    blocks = parsed.select("host", _page_hash().alias("page"), all_open.alias("all_open"), F.explode("blocks").alias("block"))
     own_text, size = F.col("all_open") | ~F.col("block.open"), F.length("block.text").cast("long")
-    content = F.xxhash64("block.node", "block.text").alias("content")
-    blocks = blocks.select("host", "page", "block.node", "block.open", content, own_text.alias("own_text"), size.alias("size")).distinct()
+    blocks = blocks.select("host", "page", "block.node", "block.open", "block.content", own_text.alias("own_text"), size.alias("size")).distinct()
     blocks = staged(spark, blocks, "page-texts")
     weight = F.coalesce("weight", F.lit(1.0)).alias("weight")
     blocks = blocks.join(_copy_weights(spark, blocks), ["host", "page"], "left").select("host", "page", "node", "open", "content", weight)
@@ -101,7 +106,8 @@ def unimportant_texts(spark: SparkSession, parsed: DataFrame) -> DataFrame:
     repeated = seen.filter("n >= 2").join(nodes, ["host", "node"]).filter(F.col("open") | (F.col("n") >= LEAST_SHARE_INSIDE * F.col("pages")))
     importance = 1 - F.greatest("repetition", F.log("n")) / F.log("pages")
     low = repeated.filter(importance < LEAST_IMPORTANCE * F.least(F.lit(1.0), F.col("pages") / MANY_PAGES))
-    return low.groupBy(F.col("host").alias("site")).agg(F.collect_set("content").alias("texts"))
+    gone = blocks.select("host", "page", "content").join(low.select("host", "content").distinct(), ["host", "content"])
+    return gone.groupBy(F.col("host").alias("site"), F.col("page").alias("of_page")).agg(F.collect_set("content").alias("texts"))
 
 
 def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -114,13 +120,12 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """
     key, host = F.struct("page_id", "url").alias("page_key"), F.coalesce(url_host(F.col("url")), F.lit("")).alias("host")
     sites = pages.select(key, host, "html")
-    schema = f"page_key {sites.schema['page_key'].dataType.simpleString()}, host string, blocks array<struct<node:long,open:boolean,text:string>>"
+    schema = f"page_key {sites.schema['page_key'].dataType.simpleString()}, host string, blocks array<struct<node:long,open:boolean,content:long,text:string>>"
     parsed = staged(spark, sites.mapInArrow(_parsed, schema), "page-blocks")
     low = staged(spark, unimportant_texts(spark, parsed), "style-nodes")
-    content = lambda block: F.xxhash64(block["node"], block["text"])
-    important = F.filter("blocks", lambda block: ~F.coalesce(F.array_contains("texts", content(block)), F.lit(False)))
+    important = F.filter("blocks", lambda block: ~F.coalesce(F.array_contains("texts", block["content"]), F.lit(False)))
     text = F.array_join(F.transform(important, lambda block: block["text"]), "\n")
-    return parsed.join(low, F.col("host") == F.col("site"), "left").select("page_key.*", text.alias("text"))
+    return parsed.join(low, (F.col("host") == F.col("site")) & (_page_hash() == F.col("of_page")), "left").select("page_key.*", text.alias("text"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from hearthlens.llm.attention_model import AttentionModel
@@ -49,7 +51,7 @@ def test_small_sites_lose_what_is_on_all_their_pages(spark):
 
 
 def test_names_and_forms_around_the_main_text_do_not_remove_it():
-    kept = lambda html: [text for _, noise, text in page_blocks(html) if not noise]
+    kept = lambda html: [block.text for block in page_blocks(html) if not block.noise]
     article = "<article><h1>Title</h1><p>A long enough text</p></article>"
     comments = "<div id='comments'><article><p>First!</p></article></div>"
     for around in ("<div class='content with-sidebar'>", "<div class='no-sidebar'>", "<div class='elementor-widget-wrap'>", "<form>"):
@@ -60,6 +62,24 @@ def test_names_and_forms_around_the_main_text_do_not_remove_it():
     assert kept(f"{article}<div class='comments'>{'much more to say ' * 9}</div>") == ["Title", "A long enough text"]
 
 
+def test_titles_and_subheadings_of_articles_stay(spark):
+    # Made-up recipes that share their subheadings.
+    recipe = (
+        "<article><h1 class='post-header'>Cake {k}</h1><p>Install our app now</p><h2>Ingredients</h2><ul><li>{k} eggs</li></ul>"
+        "<h2>Method</h2><h3>First</h3><p class='social-policy'>Whisk {k} times</p><p class='ad-banner'>Buy {k} pans</p></article>"
+    )
+    rows = [(k, f"http://site.org/{k}", recipe.replace("{k}", str(k))) for k in range(20)]
+    got = {r.page_id: r.text for r in main_texts(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Cake {k}\nIngredients\n{k} eggs\nMethod\nFirst\nWhisk {k} times" for k in range(20)}
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    for html in ("<div class='menu'>x" * 50_000, "<b>x" * 50_000, "<div>x</span>" * 50_000):
+        start = time.process_time()
+        assert page_blocks(html)
+        assert time.process_time() - start < 5
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé <|im_end|>"), (1, 3, "ann", None), (1, 1, "ann", "Hi"), (2, None, None, "x"), (3, 0, "system", "only")]
