@@ -150,6 +150,8 @@ def clean_documents(spark: SparkSession, documents: DataFrame, benchmark: DataFr
 
     A document that mentions an item of fewer than five words in passing stays.
     """
-    keyed = documents.withColumn("leak_key", F.xxhash64("doc_id", "text"))
-    leaks = benchmark_leaks(spark, keyed, benchmark, id_column="leak_key", in_passing=False).select("leak_key").distinct()
-    return keyed.join(leaks, "leak_key", "left_anti").select(*documents.columns)
+    key = F.xxhash64("doc_id", "text").alias("row_key")
+    leaks = benchmark_leaks(spark, documents.select(key, "text"), benchmark, id_column="row_key", in_passing=False)
+    # Whole rows travel as one column, whatever the names of theirs.
+    keyed = documents.select(F.struct(*documents.columns).alias("row"), key)
+    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select("row.*")

@@ -126,7 +126,8 @@ def mixed_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``documents`` with every row as often as the mix takes it."""
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     mixed = mix_repeats(spark, sized, cycling_weights(documents)).filter("repeats > 0")
-    repeats = mixed.groupBy(F.struct("doc_id", "source").alias("mix_key")).agg(F.max("repeats").alias("mix_repeats"))
-    taken = documents.join(repeats, F.struct("doc_id", "source") == F.col("mix_key"))
-    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix_repeats")))
-    return taken.select(*documents.columns, times.alias("mix_copy")).drop("mix_copy")
+    repeats = mixed.groupBy(F.struct("doc_id", "source").alias("key")).agg(F.max("repeats").alias("repeats"))
+    # Whole rows travel as one column, whatever the names of theirs.
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    taken = rows.join(repeats, F.struct("row.doc_id", "row.source") == F.col("key"))
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats")))).select("row.*")

@@ -222,9 +222,11 @@ def one_of_each_class(spark: SparkSession, documents: DataFrame, id_column: str
     A null id counts as the smallest.  Rows without a word all stay; of exactly
     repeated rows one stays.
     """
-    keyed, texts = _keyed(documents, id_column, text_column)
+    # Whole rows travel as one column, whatever the names of theirs.
+    key = F.xxhash64(id_column, text_column).alias("row_key")
+    keyed, texts = documents.select(key, F.struct(*documents.columns).alias("row")), documents.select(key, F.col(text_column).alias("text"))
     classes = staged(spark, near_duplicate_classes(spark, texts), "classes")
-    members = keyed.select("row_key", F.col(id_column).alias("id")).join(classes, "row_key")
+    members = documents.select(key, F.col(id_column).alias("id")).join(classes, "row_key")
     first = members.groupBy("class_key").agg(F.min(F.struct("id", "row_key")).alias("first"))
     dropped = classes.join(first, "class_key").filter("row_key != first.row_key").select("row_key")
     kept = keyed.join(dropped, "row_key", "left_anti")
@@ -232,7 +234,7 @@ def one_of_each_class(spark: SparkSession, documents: DataFrame, id_column: str
     if not repeated.isEmpty():
         again = kept.join(repeated.select("row_key"), "row_key").dropDuplicates(["row_key"]).select(*kept.columns)
         kept = kept.join(repeated, "row_key", "left_anti").select(*again.columns).union(again)
-    return kept.select(*documents.columns)
+    return kept.select("row.*")
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -168,5 +168,6 @@ def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def kept_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the quality rules keep."""
     rejected = judged_documents(spark, documents).filter("not kept").select("row_key").distinct()
-    keyed = documents.withColumn("row_key", F.xxhash64("doc_id", "text", "lang", "source"))
-    return keyed.join(rejected, "row_key", "left_anti").select(*documents.columns)
+    # Whole rows travel as one column, whatever the names of theirs.
+    keyed = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("doc_id", "text", "lang", "source").alias("row_key"))
+    return keyed.join(rejected, "row_key", "left_anti").select("row.*")

@@ -10,6 +10,7 @@ import numpy as np
 
 from hearthlens.llm.decontamination import benchmark_leaks, clean_documents
 from hearthlens.llm.mixing import cycling_weights, mix_repeats, mixed_documents, source_targets
+from hearthlens.llm.near_duplicates import one_of_each_class
 from hearthlens.llm.outlier_rules import judged_documents, kept_documents
 from hearthlens.llm.sharding import shard_of, shuffled_shards
 from hearthlens.llm.string_tiling import tiles
@@ -150,3 +151,20 @@ def test_short_items_in_passing_are_reported_but_drop_nothing(spark, documents):
     bench = spark.createDataFrame([(1, "Paris"), (2, "Yes.")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(spark, table, bench).collect()} == {(1, 1), (1, 2), (2, 1)}
     assert sorted(r.doc_id for r in clean_documents(spark, table, bench).collect()) == [1, 3]
+
+
+def test_stages_keep_columns_whatever_their_names(spark):
+    # Words that are spread evenly, so that the rules see nothing unusual.
+    text = lambda k: " ".join(f"word{(k * 31 + j * 7) % 97}" for j in range(80))
+    names = ["row_key", "leak_key", "mix_key", "mix_copy", "mix_repeats", "row", "key", "repeats", "content", "size"]
+    rows = [(k, text(k), "en", "a", *range(k, k + len(names))) for k in range(3)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} long" for n in names))
+    benchmark = spark.createDataFrame([(1, "nothing of these texts has such a passage")], "item_id long, text string")
+    for kept in (
+        kept_documents(spark, frame),
+        one_of_each_class(spark, frame),
+        clean_documents(spark, frame, benchmark),
+        mixed_documents(spark, frame),
+    ):
+        assert kept.schema == frame.schema
+        assert {tuple(r) for r in kept.collect()} <= set(rows) and not kept.isEmpty()
