@@ -40,8 +40,8 @@ HASH_BITS = 40
 # Bits in the map of what is frequent: 8 MB, whatever the corpus.
 MAP_BITS = 26
 
-# A task sums the windows of its texts while there are fewer different ones than this.
-HELD_WINDOWS = 1_000_000
+# A task sums the windows of its texts and passes them on when it holds about so many.
+HELD_WINDOWS = 400_000
 
 # Phrases do not run across these marks and line ends; blanks and tabs separate words.
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -167,8 +167,11 @@ def lead_windows(spark: SparkSession, texts: DataFrame, longest: int, least_coun
         for batch in counted_windows(batches):
             held, n_held = [*held, batch], n_held + batch.num_rows
             if n_held > HELD_WINDOWS:
-                yield from summed(held)
-                held, n_held = [], 0
+                held = summed(held)
+                n_held = sum(part.num_rows for part in held)
+                if n_held > HELD_WINDOWS / 2:
+                    yield from held
+                    held, n_held = [], 0
         if held:
             yield from summed(held)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from hearthlens.llm.words import text_slices
 
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 
 
 def text_parts(
