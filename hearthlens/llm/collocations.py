@@ -41,7 +41,7 @@ HASH_BITS = 40
 MAP_BITS = 26
 
 # A task sums the windows of its texts and passes them on when it holds about so many.
-HELD_WINDOWS = 400_000
+HELD_WINDOWS = 200_000
 
 # Phrases do not run across these marks and line ends; blanks and tabs separate words.
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
