@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from hearthlens.functions.numeric import growth_pct, ratio, round_half_up
 from hearthlens.operators.calendar import month_spine, month_start
-from hearthlens.operators.quantiles import exact_median
 from hearthlens.operators.reshape import pivot_max
 from hearthlens.operators.timeseries import by_date
 from hearthlens.operators.versioned import Warehouse
@@ -83,18 +82,16 @@ MONTHLY_COLUMNS = [
 def zip_median_rent(stg_zillow: DataFrame) -> DataFrame:
     """Exact median asking rent and distinct ZIP count per market and month.
 
-    The median never gathers a whole market-month in one task (see
-    ``operators.quantiles``), so a market holding a large share of all ZIPs
-    is summarised map-side like any other.
+    The rows are read once.  Counting ZIPs spreads a market-month over tasks by
+    ZIP, and each task passes on counts of its different rents, so the last
+    step meets these and never all rows.
     """
-    rows = stg_zillow.filter(F.col("market_id").isNotNull()).withColumn(
+    rows = stg_zillow.filter(F.col("market_id").isNotNull() & F.col("asking_rent_usd").isNotNull()).withColumn(
         "observation_date", month_start(F.col("observation_date"))
     )
-    medians = exact_median(
-        rows, KEY, "asking_rent_usd", "median_asking_rent_usd",
-        extra=[F.count_distinct("zip_code").alias("zip_count")],
+    return rows.groupBy(*KEY).agg(
+        F.median("asking_rent_usd").alias("median_asking_rent_usd"), F.count_distinct("zip_code").alias("zip_count")
     )
-    return medians.select(*KEY, "median_asking_rent_usd", "zip_count")
 
 
 def zip_rent_spread(stg_zillow: DataFrame) -> DataFrame:
