@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ HASH_BITS = 40
 # Bits in the map of what is frequent: 8 MB, whatever the corpus.
 MAP_BITS = 26
 
-# A task sums the windows of its texts and passes them on when it holds about so many.
-HELD_WINDOWS = 200_000
+# A task sums the windows of its texts and passes them on when it holds about so many, of 32 bytes each.
+HELD_WINDOWS = 1_000_000
 
 # Phrases do not run across these marks and line ends; blanks and tabs separate words.
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -85,6 +86,30 @@ class _Words:
         return whole & (held[bit >> 3] >> (bit & 7) & 1).astype(bool)
 
 
+class _Numbers:
+    """Numbers for the different texts that a task holds, so that it can sum rows of numbers."""
+
+    def __init__(self):
+        self._known = pa.array([], pa.large_string())
+
+    def of(self, dictionary: pa.Array, codes: pa.ChunkedArray) -> np.ndarray:
+        """The numbers of the texts that ``codes`` have in ``dictionary``; -1 stays."""
+        codes = codes.to_numpy()
+        used = np.flatnonzero(np.bincount(codes + 1, minlength=len(dictionary) + 1)[1:])
+        texts = dictionary.take(pa.array(used)).cast(pa.large_string())
+        numbers = pc.fill_null(pc.index_in(texts, self._known), -1).to_numpy(zero_copy_only=False).copy()
+        new = numbers < 0
+        numbers[new] = len(self._known) + np.arange(new.sum())
+        self._known = pa.concat_arrays([self._known, texts.filter(pa.array(new))])
+        found = np.full(len(dictionary) + 1, -1, np.int32)
+        found[used] = numbers
+        return found[codes]
+
+    def texts(self, numbers: pa.Array) -> pa.Array:
+        numbers = numbers.to_numpy()
+        return self._known.take(pa.array(numbers, mask=numbers < 0)).cast(pa.string())
+
+
 def _each_part(batches: Iterator[pa.RecordBatch], ahead: int) -> Iterator[_Words]:
     for batch in batches:
         for row, part, own in text_parts(batch.column(1), _SEPARATORS, ahead):
@@ -141,7 +166,7 @@ def lead_windows(spark: SparkSession, texts: DataFrame, longest: int, least_coun
     held = spark.sparkContext.broadcast(frequent_runs(spark, texts, least_count))
     names = [f"w{k + 1}" for k in range(longest)]
 
-    def counted_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def numbered_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, pa.Table]]:
         for words in _each_part(batches, longest - 1):
             goes_on = [words.frequent_runs(size, held.value) for size in (1, 2, 3)]
             inside, columns = np.ones(words.n_own, bool), []
@@ -154,30 +179,30 @@ def lead_windows(spark: SparkSession, texts: DataFrame, longest: int, least_coun
                 column = np.full(words.n_own, -1, np.int32)
                 column[inside] = words.codes[np.flatnonzero(inside) + k]
                 columns.append(column)
-            table = pa.table([words.lang_codes[: words.n_own], *columns], ["lang", *names])
-            counted = table.group_by(["lang", *names], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
-            spelled = [words.langs.take(counted["lang"].combine_chunks())]
-            for name in names:
-                codes = counted[name].to_numpy()
-                spelled.append(words.spellings.take(pa.array(codes, mask=codes < 0)).cast(pa.string()))
-            yield pa.RecordBatch.from_arrays([*spelled, counted["count_all"].combine_chunks()], ["lang", *names, "n"])
+            yield words, pa.table([words.lang_codes[: words.n_own], *columns, np.ones(words.n_own, np.int64)], ["lang", *names, "n"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
-        for batch in counted_windows(batches):
-            held, n_held = [*held, batch], n_held + batch.num_rows
-            if n_held > HELD_WINDOWS:
-                held = summed(held)
-                n_held = sum(part.num_rows for part in held)
-                if n_held > HELD_WINDOWS / 2:
-                    yield from held
-                    held, n_held = [], 0
+        langs, spellings, held = _Numbers(), _Numbers(), []
+        for words, found in numbered_windows(batches):
+            found = summed([found])
+            columns = [langs.of(words.langs, found["lang"])] + [spellings.of(words.spellings, found[name]) for name in names]
+            held.append(pa.table([*columns, found["n"]], found.column_names))
+            if sum(map(len, held)) > HELD_WINDOWS:
+                held = [summed(held)]
+                if len(held[0]) > HELD_WINDOWS / 2:
+                    yield from spelled(held[0], langs, spellings)
+                    langs, spellings, held = _Numbers(), _Numbers(), []
         if held:
-            yield from summed(held)
+            yield from spelled(summed(held), langs, spellings)
+
+    def summed(held: list[pa.Table]) -> pa.Table:
+        table = pa.concat_tables(held).group_by(["lang", *names], use_threads=False).aggregate([("n", "sum")])
+        return table.rename_columns(["lang", *names, "n"])
 
-    def summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(held).group_by(["lang", *names], use_threads=False).aggregate([("n", "sum")])
-        return table.rename_columns(["lang", *names, "n"]).to_batches(max_chunksize=100_000)
+    def spelled(table: pa.Table, langs: _Numbers, spellings: _Numbers) -> Iterator[pa.RecordBatch]:
+        for batch in table.combine_chunks().to_batches(max_chunksize=100_000):
+            columns = [langs.texts(batch["lang"]), *[spellings.texts(batch[name]) for name in names]]
+            yield pa.RecordBatch.from_arrays([*columns, batch["n"]], batch.schema.names)
 
     return texts.mapInArrow(windows, ", ".join(f"{name} string" for name in ["lang", *names]) + ", n long")
 
