@@ -101,12 +101,58 @@ def test_each_part_of_a_long_dialogue_begins_with_its_system_turns(spark):
     rows = [(c, 0, "system", "Be kind.") for c in (1, None)] + [(c, k, "ann", f"Turn {k}") for c in (1, None) for k in range(1, 6)]
     rows += [(1, 3, "system", "Be brief.")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
-    got = {(r.conv_id, r.part): r for r in rotated_dialogues(turns, part_turns=2).collect()}
-    assert set(got) == {(c, part) for c in (1, None) for part in range(3)}
+    got = {(r.conv_id, r.part): r for r in rotated_dialogues(turns, part_turns=2, context_turns=0).collect()}
+    assert set(got) == {(c, part) for c in (1, None) for part in range(3)} | {(1, 3)}
     for r in got.values():
         assert r.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") and r.text.count("Be kind.") == 1
         assert "".join(r.text[s.start : s.end] for s in r.learned).count("Turn") == r.text.count("Turn")
-    assert [(got[1, part].n_turns, "Be brief." in got[1, part].text) for part in range(3)] == [(2, False), (4, True), (3, False)]
+    assert [(got[1, part].n_turns, "Be brief." in got[1, part].text) for part in range(4)] == [(2, False), (3, False), (3, True), (2, False)]
+
+
+def _plain_perspectives(rows, part_turns, context_turns):
+    """What each speaker's texts hold, turn by turn: {(conv, speaker, part): [(text, learned)]}."""
+    found = {}
+    for conv in {r[0] for r in rows}:
+        said = sorted({r[1:] for r in rows if r[0] == conv}, key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2]))
+        n_opening = next((k for k, r in enumerate(said) if r[1] != "system"), len(said))
+        for start in range(0, len(said), part_turns):
+            own = said[start : start + part_turns]
+            before = said[: min(n_opening, start)]
+            before += [r for r in said[max(0, start - context_turns) : start] if r[1] != "system"]
+            for speaker in {r[1] for r in own} - {"system"}:
+                texts = [(r[2], False) for r in before] + [(r[2], r[1] == speaker) for r in own]
+                found[conv, speaker, start // part_turns] = texts
+    return found
+
+
+def test_perspectives_equal_a_plain_rotation(spark):
+    # Made-up chat turns: repeated rows, shared and missing turn numbers, silent speakers, several opening system turns.
+    draw = np.random.default_rng(3)
+    rows = [(c, 0, "system", f"rule {k}") for c in range(4) for k in range(c)]
+    for c in range(6):
+        for k in range(int(draw.integers(1, 40))):
+            turn = None if draw.random() < 0.1 else int(draw.integers(1, 30))
+            rows.append((c, turn, str(draw.choice(["ann", "bob", "cy", "system"])), f"text {k}"))
+    rows += rows[:20]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    for part_turns, context_turns in ((5, 2), (7, 7), (512, 64)):
+        got = {}
+        for r in rotated_dialogues(turns, part_turns=part_turns, context_turns=context_turns).collect():
+            learned = {s.start for s in r.learned}
+            texts, at = [], 0
+            for message in r.text.split("<|im_end|>\n")[:-1]:
+                body = message.index("\n") + 1
+                texts.append((message[body:], at + body in learned))
+                at += len(message) + len("<|im_end|>\n")
+            got[r.conv_id, r.assistant, r.part] = texts
+        assert got == _plain_perspectives(rows, part_turns, context_turns)
+    assert rotated_dialogues(turns.limit(0)).isEmpty()
+
+
+def test_speakers_have_texts_only_where_they_speak(spark):
+    # Made-up chat turns.
+    turns = spark.createDataFrame([(1, k, f"speaker {k}", "Hi") for k in range(40)], "conv_id long, turn int, role string, text string")
+    assert [rotated_dialogues(turns, part_turns=n).count() for n in (4, 512)] == [40, 40]
 
 
 def test_gradients_match_differences():
