@@ -68,6 +68,11 @@ class VersionedTable:
         latest = self.latest()
         return None if latest is None else self.spark.read.parquet(latest.path)
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of all versions together, for tables whose versions only add rows."""
+        paths = [v.path for v in self.versions() if v.committed]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def write(self, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Write ``df`` as the next version and return it read back from disk."""
         existing = self.versions()

@@ -51,6 +51,10 @@ class Landing:
             self._cache[name] = df
         return self._cache[name]
 
+    def with_table(self, name: str, rows: DataFrame) -> Landing:
+        """The same landing with ``rows`` in place of one of its tables."""
+        return Landing(self.spark, self.folder, self.window, {**self._cache, name: rows})
+
     def before(self, cutoff: dt.datetime) -> Landing:
         return Landing(self.spark, self.folder, ("before", cutoff))
 
