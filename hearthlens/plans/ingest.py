@@ -2,7 +2,8 @@
 
 Each builder returns one row per upsert key, taken from the latest landing
 that carries the key, plus a hidden ``_order`` struct holding that landing
-order so that incremental and streaming merges can respect it.
+order so that incremental and streaming merges can respect it.  With
+``each_landing`` there is one row per key and landing time instead.
 """
 
 from __future__ import annotations
@@ -31,18 +32,22 @@ class EmptyFeedError(RuntimeError):
     """A geography filter left no rows."""
 
 
+def _keys(keys: list[str], landing_time: str, each_landing: bool) -> list[str]:
+    return [*keys, landing_time] if each_landing else keys
+
+
 # --- monthly series -----------------------------------------------------------
 
-def fred_rows(landing: Landing, start: dt.date = FIRST_OBSERVATION) -> DataFrame:
-    return fred_rows_from(landing.table("fred_payloads"), start)
+def fred_rows(landing: Landing, start: dt.date = FIRST_OBSERVATION, each_landing: bool = False) -> DataFrame:
+    return fred_rows_from(landing.table("fred_payloads"), start, each_landing)
 
 
-def fred_rows_from(payloads: DataFrame, start: dt.date = FIRST_OBSERVATION) -> DataFrame:
+def fred_rows_from(payloads: DataFrame, start: dt.date = FIRST_OBSERVATION, each_landing: bool = False) -> DataFrame:
     obs = fred.observations(payloads, start)
     obs = obs.withColumn(ORDER, F.struct("fetched_at", "payload_id", "position"))
     last = keep_last(
         obs.select("series_id", "observation_date", "value", "fetched_at", ORDER),
-        ["series_id", "observation_date"],
+        _keys(["series_id", "observation_date"], "fetched_at", each_landing),
         [ORDER],
     )
     feed = fred.feed_of(F.col("series_id"))
@@ -62,12 +67,12 @@ def fred_rows_from(payloads: DataFrame, start: dt.date = FIRST_OBSERVATION) -> D
 
 # --- labour statistics --------------------------------------------------------
 
-def bls_rows(landing: Landing, start: dt.date = FIRST_OBSERVATION) -> DataFrame:
+def bls_rows(landing: Landing, start: dt.date = FIRST_OBSERVATION, each_landing: bool = False) -> DataFrame:
     obs = bls.observations(landing.table("bls_responses"), start.year)
     obs = obs.withColumn(ORDER, F.struct("fetched_at", "response_id", "series_pos", "data_pos"))
     last = keep_last(
         obs.select("series_id", "observation_date", "value", "unit", "fetched_at", ORDER),
-        ["series_id", "observation_date"],
+        _keys(["series_id", "observation_date"], "fetched_at", each_landing),
         [ORDER],
     )
     return last.select(
@@ -85,7 +90,9 @@ def bls_rows(landing: Landing, start: dt.date = FIRST_OBSERVATION) -> DataFrame:
 
 # --- annual survey ------------------------------------------------------------
 
-def acs_rows(landing: Landing, as_of: dt.datetime = DEFAULT_AS_OF, start: dt.date = FIRST_OBSERVATION) -> DataFrame:
+def acs_rows(
+    landing: Landing, as_of: dt.datetime = DEFAULT_AS_OF, start: dt.date = FIRST_OBSERVATION, each_landing: bool = False
+) -> DataFrame:
     obs = acs.observations(landing.table("acs_responses"), start.year, acs.last_survey_year(as_of))
     obs = obs.withColumn(ORDER, F.struct("fetched_at", "response_id", "row_pos"))
     last = keep_last(
@@ -93,7 +100,7 @@ def acs_rows(landing: Landing, as_of: dt.datetime = DEFAULT_AS_OF, start: dt.dat
             "survey_year", "geography", "variable_code", "variable_name", "value",
             "observation_date", "state_fips", "county_fips", "fetched_at", ORDER,
         ),
-        ["survey_year", "geography", "variable_code"],
+        _keys(["survey_year", "geography", "variable_code"], "fetched_at", each_landing),
         [ORDER],
     )
     return last.select(
@@ -122,7 +129,9 @@ def zillow_lines(landing: Landing, tracked_only: bool = True) -> DataFrame:
     return wide.join(allow, wide["region_name"] == allow["zip_code"], "inner" if tracked_only else "left").drop("zip_code")
 
 
-def zillow_rows(landing: Landing, start: dt.date = FIRST_OBSERVATION, tracked_only: bool = True) -> DataFrame:
+def zillow_rows(
+    landing: Landing, start: dt.date = FIRST_OBSERVATION, tracked_only: bool = True, each_landing: bool = False
+) -> DataFrame:
     lines = zillow_lines(landing, tracked_only).withColumn(
         "geography", F.coalesce(F.col("metro"), F.concat_ws(", ", F.col("city"), F.col("state")))
     )
@@ -131,7 +140,7 @@ def zillow_rows(landing: Landing, start: dt.date = FIRST_OBSERVATION, tracked_on
     long = long.withColumn(ORDER, F.struct("landed_at", "source_file"))
     last = keep_last(
         long.select("region_id", "observation_date", "value", "region_name", "market_id", "geography", "landed_at", ORDER),
-        ["region_id", "observation_date"],
+        _keys(["region_id", "observation_date"], "landed_at", each_landing),
         [ORDER],
     )
     return last.select(
@@ -180,11 +189,13 @@ def matched_tracker_rows(tracker: DataFrame, markets: DataFrame, start: dt.date
     return rows.join(region_markets(rows, markets), "region", "inner")
 
 
-def redfin_rows(landing: Landing, start: dt.date = FIRST_OBSERVATION) -> DataFrame:
-    return redfin_rows_from(landing.table("redfin_market_tracker"), landing.markets, start)
+def redfin_rows(landing: Landing, start: dt.date = FIRST_OBSERVATION, each_landing: bool = False) -> DataFrame:
+    return redfin_rows_from(landing.table("redfin_market_tracker"), landing.markets, start, each_landing)
 
 
-def redfin_rows_from(tracker: DataFrame, markets: DataFrame, start: dt.date = FIRST_OBSERVATION) -> DataFrame:
+def redfin_rows_from(
+    tracker: DataFrame, markets: DataFrame, start: dt.date = FIRST_OBSERVATION, each_landing: bool = False
+) -> DataFrame:
     rows = matched_tracker_rows(tracker, markets, start).withColumn(ORDER, F.struct("landed_at", "source_file"))
     metrics = [metric for metric in redfin.METRICS if metric[1] in rows.columns]
     if not metrics:
@@ -193,7 +204,7 @@ def redfin_rows_from(tracker: DataFrame, markets: DataFrame, start: dt.date = FI
     # Dedupe whole rows before melting: the six metrics of a row share its landing.
     last = keep_last(
         rows.select("market_id", "table_id", "period_begin", "region", "landed_at", ORDER, *metric_columns),
-        ["market_id", "table_id", "period_begin"],
+        _keys(["market_id", "table_id", "period_begin"], "landed_at", each_landing),
         [ORDER],
     )
     long = redfin.melt_metrics(last, ["market_id", "table_id", "period_begin", "region", "landed_at", ORDER], metrics)
@@ -215,19 +226,23 @@ def redfin_rows_from(tracker: DataFrame, markets: DataFrame, start: dt.date = FI
 # --- feed registry ------------------------------------------------------------
 
 def feed_rows(
-    landing: Landing, feed: str, as_of: dt.datetime = DEFAULT_AS_OF, start: dt.date = FIRST_OBSERVATION
+    landing: Landing,
+    feed: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    start: dt.date = FIRST_OBSERVATION,
+    each_landing: bool = False,
 ) -> DataFrame:
     """Ingest output of one feed from ``start`` (a 1 January) on, with the hidden landing order column."""
     if feed in ("fred_cpi", "fred_permits"):
-        return fred_rows(landing, start).filter(F.col("feed") == feed).drop("feed")
+        return fred_rows(landing, start, each_landing).filter(F.col("feed") == feed).drop("feed")
     if feed == "zillow_zori":
-        return zillow_rows(landing, start)
+        return zillow_rows(landing, start, each_landing=each_landing)
     if feed == "bls_laus":
-        return bls_rows(landing, start)
+        return bls_rows(landing, start, each_landing)
     if feed == "acs_estimates":
-        return acs_rows(landing, as_of, start)
+        return acs_rows(landing, as_of, start, each_landing)
     if feed == "redfin":
-        return redfin_rows(landing, start)
+        return redfin_rows(landing, start, each_landing)
     raise ValueError(f"unknown feed {feed!r}")
 
 
