@@ -177,11 +177,15 @@ def tracker_rows(tracker: DataFrame, start: dt.date = FIRST_OBSERVATION) -> Data
 
 
 def region_markets(rows: DataFrame, markets: DataFrame) -> DataFrame:
-    """(region, market_id) for every region text containing a market's filter text."""
+    """(region, market_id) for every region text containing a market's filter text.
+
+    Joins with tracker rows hash this side.  Without the hint Spark broadcasts
+    all rows of a small file, such as each micro-batch of a stream.
+    """
     pairs = substring_matches(
         rows, "region", markets.select("market_id", "redfin_region_filter"), "redfin_region_filter"
     )
-    return pairs.select("region", "market_id")
+    return pairs.select("region", "market_id").hint("shuffle_hash")
 
 
 def matched_tracker_rows(tracker: DataFrame, markets: DataFrame, start: dt.date = FIRST_OBSERVATION) -> DataFrame:

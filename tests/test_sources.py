@@ -152,6 +152,14 @@ def test_redfin_filters_and_keeps_null_metrics(spark, scratch):
     }
 
 
+def test_tracker_rows_of_a_small_file_are_not_broadcast(spark, scratch, capsys):
+    redfin_tables(spark, scratch)
+    landing = Landing(spark, scratch)
+    ingest.matched_tracker_rows(landing.table("redfin_market_tracker"), landing.markets).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [region" in plan and "BroadcastHashJoin [region" not in plan
+
+
 def test_substring_matches_are_exact_and_case_sensitive(spark):
     texts = spark.createDataFrame([("Amber Corners, SY metro area",), ("amber corners, sy",), ("ab",), (None,)], "region string")
     patterns = spark.createDataFrame([(1, "Amber Corners, SY"), (2, "b"), (3, ""), (4, None)], "id long, f string")
