@@ -11,6 +11,9 @@ begins.  Two passes before count hashes of words and pairs, then of the triples
 of frequent pairs.  What is frequent is held as a bitmap of fixed size: runs of
 words that share a bit make some windows longer than needed, never shorter, and
 no count depends on it.
+
+Every task passes on a sum for nearly every frequent window, so a few long tasks
+pass on far fewer sums than many short ones.
 """
 
 from __future__ import annotations
@@ -41,8 +44,14 @@ HASH_BITS = 40
 # Bits in the map of what is frequent: 8 MB, whatever the corpus.
 MAP_BITS = 26
 
-# A task sums the windows of its texts and passes them on when it holds about so many, of 32 bytes each.
-HELD_WINDOWS = 1_000_000
+# A task passes its sums of windows on when it holds so many, of 32 bytes each.
+HELD_SUMS = 500_000
+
+# It adds new windows to its sums when it has about so many.
+NEW_WINDOWS = 250_000
+
+# Tasks that sum windows, for each core.
+TASKS_A_CORE = 1
 
 # Phrases do not run across these marks and line ends; blanks and tabs separate words.
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -182,18 +191,22 @@ def lead_windows(spark: SparkSession, texts: DataFrame, longest: int, least_coun
             yield words, pa.table([words.lang_codes[: words.n_own], *columns, np.ones(words.n_own, np.int64)], ["lang", *names, "n"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs, spellings, held = _Numbers(), _Numbers(), []
+        langs, spellings, sums, new = _Numbers(), _Numbers(), [], []
         for words, found in numbered_windows(batches):
             found = summed([found])
             columns = [langs.of(words.langs, found["lang"])] + [spellings.of(words.spellings, found[name]) for name in names]
-            held.append(pa.table([*columns, found["n"]], found.column_names))
-            if sum(map(len, held)) > HELD_WINDOWS:
-                held = [summed(held)]
-                if len(held[0]) > HELD_WINDOWS / 2:
-                    yield from spelled(held[0], langs, spellings)
-                    langs, spellings, held = _Numbers(), _Numbers(), []
-        if held:
-            yield from spelled(summed(held), langs, spellings)
+            new.append(pa.table([*columns, found["n"]], found.column_names))
+            if sum(map(len, new)) > NEW_WINDOWS:
+                sums, new = [summed(sums + new)], []
+                # Arrow keeps what it freed, which would add up over long tasks.
+                pa.default_memory_pool().release_unused()
+                if len(sums[0]) > HELD_SUMS:
+                    yield from spelled(sums[0], langs, spellings)
+                    langs, spellings, sums = _Numbers(), _Numbers(), []
+        if sums or new:
+            yield from spelled(summed(sums + new), langs, spellings)
+        del langs, spellings, sums, new
+        pa.default_memory_pool().release_unused()
 
     def summed(held: list[pa.Table]) -> pa.Table:
         table = pa.concat_tables(held).group_by(["lang", *names], use_threads=False).aggregate([("n", "sum")])
@@ -204,7 +217,8 @@ def lead_windows(spark: SparkSession, texts: DataFrame, longest: int, least_coun
             columns = [langs.texts(batch["lang"]), *[spellings.texts(batch[name]) for name in names]]
             yield pa.RecordBatch.from_arrays([*columns, batch["n"]], batch.schema.names)
 
-    return texts.mapInArrow(windows, ", ".join(f"{name} string" for name in ["lang", *names]) + ", n long")
+    tasks = TASKS_A_CORE * spark.sparkContext.defaultParallelism
+    return texts.coalesce(tasks).mapInArrow(windows, ", ".join(f"{name} string" for name in ["lang", *names]) + ", n long")
 
 
 def phrase_counts(spark: SparkSession, texts: DataFrame, longest: int = LONGEST, least_count: int = LEAST_COUNT) -> DataFrame:

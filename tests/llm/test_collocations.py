@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from hearthlens.llm.collocations import collocations
+from hearthlens.llm.collocations import collocations, lead_windows
 from hearthlens.llm.text_parts import PART_BYTES, text_parts
 from hearthlens.llm.words import WHITE_SPACE, word_spans
 
@@ -78,6 +78,14 @@ def test_one_text_of_many_parts_gives_the_same_phrases(spark):
     assert got == [(*row[:3], *(count * times for count in row[3:7]), row[7]) for row in expected]
 
 
+def test_sums_of_windows_do_not_grow_with_the_partitions_of_the_texts(spark):
+    texts = spark.createDataFrame([("the new york city of lights", "en")] * 640, "text string, lang string").select("lang", "text")
+    cores = spark.sparkContext.defaultParallelism
+    few, many = (lead_windows(spark, texts.repartition(times * cores), 5, 100).collect() for times in (1, 8))
+    assert len(many) <= len(few) == 6 * cores
+    assert sum(row.n for row in many) == sum(row.n for row in few) == 6 * 640
+
+
 def test_no_documents_give_no_phrases(spark):
     assert collocations(spark, spark.createDataFrame([], "text string, lang string, w1 int")).count() == 0
 
